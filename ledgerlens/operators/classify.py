@@ -52,18 +52,27 @@ def _band(amount: Column, low: int | None, high: int | None) -> Column:
     return cond
 
 
-def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES) -> DataFrame:
-    """Per non-NULL address, the counts the rules of ``rules`` look at.
+def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
+                     keep_blank: bool = False, activity: bool = False) -> DataFrame:
+    """Per address, the counts the rules of ``rules`` look at.
 
     Columns: ``address`` plus, for rule ``i``, ``r{i}_reward`` (rows received
     in its band from newly mined coin), ``r{i}_pay`` and ``r{i}_recv`` (rows
     paid and received within its amount band), as the rule needs them.
+    With ``activity=True`` also ``payments``, ``receipts`` (all rows) and
+    ``paid_sum``/``paid_amounts`` (sum and count of non-NULL amounts paid).
+    The NULL address is dropped unless ``keep_blank``.
     """
-    leg_rows = legs(t, satoshis=F.col("satoshis"),
-                    coinbase=is_coinbase_payer("pay_address")).where(F.col("address").isNotNull())
+    leg_rows = legs(t, satoshis=F.col("satoshis"), coinbase=is_coinbase_payer("pay_address"))
+    if not keep_blank:
+        leg_rows = leg_rows.where(F.col("address").isNotNull())
     is_pay = F.col("side") == "pay"
     is_recv = F.col("side") == "receipt"
     aggs: list[Column] = [F.count(F.lit(1)).alias("legs")]
+    if activity:
+        aggs += [F.count_if(is_pay).alias("payments"), F.count_if(is_recv).alias("receipts"),
+                 F.sum(F.when(is_pay, F.col("satoshis"))).alias("paid_sum"),
+                 F.count_if(is_pay & F.col("satoshis").isNotNull()).alias("paid_amounts")]
     for i, rule in enumerate(rules.rules):
         band = _band(F.col("satoshis"), rule.min_satoshis, rule.max_satoshis)
         if rule.payer_blank:
