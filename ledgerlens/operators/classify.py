@@ -53,7 +53,8 @@ def _band(amount: Column, low: int | None, high: int | None) -> Column:
 
 
 def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
-                     keep_blank: bool = False, activity: bool = False) -> DataFrame:
+                     keep_blank: bool = False, activity: bool = False,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Per address, the counts the rules of ``rules`` look at.
 
     Columns: ``address`` plus, for rule ``i``, ``r{i}_reward`` (rows received
@@ -61,9 +62,11 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
     paid and received within its amount band), as the rule needs them.
     With ``activity=True`` also ``payments``, ``receipts`` (all rows) and
     ``paid_sum``/``paid_amounts`` (sum and count of non-NULL amounts paid).
-    The NULL address is dropped unless ``keep_blank``.
+    The NULL address is dropped unless ``keep_blank``.  ``by`` names extra
+    grouping columns of ``t`` (such as the export shard) kept in the result.
     """
-    leg_rows = legs(t, satoshis=F.col("satoshis"), coinbase=is_coinbase_payer("pay_address"))
+    leg_rows = legs(t, satoshis=F.col("satoshis"), coinbase=is_coinbase_payer("pay_address"),
+                    **{c: F.col(c) for c in by})
     if not keep_blank:
         leg_rows = leg_rows.where(F.col("address").isNotNull())
     is_pay = F.col("side") == "pay"
@@ -80,7 +83,7 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
         if rule.max_payments is not None or rule.max_receipts is not None:
             aggs.append(F.count_if(is_pay & band).alias(f"r{i}_pay"))
             aggs.append(F.count_if(is_recv & band).alias(f"r{i}_recv"))
-    return leg_rows.groupBy("address").agg(*aggs)
+    return leg_rows.groupBy(*by, "address").agg(*aggs)
 
 
 def _rule_condition(i: int, rule: ClassRule) -> Column:
