@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.addresses import legs
 
 # Relative standard deviation of the HyperLogLog++ estimates.
-ADDRESS_COUNT_RSD = 0.005
+ADDRESS_COUNT_RSD = 0.0075
 DAILY_ACTIVE_RSD = 0.01
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
