@@ -76,3 +76,8 @@ ASSIGN_CHUNKS_SQL = """SELECT *, CAST(ceil(row_number() OVER (ORDER BY DTime ASC
     outputs_output_pubkey_base58 ASC NULLS LAST, outputs_output_satoshis ASC NULLS LAST,
     source_file ASC NULLS LAST) / 5000000.0) AS INTEGER) AS chunk
 FROM ledger_rows"""
+
+
+def read_export_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines bound by header name, each column typed by what its values parse as."""
+    return export_lines.read_lines_inferred(_lines(spark, tables_dir))

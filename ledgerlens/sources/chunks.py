@@ -80,7 +80,9 @@ def write_csv_chunks(df: DataFrame, path: str, rows: int = CHUNK_ROWS,
     holds rows ``(i-1)*rows+1 .. i*rows`` of that order and is written as
     one file under ``chunk=i/``.  NULL is written as an empty field.
     """
-    writer_opts = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""'}
+    # Spaces around a value are part of it (addresses differ by them), so keep them.
+    writer_opts = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if not order_by:
         df.write.mode("errorifexists").options(maxRecordsPerFile=rows, **writer_opts).csv(path)
         return

@@ -19,6 +19,7 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     return (spark.read.option("header", True).option("enforceSchema", False)
             .option("mode", "FAILFAST").option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(list(paths) if not isinstance(paths, str) else paths))
 
 
@@ -30,4 +31,5 @@ def csv_scan_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """
     return (spark.read.option("header", True).option("inferSchema", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(list(paths) if not isinstance(paths, str) else paths))

@@ -41,6 +41,12 @@ def split_fields(line: Column) -> Column:
         F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')).otherwise(f))
 
 
+def bound_field(fields: Column, header: Column, name: str) -> Column:
+    """The field under header ``name``; NULL if the header lacks it or the line is short."""
+    pos = F.array_position(header, name).cast("int")
+    return F.when(pos > 0, F.try_element_at(fields, pos))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's header names: ``(file_name, header)`` from its first line."""
     return (lines.where(F.col("line_no") == 1)
@@ -82,7 +88,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     joined = body.join(headers, "file_name").where(F.col("_f") != F.col("header"))
 
     def field(name: str) -> Column:
-        return F.try_element_at(F.col("_f"), F.array_position(F.col("header"), name).cast("int"))
+        return bound_field(F.col("_f"), F.col("header"), name)
 
     date = parse_date(field(RAW_DAY))
     reason = (F.when(F.size("_f") != F.size("header"), F.lit("field_count"))
@@ -108,3 +114,75 @@ def ingest_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", "line_no", "date", "pay_address", "receipt_address", "satoshis")
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return good, bad
+
+
+# Column type inference for lines bound by header name.
+
+# Candidate types, narrowest first; a column takes the first one that every
+# non-empty value parses as.
+_INT_TEXT = r"^-?[0-9]{1,9}$"
+_LONG_TEXT = r"^-?[0-9]{1,18}$"
+_DOUBLE_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
+_DAY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_BOOL_TEXT = r"^(?i)(true|false)$"
+# More distinct header names than this across the files suggests a wrong input.
+_MAX_COLUMNS = 1000
+
+
+def _parses(value: Column, kind: str) -> Column:
+    if kind == "int":
+        return value.rlike(_INT_TEXT)
+    if kind == "bigint":
+        return value.rlike(_LONG_TEXT)
+    if kind == "double":
+        return value.rlike(_DOUBLE_TEXT)
+    if kind == "boolean":
+        return value.rlike(_BOOL_TEXT)
+    if kind == "date":
+        return parse_date(value).isNotNull()
+    return F.lit(True)
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "date":
+        return parse_date(value)
+    if kind == "string":
+        return value
+    return F.when(value != "", value.try_cast(kind))
+
+
+_KINDS = ("int", "bigint", "double", "boolean", "date", "string")
+
+
+def read_lines_inferred(lines: DataFrame) -> DataFrame:
+    """Export lines bound by each file's header names, with column types inferred.
+
+    Every header name of every file becomes a column (NULL for files that
+    lack it); a column's type is the narrowest of int, bigint, double,
+    boolean, date (day/month/year) and string that all its non-empty values
+    parse as.  Lines whose field count differs from their header's, empty
+    lines and repeated headers are left out.  Returns ``(file_name,
+    line_no, <columns>)``.  Inference is one aggregate over the data; the
+    set of column names is read once (one name per distinct header field).
+    """
+    headers = file_headers(lines)
+    names = [r[0] for r in headers.select(F.explode("header").alias("n")).distinct()
+             .orderBy("n").limit(_MAX_COLUMNS + 1).collect()]
+    if len(names) > _MAX_COLUMNS:
+        raise ValueError(f"more than {_MAX_COLUMNS} distinct column names in the headers")
+    body = (lines.where(F.col("line_no") > 1)
+            .select("file_name", "line_no", clean_line(F.col("line")).alias("_clean"))
+            .where(F.col("_clean") != "")
+            .select("file_name", "line_no", split_fields(F.col("_clean")).alias("_f")))
+    joined = body.join(headers, "file_name").where(
+        (F.col("_f") != F.col("header")) & (F.size("_f") == F.size("header")))
+    wide = joined.select("file_name", "line_no", *[
+        bound_field(F.col("_f"), F.col("header"), n).alias(n) for n in names])
+    checks = [F.count_if(F.col(n).isNotNull() & (F.col(n) != "") & ~_parses(F.col(n), k))
+              .alias(f"{i}:{k}") for i, n in enumerate(names) for k in _KINDS[:-1]]
+    misses = wide.agg(*checks).first() if checks else None
+    kinds = []
+    for i, _ in enumerate(names):
+        kinds.append(next((k for k in _KINDS[:-1] if misses[f"{i}:{k}"] == 0), "string"))
+    return wide.select("file_name", "line_no",
+                       *[_typed(F.col(n), k).alias(n) for n, k in zip(names, kinds)])

@@ -114,8 +114,8 @@ def test_chunks_follow_the_order_with_ties(spark):
 
 
 def test_write_csv_chunks_round_trip(spark, tmp_path):
-    rows = [(f"{d}/8/2018", f"p{i}", None if i % 5 == 0 else f"r{i}", str(i))
-            for i, d in enumerate([1, 2, 3] * 9)]
+    rows = [(f"{d}/8/2018", f"p{i}" if i % 4 else f" p{i} ", None if i % 5 == 0 else f"r{i}",
+             str(i)) for i, d in enumerate([1, 2, 3] * 9)]
     df = raw_frame(spark, rows).repartition(4)
     out = str(tmp_path / "chunks")
     write_csv_chunks(df, out, rows=10, order_by=RAW_COLUMNS)
@@ -132,5 +132,6 @@ def test_write_csv_chunks_round_trip(spark, tmp_path):
     assert [len(back[i:i + 10]) for i in range(0, len(back), 10)] == [10, 10, 7]
     expected = sorted(rows, key=lambda r: tuple((v is None, v or "") for v in r))
     assert back == [",".join(v or "" for v in r) for r in expected]
-    reread = spark.read.option("header", True).csv(out).where(F.col("chunk") == 3)
-    assert reread.count() == 7
+    reread = csv_scan(spark, out)
+    assert reread.where(F.col("chunk") == 3).count() == 7
+    assert sorted(r[1] for r in reread.collect()) == sorted(r[1] for r in rows)
