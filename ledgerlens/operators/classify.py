@@ -54,7 +54,8 @@ def _band(amount: Column, low: int | None, high: int | None) -> Column:
 
 def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
                      keep_blank: bool = False, activity: bool = False,
-                     by: tuple[str, ...] = ()) -> DataFrame:
+                     by: tuple[str, ...] = (), carry: dict[str, Column] | None = None,
+                     extra: list[Column] | None = None) -> DataFrame:
     """Per address, the counts the rules of ``rules`` look at.
 
     Columns: ``address`` plus, for rule ``i``, ``r{i}_reward`` (rows received
@@ -64,9 +65,12 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
     ``paid_sum``/``paid_amounts`` (sum and count of non-NULL amounts paid).
     The NULL address is dropped unless ``keep_blank``.  ``by`` names extra
     grouping columns of ``t`` (such as the export shard) kept in the result.
+    ``carry`` adds per-transfer expressions to each leg and ``extra`` adds
+    aggregates over the legs, so other per-address statistics share the
+    same scan and shuffle.
     """
     leg_rows = legs(t, satoshis=F.col("satoshis"), coinbase=is_coinbase_payer("pay_address"),
-                    **{c: F.col(c) for c in by})
+                    **{c: F.col(c) for c in by}, **(carry or {}))
     if not keep_blank:
         leg_rows = leg_rows.where(F.col("address").isNotNull())
     is_pay = F.col("side") == "pay"
@@ -83,7 +87,7 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
         if rule.max_payments is not None or rule.max_receipts is not None:
             aggs.append(F.count_if(is_pay & band).alias(f"r{i}_pay"))
             aggs.append(F.count_if(is_recv & band).alias(f"r{i}_recv"))
-    return leg_rows.groupBy(*by, "address").agg(*aggs)
+    return leg_rows.groupBy(*by, "address").agg(*aggs, *(extra or []))
 
 
 def _rule_condition(i: int, rule: ClassRule) -> Column:

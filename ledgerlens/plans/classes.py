@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import classify, daily
 from ledgerlens.operators import graph as graph_ops
-from ledgerlens.operators.addresses import legs
 from ledgerlens.sources.ledger import CANONICAL_SQL, read_table, read_transfers
 
 
@@ -82,19 +81,15 @@ def pool_payout_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def address_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per address: class, activity, amounts, active days, degrees.
 
-    The class counters and the profile columns come from the same exploded
-    legs; in- and out-degrees are the legs of graph edges, so the profile
-    is two aggregates keyed by address joined once.
+    The rule counters and the profile columns are aggregates over the same
+    exploded legs, so the whole profile is one scan and one shuffle keyed by
+    address; the class is then evaluated on the aggregated row.
     """
     t = read_transfers(spark, tables_dir)
-    labels = classify.classify_addresses(t)
-    known = lambda c: F.col(c).isNotNull() & (F.col(c) != "null")
-    edge = known("pay_address") & known("receipt_address")
-    leg_rows = legs(t, satoshis=F.col("satoshis"), date=F.col("date"), edge=edge).where(
-        F.col("address").isNotNull())
+    edge = _known("pay_address") & _known("receipt_address")
     is_pay = F.col("side") == "pay"
     is_recv = ~is_pay
-    profile = leg_rows.groupBy("address").agg(
+    profile = [
         F.count_if(is_pay).alias("payments"),
         F.count_if(is_recv).alias("receipts"),
         F.sum(F.when(is_pay, F.col("satoshis"))).alias("paid_satoshis"),
@@ -102,10 +97,17 @@ def address_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count_if(is_recv & F.col("edge")).alias("in_degree"),
-        F.count_if(is_pay & F.col("edge")).alias("out_degree"))
-    return profile.join(labels, "address").select(
-        "address", "class", "payments", "receipts", "paid_satoshis", "received_satoshis",
-        "first_date", "last_date", "in_degree", "out_degree")
+        F.count_if(is_pay & F.col("edge")).alias("out_degree"),
+    ]
+    features = classify.address_features(t, carry={"date": F.col("date"), "edge": edge},
+                                         extra=profile)
+    return features.select(
+        "address", classify.class_expression().alias("class"), "payments", "receipts",
+        "paid_satoshis", "received_satoshis", "first_date", "last_date", "in_degree", "out_degree")
+
+
+def _known(c: str):
+    return F.col(c).isNotNull() & (F.col(c) != "null")
 
 
 CLASSIFY_ADDRESSES_SQL = f"""WITH {CANONICAL_SQL},
