@@ -51,8 +51,6 @@ def address_activity_features(t: DataFrame) -> DataFrame:
         F.min("date").alias("first"), F.max("date").alias("last"),
         F.count_if(F.coalesce(F.col("own"), F.lit(False))).alias("own_legs"))
     total = F.col("payments") + F.col("receipts")
-    log1p = lambda c: F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)),
-                                         F.lit(0.0)))
     return agg.select(
         "address",
         log1p("payments").alias("log_payments"), log1p("receipts").alias("log_receipts"),
@@ -66,6 +64,11 @@ def address_activity_features(t: DataFrame) -> DataFrame:
         (F.col("payments") / total).alias("pay_share"))
 
 
+def log1p(c: str):
+    """log(1 + x) of a non-negative count or amount; NULL and negatives count as 0."""
+    return F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+
 def fit_kind_model(labelled: DataFrame, seed: int = 7, trees: int = 40) -> PipelineModel:
     """Fit the pipeline on rows with the ``FEATURES`` columns and a ``kind`` label."""
     indexer = StringIndexer(inputCol="kind", outputCol="label", handleInvalid="skip")

@@ -1,56 +1,63 @@
 """Versioned tables on shared storage, merged one batch at a time.
 
-A table folder holds immutable snapshots under ``versions/`` and a commit
-log under ``commits/``: one small Parquet file per merged batch naming the
-batch and the snapshot it produced.  A merge writes a new snapshot first
-and its commit record second, so a crash in between leaves the previous
-snapshot current and the batch unmerged; re-running merges it once.  A
-batch whose name is already in the log is skipped, so replays add nothing.
-One writer merges into a table at a time.
+A table folder holds immutable snapshots, one per merged batch, under
+``versions/seq=N/batch=NAME/``.  Spark's file commit protocol makes a
+snapshot's files visible only when its write job commits, so the snapshot
+folder itself is the commit record: the batches merged so far are the
+``batch`` values of the visible snapshots, and the current table is the
+snapshot with the highest ``seq``.  A crash during a merge leaves only
+uncommitted task output, which is not visible; re-running merges the batch
+once.  A batch that already has a snapshot is skipped, so replays add
+nothing.  One writer merges into a table at a time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = "seq long, batch string, snapshot string"
+_SNAPSHOT = re.compile(r"/versions/seq=(\d+)/batch=([^/]+)/")
 
 
 class VersionedTable:
-    """A table merged batch by batch with a commit log of batch names."""
+    """A table merged batch by batch; each batch's result is a committed snapshot."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _commits(self) -> DataFrame:
+    def _folder(self, seq: int, batch: str) -> str:
+        return f"{self.path}/versions/seq={seq:08d}/batch={quote(batch, safe='')}"
+
+    def log(self) -> list[tuple[int, str]]:
+        """The merged batches as (seq, batch), in merge order, from the committed snapshots."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/commits")
-        except Exception as ex:
+            files = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions").inputFiles()
+        except AnalysisException as ex:
             if "PATH_NOT_FOUND" in str(ex):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+                return []
             raise
-
-    def log(self) -> list[tuple[int, str, str]]:
-        """The commit log, one (seq, batch, snapshot) per merged batch, in order."""
-        return [(r["seq"], r["batch"], r["snapshot"])
-                for r in self._commits().orderBy("seq").collect()]
+        found = {(int(m.group(1)), unquote(m.group(2)))
+                 for m in (_SNAPSHOT.search(f) for f in files) if m}
+        return sorted(found)
 
     def merged(self) -> set[str]:
-        return {batch for _, batch, _ in self.log()}
+        return {batch for _, batch in self.log()}
 
     def read(self) -> DataFrame:
         """The current snapshot (empty with the table's schema if nothing is merged)."""
         log = self.log()
         if not log:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(log[-1][2])
+        return self.spark.read.schema(self.schema).parquet(self._folder(*log[-1]))
 
     def merge_batches(self, reduced: DataFrame, batch_column: str, names: Sequence[str],
                       update: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
@@ -58,11 +65,11 @@ class VersionedTable:
 
         ``reduced`` holds every batch already reduced to the table's key,
         tagged by ``batch_column``; it is staged once, then each batch is
-        merged with ``update(current, batch) -> next`` and committed on its
-        own.  Returns the names merged now.
+        merged with ``update(current, batch) -> next`` and committed as its
+        own snapshot.  Returns the names merged now.
         """
         log = self.log()
-        done = {batch for _, batch, _ in log}
+        done = {batch for _, batch in log}
         pending = [n for n in names if n not in done]
         if not pending:
             return []
@@ -75,10 +82,8 @@ class VersionedTable:
         for name in pending:
             batch = staged.where(F.col(batch_column) == F.lit(name)).drop(batch_column)
             seq += 1
-            snapshot = f"{self.path}/versions/{seq:08d}-{uuid.uuid4().hex[:8]}"
+            folder = self._folder(seq, name)
             (update(current, batch).select(*self.schema.names)
-             .write.mode("errorifexists").parquet(snapshot))
-            record = self.spark.createDataFrame([(seq, name, snapshot)], _COMMIT_SCHEMA)
-            record.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
-            current = self.spark.read.schema(self.schema).parquet(snapshot)
+             .write.mode("errorifexists").parquet(folder))
+            current = self.spark.read.schema(self.schema).parquet(folder)
         return pending

@@ -60,7 +60,7 @@ def test_uncommitted_snapshot_is_ignored(spark, tmp_path):
                         incremental.merge_daily)
     # A snapshot written without its commit record, as after a crash mid-merge.
     bogus = spark.createDataFrame([(dt.date(2018, 8, 9), 999, 1)], incremental.DAILY_SCHEMA)
-    bogus.write.parquet(f"{path}/versions/99999999-crashed")
+    bogus.write.parquet(f"{path}/versions/seq=99999999/batch=crashed/_temporary/0/task")
     got = _as_dict(incremental.run_daily_incremental(spark, raw, path), "date")
     assert dt.date(2018, 8, 9) not in got
     expected = _as_dict(daily.daily_summary(canonical_transfers(raw)), "date")
