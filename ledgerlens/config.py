@@ -121,3 +121,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(root)
+
+
+# Session settings these jobs are designed for on a large cluster.  The
+# library never changes a caller's session; apply them when building it.
+RECOMMENDED_SPARK_CONF = {
+    # Re-plan at run time from measured shuffle sizes: coalesce small
+    # partitions, turn joins whose measured side is small into broadcast
+    # joins, and split a partition holding a hot key into several tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Parquet splits of about 256 MB keep a task's input well inside executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (per-address counters, seen alerts) in RocksDB, off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Day and timestamp arithmetic in UTC.
+    "spark.sql.session.timeZone": "UTC",
+}

@@ -128,7 +128,7 @@ def rules_from_table(spark: SparkSession, class_rules: DataFrame, rule_set: str)
     max_payments and max_receipts.  A rule set is a handful of rows of
     configuration, read once on the driver to build the rule expression.
     """
-    rows = (class_rules.where(F.col("rule_set") == rule_set)
+    rows = (class_rules.where(F.col("rule_set") == rule_set).dropDuplicates(["priority"])
             .select("priority", "class", "payer_blank", "address_prefixes", "min_satoshis",
                     "max_satoshis", "max_payments", "max_receipts")
             .orderBy("priority").limit(_MAX_RULES_PER_SET + 1).collect())

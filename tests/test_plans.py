@@ -38,3 +38,25 @@ def test_daily_report_reads_two_columns(spark, sf001):
 def test_top_k_does_not_sort_globally(spark, sf001):
     plan = _plan(graph.top_edges(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_aggregation_is_partial_before_the_shuffle(spark, sf001):
+    for fn in (classes.classify_addresses, activity.payer_counts, daily.daily_summary,
+               graph.collapsed_edges):
+        plan = _plan(fn(spark, sf001))
+        exchange = plan.index("Exchange hashpartitioning")
+        assert "partial_" in plan[exchange:], fn.__name__
+
+
+def test_hot_address_classified_once(spark):
+    from fixtures import raw_frame
+    from ledgerlens.operators import classify
+    from ledgerlens.sources.ledger import canonical_transfers
+    # Made-up ledger: one exchange wallet is payer or receiver in a third of the rows.
+    rows = [("1/8/2018", "hotWallet", f"user{i}", "1000") for i in range(300)]
+    rows += [("1/8/2018", f"user{i}", f"user{i + 1}", "5") for i in range(600)]
+    t = canonical_transfers(raw_frame(spark, rows).repartition(6))
+    labels = {r["address"]: r["class"] for r in classify.classify_addresses(t).collect()}
+    assert labels["hotWallet"] == "services_and_exchange"
+    assert labels["user5"] == "personal"
+    assert len(labels) == 602
