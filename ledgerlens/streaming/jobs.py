@@ -1,12 +1,13 @@
 """Structured Streaming jobs over export shards arriving as files in a folder.
 
 Each job reads the shard folder with ``readStream`` (one file per
-micro-batch by default, oldest first), keeps its running state in Spark's
-checkpointed state store, and writes each micro-batch to a table folder
-under a name derived from the batch id, so a replayed batch overwrites its
-own output instead of adding to it.  After a stop, starting the same job
-with the same checkpoint resumes where it left off: no file is counted
-twice or skipped.
+micro-batch by default, oldest first) and keeps its running state in
+Spark's checkpointed state store.  The aggregating jobs write each
+micro-batch to a folder named after the batch id; a replayed batch whose
+folder is already committed is skipped, so nothing is written twice.  The
+alert job uses Spark's Parquet file sink, whose metadata log makes it
+exactly-once.  After a stop, starting the same job with the same
+checkpoint resumes where it left off: no file is counted twice or skipped.
 
 * ``daily volume`` - a running aggregate per day with no watermark, so late
   rows for an old day always revise that day (days are few, so the state
@@ -22,6 +23,7 @@ twice or skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,16 @@ def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int = 1,
             .option("maxFilesPerTrigger", files_per_batch).load(input_dir))
 
 
+def _write_once(batch: DataFrame, folder: str) -> None:
+    """Write a micro-batch unless a replay finds its output already committed."""
+    try:
+        if batch.sparkSession.read.parquet(folder).inputFiles():
+            return
+    except AnalysisException:
+        pass
+    batch.write.mode("append").parquet(folder)
+
+
 def _start(stream: DataFrame, checkpoint: str, mode: str, sink, available_now: bool,
            name: str) -> StreamingQuery:
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -67,7 +79,7 @@ def start_daily_volume(spark: SparkSession, input_dir: str, checkpoint: str, tab
                        available_now: bool = True) -> StreamingQuery:
     """Start the daily volume stream; updated days go to ``table_dir/batch_id=N``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        _write_once(batch, f"{table_dir}/batch_id={batch_id}")
     stream = daily_volume_stream(read_shards(spark, input_dir))
     return _start(stream, checkpoint, "update", sink, available_now, "daily_volume")
 
@@ -92,8 +104,8 @@ def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, t
                          available_now: bool = True) -> StreamingQuery:
     """Start the label stream; changed labels go to ``table_dir/batch_id=N``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class"))
-         .write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}"))
+        _write_once(batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class")),
+                    f"{table_dir}/batch_id={batch_id}")
     stream = address_counter_stream(read_shards(spark, input_dir))
     return _start(stream, checkpoint, "update", sink, available_now, "address_labels")
 
@@ -122,13 +134,14 @@ def alert_stream(shards: DataFrame, min_satoshis: int = LARGE_EDGE_SATOSHIS) ->
 
 def start_large_transfer_alerts(spark: SparkSession, input_dir: str, checkpoint: str,
                                 table_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the alert stream; each micro-batch's new alerts go to ``table_dir/batch_id=N``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-    stream = alert_stream(read_shards(spark, input_dir))
-    return _start(stream, checkpoint, "append", sink, available_now, "large_transfer_alerts")
+    """Start the alert stream; new alerts are appended to the Parquet table ``table_dir``."""
+    writer = (alert_stream(read_shards(spark, input_dir)).writeStream.outputMode("append")
+              .format("parquet").option("path", table_dir)
+              .option("checkpointLocation", checkpoint).queryName("large_transfer_alerts"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every alert raised so far."""
+    """Every alert raised so far (files committed in the sink's metadata log only)."""
     return spark.read.parquet(table_dir).select(*ALERT_KEY, "first_file")
