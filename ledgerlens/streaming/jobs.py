@@ -48,14 +48,29 @@ def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int = 1,
             .option("maxFilesPerTrigger", files_per_batch).load(input_dir))
 
 
-def _write_once(batch: DataFrame, folder: str) -> None:
-    """Write a micro-batch unless a replay finds its output already committed."""
-    try:
-        if batch.sparkSession.read.parquet(folder).inputFiles():
-            return
-    except AnalysisException:
-        pass
-    batch.write.mode("append").parquet(folder)
+class _BatchWriter:
+    """foreachBatch sink writing micro-batch N to ``table_dir/batch_id=N`` exactly once.
+
+    Only the first micro-batch after a start can be a replay (of a batch
+    whose output was written but not yet recorded in the checkpoint); its
+    folder is checked and skipped if already committed.
+    """
+
+    def __init__(self, table_dir: str, shape=lambda df: df):
+        self.table_dir = table_dir
+        self.shape = shape
+        self.first = True
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self.table_dir}/batch_id={batch_id}"
+        if self.first:
+            self.first = False
+            try:
+                if batch.sparkSession.read.parquet(folder).inputFiles():
+                    return
+            except AnalysisException:
+                pass
+        self.shape(batch).write.mode("append").parquet(folder)
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, sink, available_now: bool,
@@ -78,10 +93,9 @@ def daily_volume_stream(shards: DataFrame) -> DataFrame:
 def start_daily_volume(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the daily volume stream; updated days go to ``table_dir/batch_id=N``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, f"{table_dir}/batch_id={batch_id}")
     stream = daily_volume_stream(read_shards(spark, input_dir))
-    return _start(stream, checkpoint, "update", sink, available_now, "daily_volume")
+    return _start(stream, checkpoint, "update", _BatchWriter(table_dir), available_now,
+                  "daily_volume")
 
 
 def read_daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -103,11 +117,11 @@ def address_counter_stream(shards: DataFrame) -> DataFrame:
 def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the label stream; changed labels go to ``table_dir/batch_id=N``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class")),
-                    f"{table_dir}/batch_id={batch_id}")
+    def labels(batch: DataFrame) -> DataFrame:
+        return batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class"))
     stream = address_counter_stream(read_shards(spark, input_dir))
-    return _start(stream, checkpoint, "update", sink, available_now, "address_labels")
+    return _start(stream, checkpoint, "update", _BatchWriter(table_dir, labels), available_now,
+                  "address_labels")
 
 
 def read_address_labels(spark: SparkSession, table_dir: str) -> DataFrame:
