@@ -18,10 +18,28 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_lines")
 
 
-def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed transfer rows of the raw export files, columns bound by header name."""
-    good, _ = export_lines.ingest_export_lines(_lines(spark, tables_dir))
-    return good
+def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Ingest raw export lines: write ``transfers`` and ``quarantine`` under ``out_dir``.
+
+    ``transfers`` holds the typed rows ``(file_name, line_no, date,
+    pay_address, receipt_address, satoshis)``; ``quarantine`` the malformed
+    lines with file, line number, text and reason.  Both are computed from
+    one parse, written once (the parse is staged in ``parsed``).
+    """
+    export_lines.parse_export_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    good = parsed.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", "date", "pay_address", "receipt_address", "satoshis")
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    good.write.mode("errorifexists").parquet(f"{out_dir}/transfers")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("transfers", "quarantine")}
+
+
+def ingest_export_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw export files into the typed transfer table; returns the written table."""
+    target = out_dir or shared_dir(spark, "ingest")
+    return run_ingest(spark, _lines(spark, tables_dir), target)["transfers"]
 
 
 def export_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,39 +101,48 @@ def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transaction_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-transaction totals rebuilt from the flattened input x output rows.
 
-    An export row is one (input, output) pair, so an output repeats once per
-    input and an input address once per output.  Rows are first reduced to
-    distinct outputs (receiver, amount) per transaction, counting how often
-    each repeats, then to the transaction:
-
-    * ``rows``: export rows of the transaction;
-    * ``input_addresses``: distinct paying addresses (NULL payer excluded);
+    An export row is one (input, output) pair, so within one export shard an
+    output repeats once per input and an input address once per output.
+    Rows are reduced in three aggregates, each partial before its shuffle,
+    so a transaction with a very large fan-out never lands whole in one task:
+
+    1. per (transaction, shard, receiver, amount): how often the output repeats;
+    2. per (transaction, shard): the inputs, the most common number of repeats
+       of an output (a damaged row forms a spurious output seen once);
+    3. per transaction, over all shards (overlapping exports repeat a
+       transaction in two shards, so inputs take the largest shard count and
+       outputs are counted once):
+
+    * ``rows``: export rows of the transaction, repeats included;
+    * ``input_addresses``: distinct paying addresses (missing payer excluded);
+    * ``inputs``: inputs the transaction spends;
     * ``outputs``: distinct (receiver, amount) outputs;
-    * ``inputs``: rows per output, the number of inputs that each output was
-      paired with (the smallest such count, robust to copied rows);
-    * ``output_satoshis``: value of the distinct outputs;
-    * ``coinbase``: the transaction creates new coin (payer missing or 'NaN');
+    * ``output_satoshis``: value of those outputs;
+    * ``coinbase``: whether it creates new coin (payer missing or 'NaN');
     * ``first_date``/``last_date``: parsed days of its rows.
-
-    Both steps aggregate partially before their shuffle, so a transaction
-    with a very large fan-out never lands whole in one task.
     """
-    t = to_canonical(read_ledger(spark, tables_dir), keep=("transaction_id",))
-    per_output = t.groupBy("transaction_id", "receipt_address", "satoshis").agg(
+    t = to_canonical(read_ledger(spark, tables_dir), keep=("transaction_id", "source_file"))
+    per_output = t.groupBy("transaction_id", "source_file", "receipt_address", "satoshis").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("date").alias("_first"), F.max("date").alias("_last"),
         F.max(F.col("pay_address").isNull() | (F.col("pay_address") == "NaN")).alias("_coinbase"))
+    inputs = (per_output.groupBy("transaction_id", "source_file")
+              .agg(F.sum("_rows").alias("_rows"),
+                   F.mode("_rows", deterministic=True).alias("_inputs"))
+              .groupBy("transaction_id")
+              .agg(F.sum("_rows").alias("rows"), F.max("_inputs").alias("inputs")))
+    outputs = (per_output.groupBy("transaction_id", "receipt_address", "satoshis")
+               .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+                    F.max("_coinbase").alias("_coinbase"))
+               .groupBy("transaction_id")
+               .agg(F.count(F.lit(1)).alias("outputs"), F.sum("satoshis").alias("output_satoshis"),
+                    F.max("_coinbase").alias("coinbase"),
+                    F.min("_first").alias("first_date"), F.max("_last").alias("last_date")))
     payers = (t.where(F.col("pay_address").isNotNull())
               .groupBy("transaction_id").agg(F.count_distinct("pay_address").alias("_payers")))
-    per_tx = per_output.groupBy("transaction_id").agg(
-        F.sum("_rows").alias("rows"),
-        F.count(F.lit(1)).alias("outputs"),
-        F.min("_rows").alias("inputs"),
-        F.sum("satoshis").alias("output_satoshis"),
-        F.max("_coinbase").alias("coinbase"),
-        F.min("_first").alias("first_date"), F.max("_last").alias("last_date"))
-    return (per_tx.join(payers, "transaction_id", "left")
-            .select("transaction_id", "rows", F.coalesce("_payers", F.lit(0)).alias("input_addresses"),
+    return (inputs.join(outputs, "transaction_id").join(payers, "transaction_id", "left")
+            .select("transaction_id", "rows",
+                    F.coalesce("_payers", F.lit(0).cast("bigint")).alias("input_addresses"),
                     "inputs", "outputs", "output_satoshis", "coinbase", "first_date", "last_date"))
 
 

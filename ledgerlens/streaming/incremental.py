@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from ledgerlens.config import PUBLISHED_RULES
-from ledgerlens.functions.parsing import to_btc
+from ledgerlens.functions.parsing import parse_date, to_btc
 from ledgerlens.operators import classify
 from ledgerlens.operators.filters import exclude_dates
-from ledgerlens.sources.ledger import canonical_transfers
+from ledgerlens.sources.ledger import canonical_transfers, drop_repeated_headers
 from ledgerlens.streaming.tables import VersionedTable
 
 DAILY_SCHEMA = StructType([
@@ -72,15 +72,31 @@ def daily_report_view(table: DataFrame) -> DataFrame:
     return table.select("date", "count", to_btc("sum_satoshis").alias("Sum_BTC"))
 
 
+def quarantined_rows(raw: DataFrame) -> DataFrame:
+    """Raw data rows whose day does not parse (header rows excluded)."""
+    return drop_repeated_headers(raw).where(parse_date(F.col("DTime")).isNull())
+
+
 def run_daily_incremental(spark: SparkSession, raw: DataFrame, table_path: str,
                           batch_column: str = "source_file") -> DataFrame:
-    """Merge every not-yet-merged shard of ``raw`` into the daily table; return the report."""
+    """Merge every not-yet-merged shard of ``raw`` into the daily table; return the report.
+
+    Rows whose day does not parse are kept beside the table as its
+    ``quarantine`` (see ``daily_quarantine``).
+    """
     table = VersionedTable(spark, table_path, DAILY_SCHEMA)
     table.merge_batches(daily_batches(raw, batch_column), batch_column,
-                        batch_names(raw, batch_column), merge_daily)
+                        batch_names(raw, batch_column), merge_daily,
+                        side={"quarantine": quarantined_rows(raw)})
     return daily_report_view(table.read())
 
 
+def daily_quarantine(spark: SparkSession, table_path: str,
+                     batch_column: str = "source_file") -> DataFrame | None:
+    """The quarantined rows of every merged shard, once each."""
+    return VersionedTable(spark, table_path, DAILY_SCHEMA).side_table("quarantine", batch_column)
+
+
 def activity_batches(raw: DataFrame, batch_column: str = "source_file") -> DataFrame:
     """Every batch reduced to per-address counters (non-NULL addresses) in one aggregation."""
     features = classify.address_features(canonical_transfers(raw, keep=(batch_column,)),

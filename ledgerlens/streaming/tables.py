@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SNAPSHOT = re.compile(r"/versions/seq=(\d+)/batch=([^/]+)/")
+_SNAPSHOT = re.compile(r"/versions/seq=(\d+)/batch=([^/]+)/stage=([^/]+)/")
 
 
 class VersionedTable:
@@ -34,23 +34,45 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _folder(self, seq: int, batch: str) -> str:
-        return f"{self.path}/versions/seq={seq:08d}/batch={quote(batch, safe='')}"
+    def _folder(self, seq: int, batch: str, stage: str) -> str:
+        return f"{self.path}/versions/seq={seq:08d}/batch={quote(batch, safe='')}/stage={stage}"
 
-    def log(self) -> list[tuple[int, str]]:
-        """The merged batches as (seq, batch), in merge order, from the committed snapshots."""
+    def log(self) -> list[tuple[int, str, str]]:
+        """Merged batches as (seq, batch, staging id), in merge order, from committed snapshots."""
         try:
             files = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions").inputFiles()
         except AnalysisException as ex:
             if "PATH_NOT_FOUND" in str(ex):
                 return []
             raise
-        found = {(int(m.group(1)), unquote(m.group(2)))
+        found = {(int(m.group(1)), unquote(m.group(2)), m.group(3))
                  for m in (_SNAPSHOT.search(f) for f in files) if m}
         return sorted(found)
 
     def merged(self) -> set[str]:
-        return {batch for _, batch in self.log()}
+        return {batch for _, batch, _ in self.log()}
+
+    def side_table(self, name: str, batch_column: str) -> DataFrame | None:
+        """Rows staged beside the merged batches under ``name`` (such as a quarantine).
+
+        Each merge run stages side rows per batch; only those of the run
+        whose snapshot committed the batch are returned, so a batch staged by
+        an interrupted run and again by its rerun appears once.
+        """
+        log = self.log()
+        if not log:
+            return None
+        stages = {stage for _, _, stage in log}
+        committed = {(batch, stage) for _, batch, stage in log}
+        parts = []
+        for stage in sorted(stages):
+            side = self.spark.read.parquet(f"{self.path}/staging/{stage}/{name}")
+            batches = [b for b, s in committed if s == stage]
+            parts.append(side.where(F.col(batch_column).isin(batches)))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read(self) -> DataFrame:
         """The current snapshot (empty with the table's schema if nothing is merged)."""
@@ -60,29 +82,36 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._folder(*log[-1]))
 
     def merge_batches(self, reduced: DataFrame, batch_column: str, names: Sequence[str],
-                      update: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+                      update: Callable[[DataFrame, DataFrame], DataFrame],
+                      side: dict[str, DataFrame] | None = None) -> list[str]:
         """Merge the not-yet-merged batches of ``reduced`` in the order of ``names``.
 
         ``reduced`` holds every batch already reduced to the table's key,
         tagged by ``batch_column``; it is staged once, then each batch is
         merged with ``update(current, batch) -> next`` and committed as its
-        own snapshot.  Returns the names merged now.
+        own snapshot.  ``side`` names further per-batch row sets (tagged by
+        the same column) staged with it and read back with ``side_table``.
+        Returns the names merged now.
         """
         log = self.log()
-        done = {batch for _, batch in log}
+        done = {batch for _, batch, _ in log}
         pending = [n for n in names if n not in done]
         if not pending:
             return []
-        staging = f"{self.path}/staging/{uuid.uuid4().hex[:12]}"
+        stage = uuid.uuid4().hex[:12]
+        staging = f"{self.path}/staging/{stage}"
+        for name, rows in (side or {}).items():
+            (rows.where(F.col(batch_column).isin(pending))
+             .write.mode("errorifexists").parquet(f"{staging}/{name}"))
         (reduced.where(F.col(batch_column).isin(pending))
-         .write.mode("errorifexists").partitionBy(batch_column).parquet(staging))
-        staged = self.spark.read.parquet(staging)
+         .write.mode("errorifexists").partitionBy(batch_column).parquet(f"{staging}/reduced"))
+        staged = self.spark.read.parquet(f"{staging}/reduced")
         seq = log[-1][0] if log else 0
         current = self.read()
         for name in pending:
             batch = staged.where(F.col(batch_column) == F.lit(name)).drop(batch_column)
             seq += 1
-            folder = self._folder(seq, name)
+            folder = self._folder(seq, name, stage)
             (update(current, batch).select(*self.schema.names)
              .write.mode("errorifexists").parquet(folder))
             current = self.spark.read.schema(self.schema).parquet(folder)

@@ -126,3 +126,14 @@ def test_streams_resume_without_double_counting(spark, tmp_path):
     assert sorted(k[3] for k in keys) == sorted(
         [100000000, 1250000000, 1249999999, 1300000000, 1300000000, 1450000000, 1450000001,
          3000000000])
+
+
+def test_daily_incremental_keeps_a_quarantine(spark, tmp_path):
+    shards = _shards(spark)
+    raw = shards.union(spark.createDataFrame(
+        [("31/02/2018", "txbad", "a", "b", "1", "btc-export-20180802-000-00.csv")], shards.schema))
+    path = str(tmp_path / "daily")
+    incremental.run_daily_incremental(spark, raw, path)
+    incremental.run_daily_incremental(spark, raw, path)
+    q = incremental.daily_quarantine(spark, path).collect()
+    assert [(r["DTime"], r["transaction_id"]) for r in q] == [("31/02/2018", "txbad")]
