@@ -14,6 +14,7 @@ stays short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,13 +137,21 @@ def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
 # Iterative algorithms.
 
 def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 1e-6, max_iter: int = 200) -> DataFrame:
+             tol: float = 5e-5, max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Ranks sum to 1 and satisfy ``r(v) = (1-d)/N + d * (sum over edges u->v of
     r(u)/out(u) + sum over dangling u of r(u)/N)``; parallel edges and loops
-    each count.  Iterates until the largest relative change of any rank is
-    below ``tol``.  Returns ``(id, rank)``.
+    each count.  Power iteration stops when the largest relative change of
+    any rank falls below ``tol``; the remaining error of a rank is then
+    about ``tol * d / (1 - d)`` relative (3e-4 for the defaults).
+
+    Each round is one join and one aggregate that reference the previous
+    ranks once: the link table holds every weighted edge plus a zero-weight
+    link from each vertex to itself, which carries the vertex's previous
+    rank and dangling flag into the aggregate.  Rounds are cached and every
+    ``checkpoint_every`` rounds checkpointed, which bounds the lineage.
+    Returns ``(id, rank)``.
     """
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
@@ -151,33 +160,49 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     # Parallel edges collapse into one weighted edge; weights sum to 1 per source.
     pair = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
     out = pair.groupBy("src").agg(F.sum("_n").alias("_out"))
-    weighted = (pair.join(out, "src").select("src", "dst", (F.col("_n") / F.col("_out")).alias("w"))
-                .repartition("src").checkpoint(eager=True))
-    state = (v.join(out.withColumnRenamed("src", "id"), "id", "left")
-             .select("id", F.col("_out").isNull().alias("dangling"))
-             .repartition("id").checkpoint(eager=True))
-    n, dangling_count = state.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    vertices = (v.join(out.withColumnRenamed("src", "id"), "id", "left")
+                .select("id", F.col("_out").isNull().alias("dangling"))
+                .checkpoint(eager=True))
+    n, dangling_count = vertices.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
     if n == 0:
-        return state.select("id", F.lit(None).cast("double").alias("rank"))
-    state = state.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
+        return vertices.select("id", F.lit(None).cast("double").alias("rank"))
+    edges = pair.join(out, "src").select(
+        "src", "dst", (F.col("_n") / F.col("_out")).alias("w"), F.lit(False).alias("own"))
+    selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                             F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    links = edges.unionByName(selves).checkpoint(eager=True)
+    state = vertices.withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        new = (state.join(contrib, "id", "left")
-               .select("id", "dangling", F.col("rank").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0))
-                                                       + F.lit(dangling_sum / n))).alias("rank"))
-               .checkpoint(eager=True))
+    cached: list[DataFrame] = []
+    for round_no in range(1, max_iter + 1):
+        teleport = base + damping * dangling_sum / n
+        new = (links.join(state.withColumnRenamed("id", "src"), "src")
+               .groupBy(F.col("dst").alias("id"))
+               .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"),
+                    F.max(F.when(F.col("own"), F.col("rank"))).alias("_old"),
+                    F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"))
+               .select("id", "dangling", "_old",
+                       (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank")))
+        if round_no % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(new)
         change, dangling_sum = new.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+        if round_no % checkpoint_every == 0:
+            for old in cached:
+                old.unpersist()
+            cached = []
         state = new.drop("_old")
         if change is None or change < tol:
             break
-    return state.select("id", "rank")
+    result = state.select("id", "rank").checkpoint(eager=True)
+    for old in cached:
+        old.unpersist()
+    return result
 
 
 def _undirected_pairs(e: DataFrame) -> DataFrame:
