@@ -68,3 +68,18 @@ def test_jobs_match_sql(spark, connections, sf001, fn, sql):
 
 def test_every_sql_pairs_with_a_query():
     assert len(PAIRS) >= 70
+
+
+def test_label_job_statistics_match_sql(spark, connections, sf001, tmp_path):
+    out = jobs.run_address_labels(spark, spark.read.parquet(f"{sf001}/ledger_rows.parquet"),
+                                  str(tmp_path / "labels"))
+    stats = out["activity_stats"].first()
+    con = connections["sf0.001"]
+    assert stats["avg_payer_count"] == pytest.approx(
+        con.sql(activity.AVG_PAYER_COUNT_SQL).fetchall()[0][0], rel=1e-12)
+    assert stats["avg_receiver_count"] == pytest.approx(
+        con.sql(activity.AVG_RECEIVER_COUNT_SQL).fetchall()[0][0], rel=1e-12)
+    assert stats["avg_amount"] == pytest.approx(
+        con.sql(activity.AVG_AMOUNT_SQL).fetchall()[0][0], rel=1e-12)
+    assert stats["address_count"] == con.sql(activity.ADDRESS_COUNT_SQL).fetchall()[0][0]
+    assert check_against_sql(out["class_counts"], con, classes.CLASS_COUNTS_SQL) is None
