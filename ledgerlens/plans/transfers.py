@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import amount_bucket, parse_amount, parse_date, to_btc
 from ledgerlens.operators import filters, stats
+from ledgerlens.config import shared_dir
 from ledgerlens.sources.ledger import (
     CANONICAL_SQL,
     RAW_AMOUNT,
@@ -15,6 +16,8 @@ from ledgerlens.sources.ledger import (
     drop_repeated_headers as drop_headers,
     read_ledger,
     read_transfers,
+    read_transfers_by_day,
+    write_transfers_by_day,
 )
 
 
@@ -23,6 +26,17 @@ def canonical_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_canonical(read_ledger(spark, tables_dir))
 
 
+def canonical_transfers_by_day(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write the typed transfers partitioned by day and return the written table.
+
+    Later reports over a range of days read only those days' folders.
+    """
+    target = out_dir or shared_dir(spark, "transfers-by-day")
+    write_transfers_by_day(read_ledger(spark, tables_dir), target)
+    return read_transfers_by_day(spark, target)
+
+
 def drop_repeated_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw export rows without the header rows repeated inside the table."""
     return drop_headers(read_ledger(spark, tables_dir))
@@ -151,6 +165,8 @@ def transaction_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 CANONICAL_TRANSFERS_SQL = f"""WITH {CANONICAL_SQL}
 SELECT date, pay_address, receipt_address, satoshis FROM canonical"""
 
+CANONICAL_TRANSFERS_BY_DAY_SQL = CANONICAL_TRANSFERS_SQL
+
 DROP_REPEATED_HEADERS_SQL = """SELECT * FROM ledger_rows WHERE DTime <> 'DTime'"""
 
 SMALL_TRANSFERS_SQL = f"""WITH {CANONICAL_SQL}

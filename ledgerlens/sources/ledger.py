@@ -99,3 +99,25 @@ canonical AS (
   FROM ledger_rows
   WHERE DTime <> 'DTime'
 )"""
+
+
+def write_transfers_by_day(raw: DataFrame, path: str, keep: Sequence[str] = ()) -> None:
+    """Write the canonical transfers as Parquet partitioned by ``date``.
+
+    Reports that filter on days then read only those days' folders
+    (partition pruning), and a day's rows sit together.  Rows whose day does
+    not parse land in the NULL-date partition, which reads back as NULL.
+    Rows are clustered by day before the write so each task writes few
+    folders; a very busy day is spread over several tasks by its row
+    position rather than sent to one.
+    """
+    t = canonical_transfers(raw, keep=keep)
+    (t.repartitionByRange(F.col("date").asc_nulls_last(), F.monotonically_increasing_id())
+     .write.mode("errorifexists").partitionBy("date").parquet(path))
+
+
+def read_transfers_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Canonical transfers written by ``write_transfers_by_day``, in canonical column order."""
+    df = spark.read.parquet(path)
+    rest = [c for c in df.columns if c not in CANONICAL_COLUMNS]
+    return df.select(*CANONICAL_COLUMNS, *rest)

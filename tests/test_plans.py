@@ -60,3 +60,22 @@ def test_hot_address_classified_once(spark):
     assert labels["hotWallet"] == "services_and_exchange"
     assert labels["user5"] == "personal"
     assert len(labels) == 602
+
+
+def test_day_partitioned_transfers_prune_days(spark, sf001, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from ledgerlens.operators import daily as daily_ops
+    from ledgerlens.sources.ledger import read_transfers_by_day, write_transfers_by_day
+    path = str(tmp_path / "by_day")
+    raw = spark.read.parquet(f"{sf001}/ledger_rows.parquet")
+    write_transfers_by_day(raw, path)
+    t = read_transfers_by_day(spark, path)
+    assert t.columns == ["date", "pay_address", "receipt_address", "satoshis"]
+    week = t.where(F.col("date").between(dt.date(2018, 8, 1), dt.date(2018, 8, 7)))
+    plan = _plan(daily_ops.daily_summary(week))
+    import re
+    assert re.search(r"PartitionFilters: \[[^\]]*2018-08-07", plan)
+    full = {r["date"]: r["count"] for r in daily.daily_summary(spark, sf001).collect()}
+    got = {r["date"]: r["count"] for r in daily_ops.daily_summary(week).collect()}
+    assert got == {d: c for d, c in full.items() if dt.date(2018, 8, 1) <= d <= dt.date(2018, 8, 7)}
