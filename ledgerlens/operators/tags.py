@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.addresses import legs
+
 # Free-text labels (trimmed, lower-cased) and the kind each one means.
 LABEL_KINDS = {
     "casino": "casino",
@@ -71,3 +73,26 @@ def rule_vs_tag_agreement(labels: DataFrame, consensus: DataFrame) -> DataFrame:
     """Addresses per (rule class, tag kind) among addresses having both."""
     return (labels.join(consensus.select("address", "kind"), "address")
             .groupBy("class", "kind").agg(F.count(F.lit(1)).alias("addresses")))
+
+
+def tagged_daily_flows(t: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Daily rows and satoshis into and out of a set of tagged addresses.
+
+    ``(date, in_rows, in_satoshis, out_rows, out_satoshis)`` for days with any
+    such row.  The transfer legs are first reduced to (day, address, side)
+    totals, so the semi join with the tagged set sees one row per address
+    per day and side rather than every transfer.
+    """
+    per_address = (legs(t.where(F.col("date").isNotNull()), date=F.col("date"),
+                        satoshis=F.col("satoshis"))
+                   .where(F.col("address").isNotNull())
+                   .groupBy("date", "address", "side")
+                   .agg(F.count(F.lit(1)).alias("_rows"), F.sum("satoshis").alias("_sum")))
+    hits = per_address.join(tagged.select(F.col(tagged.columns[0]).alias("address")),
+                            "address", "left_semi")
+    into, out = F.col("side") == "receipt", F.col("side") == "pay"
+    return hits.groupBy("date").agg(
+        F.sum(F.when(into, F.col("_rows")).otherwise(0)).cast("bigint").alias("in_rows"),
+        F.sum(F.when(into, F.col("_sum"))).alias("in_satoshis"),
+        F.sum(F.when(out, F.col("_rows")).otherwise(0)).cast("bigint").alias("out_rows"),
+        F.sum(F.when(out, F.col("_sum"))).alias("out_satoshis"))

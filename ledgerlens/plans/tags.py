@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import classify, tags
 from ledgerlens.plans.classes import CLASSIFY_ADDRESSES_SQL
-from ledgerlens.sources.ledger import read_table, read_transfers
+from ledgerlens.sources.ledger import CANONICAL_SQL, read_table, read_transfers
 
 
 def _tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def tag_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_conflicts(_tags(spark, tables_dir))
 
 
+def exchange_flow_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows and satoshis into and out of addresses the tags agree are exchanges."""
+    consensus = tags.tag_consensus(_tags(spark, tables_dir))
+    exchanges = consensus.where(F.col("kind") == "exchange").select("address")
+    return tags.tagged_daily_flows(read_transfers(spark, tables_dir), exchanges)
+
+
 def rule_vs_tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule classes cross-tabulated against the tag consensus."""
     labels = classify.classify_addresses(read_transfers(spark, tables_dir))
@@ -66,3 +74,18 @@ RULE_VS_TAG_AGREEMENT_SQL = f"""WITH labels_ AS ({CLASSIFY_ADDRESSES_SQL}),
 consensus AS ({TAG_CONSENSUS_SQL})
 SELECT l.class, c.kind, CAST(count(*) AS BIGINT) AS addresses
 FROM labels_ l JOIN consensus c ON c.address = l.address GROUP BY 1, 2"""
+
+EXCHANGE_FLOW_DAILY_SQL = f"""WITH consensus AS ({TAG_CONSENSUS_SQL}), {CANONICAL_SQL},
+exchanges AS (SELECT address FROM consensus WHERE kind = 'exchange'),
+flows AS (
+  SELECT date, true AS into_, satoshis FROM canonical
+  WHERE date IS NOT NULL AND receipt_address IN (SELECT address FROM exchanges)
+  UNION ALL
+  SELECT date, false, satoshis FROM canonical
+  WHERE date IS NOT NULL AND pay_address IN (SELECT address FROM exchanges))
+SELECT date,
+  CAST(count(*) FILTER (WHERE into_) AS BIGINT) AS in_rows,
+  CAST(sum(satoshis) FILTER (WHERE into_) AS BIGINT) AS in_satoshis,
+  CAST(count(*) FILTER (WHERE NOT into_) AS BIGINT) AS out_rows,
+  CAST(sum(satoshis) FILTER (WHERE NOT into_) AS BIGINT) AS out_satoshis
+FROM flows GROUP BY date"""
