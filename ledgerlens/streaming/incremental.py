@@ -4,11 +4,13 @@ Each shard (``source_file``) is one batch, merged in ascending name order:
 
 * the daily volume table adds each batch's per-day count and satoshi sum;
 * the address activity table adds each batch's per-address counters and
-  re-derives every touched address's class.
+  re-derives the class from them.
 
-Batches are reduced before merging (one row per day or per address), so a
-merge joins two tables keyed by the merge key.  Both tables are
-``VersionedTable``s, so a rerun or restart merges no shard twice.
+Batches are reduced before merging (one row per day or per address).  The
+daily table is small and is rewritten per batch (``VersionedTable``); the
+address table grows with every address seen and is merged on read
+(``CounterTable``).  Both record merged shards, so a rerun or restart merges
+no shard twice.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from ledgerlens.functions.parsing import parse_date, to_btc
 from ledgerlens.operators import classify
 from ledgerlens.operators.filters import exclude_dates
 from ledgerlens.sources.ledger import canonical_transfers, drop_repeated_headers
-from ledgerlens.streaming.tables import VersionedTable
+from ledgerlens.streaming.tables import CounterTable, VersionedTable
 
 DAILY_SCHEMA = StructType([
     StructField("date", DateType()),
@@ -31,9 +33,8 @@ DAILY_SCHEMA = StructType([
 ])
 
 ACTIVITY_COUNTERS = ("payments", "receipts", "small_payments", "small_receipts", "reward_receipts")
-ACTIVITY_SCHEMA = StructType([StructField("address", StringType())]
-                             + [StructField(c, LongType()) for c in ACTIVITY_COUNTERS]
-                             + [StructField("class", StringType())])
+ACTIVITY_COUNTER_SCHEMA = StructType([StructField("address", StringType())]
+                                     + [StructField(c, LongType()) for c in ACTIVITY_COUNTERS])
 
 
 def batch_names(raw: DataFrame, column: str = "source_file") -> list[str]:
@@ -116,19 +117,16 @@ def activity_class(counters: DataFrame) -> DataFrame:
                         classify.class_expression(PUBLISHED_RULES).alias("class"))
 
 
-def merge_activity(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a reduced batch into the address table and re-derive the class."""
-    both = current.alias("c").join(batch.alias("b"), "address", "full_outer")
-    summed = both.select("address", *[
-        (F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-        for c in ACTIVITY_COUNTERS])
-    return activity_class(summed)
-
-
 def run_activity_upsert(spark: SparkSession, raw: DataFrame, table_path: str,
-                        batch_column: str = "source_file") -> DataFrame:
-    """Merge every not-yet-merged shard into the address activity table; return it."""
-    table = VersionedTable(spark, table_path, ACTIVITY_SCHEMA)
+                        batch_column: str = "source_file", compact_every: int = 16) -> DataFrame:
+    """Merge every not-yet-merged shard into the address activity table; return it.
+
+    The counters are upserted by address (merge-on-read: staged per-shard
+    deltas summed with the compacted base), and each address's class is
+    derived from its counters as of the last merged shard.
+    """
+    table = CounterTable(spark, table_path, "address", ACTIVITY_COUNTERS,
+                         ACTIVITY_COUNTER_SCHEMA, compact_every)
     table.merge_batches(activity_batches(raw, batch_column), batch_column,
-                        batch_names(raw, batch_column), merge_activity)
-    return table.read()
+                        batch_names(raw, batch_column))
+    return activity_class(table.read())

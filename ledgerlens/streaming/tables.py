@@ -116,3 +116,100 @@ class VersionedTable:
              .write.mode("errorifexists").parquet(folder))
             current = self.spark.read.schema(self.schema).parquet(folder)
         return pending
+
+
+_DELTA = re.compile(r"/deltas/stage=(\d+)-([0-9a-f]+)/[^/]+=([^/]+)/")
+_BASE = re.compile(r"/base/upto=(\d+)-([0-9a-f]+)/")
+
+
+class CounterTable:
+    """Per-key counters merged from batches: a compacted base plus per-batch deltas.
+
+    Merging is merge-on-read.  A merge run stages the reduced counters of
+    all its pending batches in one write under ``deltas/stage=S/``, one
+    folder per batch; the write commits atomically, so each batch is merged
+    exactly once and a rerun skips it.  Reading sums the latest base and
+    every later delta by key.  Once ``compact_every`` batches have
+    accumulated since the base, a compaction writes a new base, so a merge
+    costs the size of its batches, not of the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, counters: Sequence[str],
+                 schema: StructType, compact_every: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.counters = list(counters)
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def _files(self, folder: str) -> list[str]:
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").inputFiles()
+        except AnalysisException as ex:
+            if "PATH_NOT_FOUND" in str(ex):
+                return []
+            raise
+
+    def deltas(self) -> list[tuple[int, str, str]]:
+        """Merged batches as (stage sequence, stage folder, batch), in merge order."""
+        found = set()
+        for f in self._files("deltas"):
+            m = _DELTA.search(f)
+            if m:
+                found.add((int(m.group(1)), f"stage={m.group(1)}-{m.group(2)}", unquote(m.group(3))))
+        return sorted(found)
+
+    def _base(self) -> tuple[int, str | None]:
+        found = {(int(m.group(1)), f"upto={m.group(1)}-{m.group(2)}")
+                 for m in (_BASE.search(f) for f in self._files("base")) if m}
+        return max(found) if found else (0, None)
+
+    def merged(self) -> set[str]:
+        return {batch for _, _, batch in self.deltas()}
+
+    def read(self) -> DataFrame:
+        """Current counters: the base plus every later delta, summed by key."""
+        upto, base = self._base()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/base/{base}"))
+        stages = sorted({stage for seq, stage, _ in self.deltas() if seq > upto})
+        for stage in stages:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/deltas/{stage}")
+                         .select(*self.schema.names))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy(self.key).agg(*[F.sum(c).cast("bigint").alias(c)
+                                             for c in self.counters])
+
+    def merge_batches(self, reduced: DataFrame, batch_column: str, names: Sequence[str]) -> list[str]:
+        """Stage the not-yet-merged batches of ``reduced`` as deltas; compact if due."""
+        deltas = self.deltas()
+        done = {batch for _, _, batch in deltas}
+        pending = [n for n in names if n not in done]
+        if not pending:
+            return []
+        seq = (deltas[-1][0] if deltas else 0) + 1
+        stage = f"stage={seq:08d}-{uuid.uuid4().hex[:12]}"
+        (reduced.where(F.col(batch_column).isin(pending))
+         .select(batch_column, *self.schema.names)
+         .write.mode("errorifexists").partitionBy(batch_column)
+         .parquet(f"{self.path}/deltas/{stage}"))
+        upto, _ = self._base()
+        since_base = len({b for s, _, b in self.deltas() if s > upto})
+        if since_base >= self.compact_every:
+            self.compact()
+        return pending
+
+    def compact(self) -> None:
+        """Fold every delta into a new base."""
+        deltas = self.deltas()
+        if not deltas:
+            return
+        last = deltas[-1][0]
+        folder = f"{self.path}/base/upto={last:08d}-{uuid.uuid4().hex[:12]}"
+        self.read().write.mode("errorifexists").parquet(folder)

@@ -137,3 +137,22 @@ def test_daily_incremental_keeps_a_quarantine(spark, tmp_path):
     incremental.run_daily_incremental(spark, raw, path)
     q = incremental.daily_quarantine(spark, path).collect()
     assert [(r["DTime"], r["transaction_id"]) for r in q] == [("31/02/2018", "txbad")]
+
+
+def test_counter_table_compacts_and_resumes(spark, tmp_path):
+    from ledgerlens.streaming.tables import CounterTable
+    raw = _shards(spark)
+    names = sorted(incremental.batch_names(raw))
+    path = str(tmp_path / "act")
+    first = raw.where(F.col("source_file") == names[0])
+    incremental.run_activity_upsert(spark, first, path, compact_every=2)
+    incremental.run_activity_upsert(spark, raw, path, compact_every=2)
+    table = incremental.run_activity_upsert(spark, raw, path, compact_every=2)
+    labels = _as_dict(classify.classify_addresses(canonical_transfers(raw)), "address")
+    assert _as_dict(table.select("address", "class"), "address") == labels
+    counters = CounterTable(spark, path, "address", incremental.ACTIVITY_COUNTERS,
+                            incremental.ACTIVITY_COUNTER_SCHEMA)
+    assert counters.merged() == set(names)
+    assert counters._base()[1] is not None
+    hub = table.where(F.col("address") == "hub").first()
+    assert (hub["payments"], hub["receipts"]) == (11, 15)
