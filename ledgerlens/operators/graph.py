@@ -199,6 +199,8 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
         state = new.drop("_old")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     result = state.select("id", "rank").checkpoint(eager=True)
     for old in cached:
         old.unpersist()
@@ -235,7 +237,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(e: DataFrame, v: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 1000) -> DataFrame:
     """Connected components of the undirected graph: ``(id, component, size)``.
 
     ``component`` is the smallest id of the component in binary text order.
@@ -259,6 +261,8 @@ def connected_components(e: DataFrame, v: DataFrame | None = None,
         not_star = roles.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
         if not not_star.limit(1).collect():
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     labelled = (v.select("id").join(parent, "id", "left")
                 .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
@@ -290,6 +294,8 @@ def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> Da
         reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops"))).checkpoint(
             eager=True)
         frontier = step
+    else:
+        raise RuntimeError(f"search still growing after {max_hops} hops")
     return reached
 
 
