@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.filters import known_endpoints
+from ledgerlens.operators.joins import hot_key_join
 from ledgerlens.operators.stats import ranked
 
 
@@ -125,13 +126,15 @@ def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
 
     Rows are reduced to (payer, receiver) totals before the semi join with
     the pool set, so the join sees one row per pair instead of every
-    transfer.
+    transfer; a pool paying a large share of the pairs is matched through a
+    broadcast rather than in one task.
     """
     pairs = (t.where(F.col("receipt_address").isNotNull() & F.col("pay_address").isNotNull()
                      & (F.col("pay_address") != F.col("receipt_address")))
              .groupBy(F.col("pay_address").alias("pool"), F.col("receipt_address").alias("receiver"))
              .agg(F.count(F.lit(1)).alias("transfers"), F.sum("satoshis").alias("sum_satoshis")))
-    return pairs.join(pools.select(F.col(pools.columns[0]).alias("pool")), "pool", "left_semi")
+    return hot_key_join(pairs, pools.select(F.col(pools.columns[0]).alias("pool")), "pool",
+                        "left_semi")
 
 
 # Iterative algorithms.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import classify, daily
+from ledgerlens.operators.joins import hot_by_count, hot_key_join
 from ledgerlens.operators import graph as graph_ops
 from ledgerlens.sources.ledger import CANONICAL_SQL, read_table, read_transfers
 
@@ -51,17 +52,29 @@ def class_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers and satoshis from each payer class to each receiver class.
 
     Rows are first reduced to (payer, receiver) totals; both class lookups
-    then join a pair table instead of the transfer table.
+    then join a pair table instead of the transfer table.  An address with
+    a large share of all transfer legs (an exchange paying many receivers)
+    is joined through a broadcast of its label rather than in one task; the
+    per-address leg counts come with the labels, so finding such addresses
+    costs no extra pass over the pairs.
     """
     t = read_transfers(spark, tables_dir)
-    labels = classify.classify_addresses(t)
+    features = classify.address_features(t)
+    labels = features.select("address", classify.class_expression().alias("class"), "legs")
+    hot = hot_by_count(labels, "address", "legs")
     pairs = (t.where(F.col("pay_address").isNotNull() & F.col("receipt_address").isNotNull())
              .groupBy("pay_address", "receipt_address")
              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("satoshis").alias("_sum")))
     payer = labels.select(F.col("address").alias("pay_address"), F.col("class").alias("payer_class"))
     receiver = labels.select(F.col("address").alias("receipt_address"),
                              F.col("class").alias("receiver_class"))
-    joined = pairs.join(payer, "pay_address").join(receiver, "receipt_address")
+    with_payer = hot_key_join(pairs, payer, "pay_address",
+                              hot=hot.withColumnRenamed("address", "pay_address"))
+    # Collapse to (payer class, receiver) before the second lookup.
+    by_payer_class = with_payer.groupBy("payer_class", "receipt_address").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"))
+    joined = hot_key_join(by_payer_class, receiver, "receipt_address",
+                          hot=hot.withColumnRenamed("address", "receipt_address"))
     return (joined.groupBy("payer_class", "receiver_class")
             .agg(F.sum("_rows").alias("transfers"), F.sum("_sum").alias("sum_satoshis")))
 
