@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.filters import known_endpoints
-from ledgerlens.operators.joins import hot_key_join
+from ledgerlens.operators.joins import hot_key_join, hot_keys, salted_copies
 from ledgerlens.operators.stats import ranked
 
 
@@ -152,8 +152,11 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     Each round is one join and one aggregate that reference the previous
     ranks once: the link table holds every weighted edge plus a zero-weight
     link from each vertex to itself, which carries the vertex's previous
-    rank and dangling flag into the aggregate.  Rounds are cached and every
-    ``checkpoint_every`` rounds checkpointed, which bounds the lineage.
+    rank and dangling flag into the aggregate.  A source holding a large
+    share of the links is salted: its links are spread over several salt
+    values and its rank row is replicated per salt, so no task joins all of
+    its links.  Rounds are cached and every ``checkpoint_every`` rounds
+    checkpointed, which bounds the lineage.
     Returns ``(id, rank)``.
     """
     spark = e.sparkSession
@@ -162,17 +165,25 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
         v = graph_vertices(e)
     # Parallel edges collapse into one weighted edge; weights sum to 1 per source.
     pair = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
-    out = pair.groupBy("src").agg(F.sum("_n").alias("_out"))
+    out = (pair.groupBy("src").agg(F.sum("_n").alias("_out"), F.count(F.lit(1)).alias("_links"))
+           .join(salted_copies(pair.groupBy("src").agg(F.count(F.lit(1)).alias("_links")),
+                               "src", "_links"), "src"))
     vertices = (v.join(out.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.col("_out").isNull().alias("dangling"))
+                .select("id", F.col("_out").isNull().alias("dangling"),
+                        F.coalesce(F.col("copies"), F.lit(1)).alias("copies"))
                 .checkpoint(eager=True))
     n, dangling_count = vertices.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    edges = pair.join(out, "src").select(
-        "src", "dst", (F.col("_n") / F.col("_out")).alias("w"), F.lit(False).alias("own"))
+    # A source with many links (a hot key of every round's join) has its links
+    # spread over ``copies`` salts and its rank row replicated once per salt.
+    hot = out.where(F.col("copies") > 1).select("src")
+    edges = hot_key_join(pair, out.select("src", "_out", "copies"), "src", hot=hot).select(
+        "src", "dst", (F.col("_n") / F.col("_out")).alias("w"), F.lit(False).alias("own"),
+        F.pmod(F.xxhash64("dst"), F.col("copies")).cast("int").alias("_salt"))
     selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
-                             F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+                             F.lit(0.0).alias("w"), F.lit(True).alias("own"),
+                             F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
     links = edges.unionByName(selves).checkpoint(eager=True)
     state = vertices.withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
@@ -180,12 +191,16 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     cached: list[DataFrame] = []
     for round_no in range(1, max_iter + 1):
         teleport = base + damping * dangling_sum / n
-        new = (links.join(state.withColumnRenamed("id", "src"), "src")
+        salted = state.select(
+            F.col("id").alias("src"), "rank", "dangling", "copies",
+            F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_salt"))
+        new = (links.join(salted, ["src", "_salt"])
                .groupBy(F.col("dst").alias("id"))
                .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"),
                     F.max(F.when(F.col("own"), F.col("rank"))).alias("_old"),
-                    F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"))
-               .select("id", "dangling", "_old",
+                    F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
+                    F.max(F.when(F.col("own"), F.col("copies"))).alias("copies"))
+               .select("id", "dangling", "copies", "_old",
                        (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank")))
         if round_no % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
@@ -224,15 +239,16 @@ def _min_lower(pairs: DataFrame) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     # Each node u links its larger neighbours to m(u) = min(u, lower neighbours).
+    # A hub is the low end of many pairs; it is joined through a broadcast.
     m = _min_lower(pairs).withColumnRenamed("hi", "lo")
-    return (pairs.join(m, "lo", "left")
+    return (hot_key_join(pairs, m, "lo", "left")
             .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo")).distinct())
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     # Each node u links itself and its smaller neighbours to the smallest of them.
     m = _min_lower(pairs)
-    linked = pairs.join(m, "hi")
+    linked = hot_key_join(pairs, m, "hi")
     neighbours = linked.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"))
     itself = m.select("hi", F.col("m").alias("lo"))
@@ -283,12 +299,15 @@ def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> Da
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
     links = (e.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-             .repartition("src").checkpoint(eager=True))
+             .checkpoint(eager=True))
+    # Sources with many links are joined with the frontier through a broadcast.
+    hot = hot_keys(links, "src").checkpoint(eager=True)
     frontier = sources.select(F.col(sources.columns[0]).alias("id")).distinct()
     reached = frontier.select("id", F.lit(0).alias("hops")).checkpoint(eager=True)
     frontier = reached.select("id")
     for hop in range(1, max_hops + 1):
-        step = (links.join(frontier.select(F.col("id").alias("src")), "src")
+        step = (hot_key_join(links, frontier.select(F.col("id").alias("src")), "src",
+                             "left_semi", hot=hot)
                 .select(F.col("dst").alias("id")).distinct()
                 .join(reached.select("id"), "id", "left_anti")
                 .checkpoint(eager=True))

@@ -2,8 +2,9 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the rows makes one task do a third of the work.  ``hot_key_join``
-splits the join: keys holding at least ``share`` of the rows (at most
-``1 / share`` keys, so their dimension rows are a set of proven size) are
+splits the join: keys holding at least ``share`` of the rows and at least
+``HOT_MIN_ROWS`` rows (at most ``1 / share`` keys, so their dimension rows
+are a set of proven size) are
 joined map-side against a broadcast of those few dimension rows, and all
 other keys take the ordinary shuffle join.  The fact side appears in two
 branches of one plan (three when the hot keys are counted from it); Spark
@@ -15,29 +16,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys holding at least this share of the rows are routed through a broadcast.
+# A key is hot when it holds at least HOT_SHARE of the rows (so there are at
+# most 1 / HOT_SHARE hot keys) and at least HOT_MIN_ROWS rows (fewer rows are
+# no burden for one task).
 HOT_SHARE = 0.001
+HOT_MIN_ROWS = 100_000
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+def _threshold(total, share: float | None):
+    share = HOT_SHARE if share is None else share
+    return F.greatest(total * F.lit(share), F.lit(HOT_MIN_ROWS))
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
     """Keys of ``df`` holding at least ``share`` of its rows: at most ``1 / share`` keys."""
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= total * F.lit(share)).select(key)
+    return counts.where(F.col("_rows") >= _threshold(total, share)).select(key)
 
 
 def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 share: float = HOT_SHARE, hot: DataFrame | None = None) -> DataFrame:
+                 share: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """``fact`` joined with ``dim`` (at most one row per key) on ``key``, hot keys split off.
 
-    ``how`` is 'inner' or 'left_semi'.  ``hot`` is the set of hot keys (a
+    ``how`` is 'inner', 'left' or 'left_semi'.  ``hot`` is the set of hot keys (a
     ``key`` column of bounded size) when the caller already knows it, for
     example from per-key row counts kept in ``dim``; otherwise the keys
     holding ``share`` of ``fact``'s rows are used.  The result equals the
     plain join.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError("how must be 'inner' or 'left_semi'")
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError("how must be 'inner', 'left' or 'left_semi'")
     hot = F.broadcast((hot_keys(fact, key, share) if hot is None else hot).select(key))
     hot_dim = dim.join(hot, key, "left_semi")
     hot_rows = fact.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, how)
@@ -45,10 +54,23 @@ def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     return hot_rows.unionByName(cold_rows)
 
 
-def hot_by_count(dim: DataFrame, key: str, rows: str, share: float = HOT_SHARE) -> DataFrame:
+def hot_by_count(dim: DataFrame, key: str, rows: str, share: float | None = None) -> DataFrame:
     """Keys of ``dim`` whose ``rows`` count is at least ``share`` of the column's total.
 
     At most ``1 / share`` keys when the counts are non-negative.
     """
     total = dim.select(F.sum(rows)).scalar()
-    return dim.where(F.col(rows) >= total * F.lit(share)).select(key)
+    return dim.where(F.col(rows) >= _threshold(total, share)).select(key)
+
+
+def salted_copies(counts: DataFrame, key: str, rows: str, share: float | None = None,
+                  copies: int = 32) -> DataFrame:
+    """``(key, copies)``: ``copies`` for keys holding ``share`` of the rows, else 1.
+
+    Used to spread a hot key of a repeated join over several tasks: the fact
+    rows of a hot key get a salt in ``[0, copies)`` and its dimension row is
+    replicated once per salt.
+    """
+    total = counts.select(F.sum(rows)).scalar()
+    return counts.select(key, F.when(F.col(rows) >= _threshold(total, share), F.lit(copies))
+                         .otherwise(F.lit(1)).alias("copies"))

@@ -87,7 +87,10 @@ def test_pagerank_matches_power_iteration(edges):
         assert got[node] == pytest.approx(rank, rel=1e-3)
 
 
-def test_pagerank_small_graph_with_loops_and_dangling(spark):
+def test_pagerank_small_graph_with_loops_and_dangling(spark, monkeypatch):
+    # Every source counts as hot here, so the salted join path is exercised.
+    from ledgerlens.operators import joins
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 0)
     rows = [("a", "b", 1), ("a", "b", None), ("b", "c", 5), ("c", "a", 2), ("c", "c", 1),
             ("d", "a", 3), ("a", "e", 1)]
     e = spark.createDataFrame(rows, "src string, dst string, relationship long")
@@ -107,7 +110,10 @@ def test_components_match_union_find(edges):
     assert got == expected
 
 
-def test_components_long_chain_and_star(spark):
+def test_components_long_chain_and_star(spark, monkeypatch):
+    # The hub and chain nodes count as hot here, so the broadcast join path is exercised.
+    from ledgerlens.operators import joins
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 2)
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
     star = [("hub", f"leaf{i}") for i in range(20)] + [("leaf3", "leaf3")]
     rows = [(a, b, 1) for a, b in chain[::-1] + star]
@@ -119,7 +125,9 @@ def test_components_long_chain_and_star(spark):
     assert got["n000"] == ("n000", 61)
 
 
-def test_hop_distance_matches_bfs(edges):
+def test_hop_distance_matches_bfs(edges, monkeypatch):
+    from ledgerlens.operators import joins
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 5)
     pairs = [(r["src"], r["dst"]) for r in edges.collect()]
     nodes = {x for p in pairs for x in p}
     sources = [v for v in nodes if v.lower().startswith(CASINO_PREFIXES)]

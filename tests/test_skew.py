@@ -37,7 +37,9 @@ def skew_session(spark):
             spark.conf.set(k, v)
 
 
-def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path):
+def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path, monkeypatch):
+    from ledgerlens.operators import joins
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 100)
     spark = skew_session
     rnd = random.Random(5)
     # Made-up ledger: one exchange wallet pays a third of all rows, to many receivers.
@@ -59,8 +61,10 @@ def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path):
     assert got == dict(expected)
 
 
-def test_hot_key_join_equals_plain_join(spark):
+def test_hot_key_join_equals_plain_join(spark, monkeypatch):
+    from ledgerlens.operators import joins
     from ledgerlens.operators.joins import hot_key_join
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 10)
     fact = spark.createDataFrame([("hot", i) for i in range(300)]
                                  + [(f"k{i % 50}", i) for i in range(200)]
                                  + [(None, 1), ("missing", 2)], "key string, v int")
@@ -71,3 +75,16 @@ def test_hot_key_join_equals_plain_join(spark):
     assert split == plain
     semi = sorted(map(tuple, fact.join(dim, "key", "left_semi").collect()))
     assert sorted(map(tuple, hot_key_join(fact, dim, "key", "left_semi", 0.1).collect())) == semi
+
+
+def test_hot_key_left_join_equals_plain_join(spark, monkeypatch):
+    from ledgerlens.operators import joins
+    from ledgerlens.operators.joins import hot_key_join
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 10)
+    fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("none", 2),
+                                                                      (None, 3)],
+                                 "key string, v int")
+    dim = spark.createDataFrame([("hot", "H"), ("cold", "C")], "key string, label string")
+    plain = sorted(map(tuple, fact.join(dim, "key", "left").collect()), key=str)
+    split = sorted(map(tuple, hot_key_join(fact, dim, "key", "left", share=0.1).collect()), key=str)
+    assert split == plain
