@@ -88,3 +88,21 @@ def test_hot_key_left_join_equals_plain_join(spark, monkeypatch):
     plain = sorted(map(tuple, fact.join(dim, "key", "left").collect()), key=str)
     split = sorted(map(tuple, hot_key_join(fact, dim, "key", "left", share=0.1).collect()), key=str)
     assert split == plain
+
+
+def test_hot_file_in_ingest_is_split_at_run_time(skew_session):
+    from ledgerlens.sources.export_lines import ingest_export_lines
+    spark = skew_session
+    header = "DTime,inputs_input_pubkey_base58,outputs_output_pubkey_base58,outputs_output_satoshis"
+    # Made-up export lines: one file holds a third of all lines.
+    rows = [("hot.csv", 1, header)] + [("hot.csv", i, f"1/9/2018,p{i},r{i},{i}")
+                                       for i in range(2, 3002)]
+    for f in range(40):
+        rows += [(f"f{f}.csv", 1, header)] + [(f"f{f}.csv", i, f"2/9/2018,a{i},b{i},{i}")
+                                              for i in range(2, 152)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(8)
+    good, bad = ingest_export_lines(lines)
+    assert len(good.collect()) == 3000 + 40 * 150
+    plan = good._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan
+    assert bad.count() == 0
