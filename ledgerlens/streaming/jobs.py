@@ -11,7 +11,8 @@ checkpoint resumes where it left off: no file is counted twice or skipped.
 
 * ``daily volume`` - a running aggregate per day with no watermark, so late
   rows for an old day always revise that day (days are few, so the state
-  stays small); the sink keeps the latest row per day.
+  stays small); the sink keeps the latest row per day.  A companion stream
+  quarantines the rows whose day does not parse.
 * ``address labels`` - running per-address counters in state; each
   micro-batch emits the addresses whose counters changed with their
   re-derived class, appended to a log whose latest row per address is the
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.config import LARGE_EDGE_SATOSHIS, PUBLISHED_RULES
-from ledgerlens.functions.parsing import parse_amount, to_btc
+from ledgerlens.functions.parsing import parse_amount, parse_date, to_btc
 from ledgerlens.operators import classify
 from ledgerlens.operators.filters import exclude_dates
 from ledgerlens.sources.ledger import canonical_transfers, drop_repeated_headers
@@ -98,6 +99,21 @@ def start_daily_volume(spark: SparkSession, input_dir: str, checkpoint: str, tab
                   "daily_volume")
 
 
+def start_day_quarantine(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the companion stream that quarantines rows whose day does not parse.
+
+    The raw rows go to the Parquet table ``table_dir`` through Spark's file
+    sink, exactly once.
+    """
+    shards = drop_repeated_headers(read_shards(spark, input_dir), column="DTime")
+    bad = shards.where(parse_date(F.col("DTime")).isNull())
+    writer = (bad.writeStream.outputMode("append").format("parquet").option("path", table_dir)
+              .option("checkpointLocation", checkpoint).queryName("day_quarantine"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def read_daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current daily report from the stream's table: latest row per day."""
     log = spark.read.parquet(table_dir)

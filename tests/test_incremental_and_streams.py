@@ -20,7 +20,8 @@ SHARD_COLUMNS = ["DTime", "transaction_id", RAW_COLUMNS[1], RAW_COLUMNS[2], RAW_
 
 
 def _shards(spark):
-    """The golden ledger spread over three shards, plus a repeated header and a late row."""
+    """The golden ledger spread over three shards, plus a repeated header, a late row and a
+    row whose day does not parse."""
     rows = []
     for i, (copies, day, pay, recv, amount) in enumerate(GOLDEN):
         shard = f"btc-export-2018080{1 + i % 3}-000-00.csv"
@@ -28,6 +29,7 @@ def _shards(spark):
             rows.append((day, f"tx{i:02d}", pay, recv, amount, shard))
     rows.append(("DTime", "transaction_id", *RAW_COLUMNS[1:], "btc-export-20180802-000-00.csv"))
     rows.append(("01/08/2018", "late", "a", "b", "5", "btc-export-20180803-000-00.csv"))
+    rows.append(("32/08/2018", "badday", "a", "b", "7", "btc-export-20180803-000-00.csv"))
     schema = ", ".join(f"{c} string" for c in SHARD_COLUMNS)
     return spark.createDataFrame(rows, schema)
 
@@ -101,15 +103,16 @@ def test_streams_resume_without_double_counting(spark, tmp_path):
     ck, table = str(tmp_path / "ck"), str(tmp_path / "table")
     lck, ltable = str(tmp_path / "lck"), str(tmp_path / "ltable")
     ack, atable = str(tmp_path / "ack"), str(tmp_path / "atable")
-    for start, c, tb in ((jobs.start_daily_volume, ck, table),
-                         (jobs.start_address_labels, lck, ltable),
-                         (jobs.start_large_transfer_alerts, ack, atable)):
+    qck, qtable = str(tmp_path / "qck"), str(tmp_path / "qtable")
+    streams = ((jobs.start_daily_volume, ck, table),
+               (jobs.start_address_labels, lck, ltable),
+               (jobs.start_large_transfer_alerts, ack, atable),
+               (jobs.start_day_quarantine, qck, qtable))
+    for start, c, tb in streams:
         start(spark, glob_path, c, tb).awaitTermination()
     time.sleep(1)
     _write_shard_files(spark, rest, inputs)
-    for start, c, tb in ((jobs.start_daily_volume, ck, table),
-                         (jobs.start_address_labels, lck, ltable),
-                         (jobs.start_large_transfer_alerts, ack, atable)):
+    for start, c, tb in streams:
         start(spark, glob_path, c, tb).awaitTermination()
         start(spark, glob_path, c, tb).awaitTermination()
     t = canonical_transfers(raw)
@@ -119,6 +122,8 @@ def test_streams_resume_without_double_counting(spark, tmp_path):
     labels = {r["address"]: r["class"] for r in classify.classify_addresses(t).collect()}
     assert {r["address"]: r["class"] for r in jobs.read_address_labels(spark, ltable).collect()} \
         == labels
+    quarantined = spark.read.parquet(qtable).collect()
+    assert [(r["DTime"], r["outputs_output_satoshis"]) for r in quarantined] == [("32/08/2018", "7")]
     alerts = jobs.read_alerts(spark, atable).collect()
     keys = [(r["transaction_id"], r["pay_address"], r["receipt_address"], r["satoshis"])
             for r in alerts]
@@ -136,7 +141,8 @@ def test_daily_incremental_keeps_a_quarantine(spark, tmp_path):
     incremental.run_daily_incremental(spark, raw, path)
     incremental.run_daily_incremental(spark, raw, path)
     q = incremental.daily_quarantine(spark, path).collect()
-    assert [(r["DTime"], r["transaction_id"]) for r in q] == [("31/02/2018", "txbad")]
+    assert sorted((r["DTime"], r["transaction_id"]) for r in q) == [("31/02/2018", "txbad"),
+                                                                     ("32/08/2018", "badday")]
 
 
 def test_counter_table_compacts_and_resumes(spark, tmp_path):
