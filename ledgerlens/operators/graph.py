@@ -184,7 +184,8 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                              F.lit(0.0).alias("w"), F.lit(True).alias("own"),
                              F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
-    links = edges.unionByName(selves).checkpoint(eager=True)
+    # Partitioned once by the join keys, so each round shuffles only the ranks.
+    links = edges.unionByName(selves).repartition("src", "_salt").checkpoint(eager=True)
     state = vertices.withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
     base = (1.0 - damping) / n
