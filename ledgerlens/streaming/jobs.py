@@ -24,6 +24,8 @@ checkpoint resumes where it left off: no file is counted twice or skipped.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,20 +132,88 @@ def address_counter_stream(shards: DataFrame) -> DataFrame:
     return classify.address_features(canonical_transfers(shards), PUBLISHED_RULES)
 
 
-def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the label stream; changed labels go to ``table_dir/batch_id=N``."""
-    def labels(batch: DataFrame) -> DataFrame:
+class _LabelWriter(_BatchWriter):
+    """Label sink: changed labels go to ``log/batch_id=N``; compacted every few batches."""
+
+    def __init__(self, table_dir: str, compact_every: int):
+        super().__init__(f"{table_dir}/log", self._labels)
+        self.root = table_dir
+        self.compact_every = compact_every
+
+    @staticmethod
+    def _labels(batch: DataFrame) -> DataFrame:
         return batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            compact_address_labels(batch.sparkSession, self.root, batch_id)
+
+
+def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
+                         available_now: bool = True, compact_every: int = 16) -> StreamingQuery:
+    """Start the label stream.
+
+    Each micro-batch's changed labels go to ``table_dir/log/batch_id=N``;
+    every ``compact_every`` batches the latest label of every address is
+    written as a base under ``table_dir/base/upto=N``, so reading the
+    current labels does not scan the whole log.
+    """
     stream = address_counter_stream(read_shards(spark, input_dir))
-    return _start(stream, checkpoint, "update", _BatchWriter(table_dir, labels), available_now,
-                  "address_labels")
+    return _start(stream, checkpoint, "update", _LabelWriter(table_dir, compact_every),
+                  available_now, "address_labels")
 
 
-def read_address_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current labels: the latest class emitted for each address."""
-    log = spark.read.parquet(table_dir)
-    return log.groupBy("address").agg(F.max_by("class", "batch_id").alias("class"))
+_LABEL_BASE = re.compile(r"/base/upto=(\d+)/")
+
+
+def _label_base(spark: SparkSession, table_dir: str) -> int | None:
+    try:
+        files = spark.read.parquet(f"{table_dir}/base").inputFiles()
+    except AnalysisException:
+        return None
+    found = [int(m.group(1)) for m in (_LABEL_BASE.search(f) for f in files) if m]
+    return max(found) if found else None
+
+
+def read_address_labels(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Current labels: the latest class of each address (optionally as of batch ``upto``).
+
+    Reads the newest compacted base at or before ``upto`` plus the log
+    entries after it.
+    """
+    base_id = _label_base(spark, table_dir)
+    if upto is not None and base_id is not None and base_id > upto:
+        base_id = None
+    try:
+        log = spark.read.parquet(f"{table_dir}/log")
+    except AnalysisException:
+        log = None
+    rows = None
+    if log is not None:
+        if base_id is not None:
+            log = log.where(F.col("batch_id") > base_id)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        rows = log.select("address", "class", "batch_id")
+    if base_id is not None:
+        base = (spark.read.parquet(f"{table_dir}/base/upto={base_id}")
+                .select("address", "class", F.lit(base_id).alias("batch_id")))
+        rows = base if rows is None else base.unionByName(rows)
+    if rows is None:
+        return spark.createDataFrame([], "address string, class string")
+    return rows.groupBy("address").agg(F.max_by("class", "batch_id").alias("class"))
+
+
+def compact_address_labels(spark: SparkSession, table_dir: str, upto: int) -> None:
+    """Write the labels as of batch ``upto`` as a new base (once per ``upto``)."""
+    folder = f"{table_dir}/base/upto={upto}"
+    try:
+        if spark.read.parquet(folder).inputFiles():
+            return
+    except AnalysisException:
+        pass
+    read_address_labels(spark, table_dir, upto).write.mode("append").parquet(folder)
 
 
 # Large transfer alerts.

@@ -104,8 +104,11 @@ def test_streams_resume_without_double_counting(spark, tmp_path):
     lck, ltable = str(tmp_path / "lck"), str(tmp_path / "ltable")
     ack, atable = str(tmp_path / "ack"), str(tmp_path / "atable")
     qck, qtable = str(tmp_path / "qck"), str(tmp_path / "qtable")
+    def labels_compacting(spark, glob_path, c, tb):
+        return jobs.start_address_labels(spark, glob_path, c, tb, compact_every=1)
+
     streams = ((jobs.start_daily_volume, ck, table),
-               (jobs.start_address_labels, lck, ltable),
+               (labels_compacting, lck, ltable),
                (jobs.start_large_transfer_alerts, ack, atable),
                (jobs.start_day_quarantine, qck, qtable))
     for start, c, tb in streams:
