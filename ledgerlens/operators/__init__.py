@@ -6,6 +6,7 @@
 * ``classify``  - the rule-based address classifier.
 * ``daily``     - per-day reports.
 * ``graph``     - the payment graph and its iterative algorithms.
+* ``joins``     - joins that stay balanced when one key holds many rows.
 * ``quality``   - export data-quality checks.
 * ``tags``      - outside address tags.
 * ``sketches``  - approximate statistics.
