@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.filters import known_endpoints
-from ledgerlens.operators.joins import hot_key_join, hot_keys, salted_copies
+from ledgerlens.operators.joins import hot_by_count, hot_key_join, hot_keys, salted_copies
 from ledgerlens.operators.stats import ranked
 
 
@@ -287,7 +287,9 @@ def connected_components(e: DataFrame, v: DataFrame | None = None,
     labelled = (v.select("id").join(parent, "id", "left")
                 .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("id", "component", "size")
+    # A giant component is a hot key of this join; its size row is broadcast.
+    giant = hot_by_count(sizes, "component", "size")
+    return hot_key_join(labelled, sizes, "component", hot=giant).select("id", "component", "size")
 
 
 def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> DataFrame:
