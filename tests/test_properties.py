@@ -77,3 +77,25 @@ def test_results_do_not_depend_on_partitioning(spark, data):
     one = classify.classify_addresses(canonical_transfers(df.coalesce(1))).collect()
     many = classify.classify_addresses(canonical_transfers(df.repartition(5))).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "hot", None]), st.integers(0, 9)),
+                min_size=1, max_size=60),
+       st.sampled_from(["inner", "left", "left_semi"]), st.integers(0, 20))
+def test_hot_key_join_equals_plain_join(spark, monkeypatch, data, how, min_rows):
+    from ledgerlens.operators import joins
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", min_rows)
+    fact = spark.createDataFrame(data, "key string, v int")
+    dim = spark.createDataFrame([("a", "A"), ("hot", "H"), (None, "N")], "key string, label string")
+    plain = sorted(map(tuple, fact.join(dim, "key", how).collect()), key=str)
+    split = sorted(map(tuple, joins.hot_key_join(fact, dim, "key", how, share=0.2).collect()), key=str)
+    assert split == plain
+
+
+def test_chunk_numbering_keeps_many_partitions(spark):
+    df = spark.range(0, 5000).selectExpr("cast(id % 97 as string) as a", "id as b").repartition(6)
+    numbered = assign_chunks(df, ["a", "b"], rows=1000)
+    assert numbered.rdd.getNumPartitions() > 1
+    sizes = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 5000
