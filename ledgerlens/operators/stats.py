@@ -118,16 +118,19 @@ def ranked(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -
     return top.select(F.row_number().over(w).cast("int").alias(rank_col), *df.columns)
 
 
-def largest_transfers(t: DataFrame, n: int = 20) -> DataFrame:
+def largest_transfers(t: DataFrame, n: int | None = 20) -> DataFrame:
     """The ``n`` largest transfers: ``(rank, pay_address, receipt_address, satoshis)``.
 
     Ordered by amount descending, then payer and receiver ascending (NULLs
-    last); rows with a NULL amount are not ranked.
+    last); rows with a NULL amount are not ranked.  With ``n=None`` every
+    row is returned in that order, without a rank, as a distributed sort.
     """
     rows = t.where(F.col("satoshis").isNotNull()).select(
         "pay_address", "receipt_address", "satoshis")
     order = [F.col("satoshis").desc(), F.col("pay_address").asc_nulls_last(),
              F.col("receipt_address").asc_nulls_last()]
+    if n is None:
+        return rows.orderBy(*order)
     return ranked(rows, order, n)
 
 

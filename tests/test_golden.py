@@ -113,3 +113,10 @@ def test_reciprocal_pairs_and_self_transfers(t):
     assert pairs == {("edge", "hub"): (7, 4), ("hub", "pay7"): (1, 7), ("hub", "recv5"): (5, 1)}
     own = {r["address"]: r["transfers"] for r in stats.self_transfers(t).collect()}
     assert own == {"self": 1, "poolLo": 1, "big": 1, "bad": 1}
+
+
+def test_largest_transfers_without_limit_orders_every_row(t):
+    rows = stats.largest_transfers(t, None).collect()
+    assert len(rows) == 37
+    amounts = [r["satoshis"] for r in rows]
+    assert amounts == sorted(amounts, reverse=True)
