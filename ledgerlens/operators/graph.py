@@ -24,6 +24,9 @@ from ledgerlens.operators.filters import known_endpoints
 from ledgerlens.operators.joins import hot_by_count, hot_key_join, hot_keys, salted_copies
 from ledgerlens.operators.stats import ranked
 
+# Iterative algorithms size their per-round tables at about this many rows per partition.
+ROWS_PER_PARTITION = 1_000_000
+
 
 def graph_edges(t: DataFrame) -> DataFrame:
     """One edge per transfer between known addresses: ``(src, dst, relationship)``."""
@@ -184,9 +187,12 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                              F.lit(0.0).alias("w"), F.lit(True).alias("own"),
                              F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
-    # Partitioned once by the join keys, so each round shuffles only the ranks.
-    links = edges.unionByName(selves).repartition("src", "_salt").checkpoint(eager=True)
-    state = vertices.withColumn("rank", F.lit(1.0 / n))
+    # Partitioned once by the join keys, so each round shuffles only the ranks;
+    # every round's tables keep one partition per ROWS_PER_PARTITION links.
+    unsorted = edges.unionByName(selves).checkpoint(eager=True)
+    parts = max(1, -(-unsorted.count() // ROWS_PER_PARTITION))
+    links = unsorted.repartition(parts, "src", "_salt").checkpoint(eager=True)
+    state = vertices.coalesce(parts).withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
     base = (1.0 - damping) / n
     cached: list[DataFrame] = []
@@ -202,7 +208,8 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
                     F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
                     F.max(F.when(F.col("own"), F.col("copies"))).alias("copies"))
                .select("id", "dangling", "copies", "_old",
-                       (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank")))
+                       (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank"))
+               .coalesce(parts))
         if round_no % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
         else:
