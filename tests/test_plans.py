@@ -79,3 +79,20 @@ def test_day_partitioned_transfers_prune_days(spark, sf001, tmp_path):
     full = {r["date"]: r["count"] for r in daily.daily_summary(spark, sf001).collect()}
     got = {r["date"]: r["count"] for r in daily_ops.daily_summary(week).collect()}
     assert got == {d: c for d, c in full.items() if dt.date(2018, 8, 1) <= d <= dt.date(2018, 8, 7)}
+
+
+def test_day_partitioned_transfers_keep_unparsed_days(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from ledgerlens.sources.ledger import (
+        canonical_transfers,
+        read_transfers_by_day,
+        write_transfers_by_day,
+    )
+    raw = spark.read.parquet(f"{sf001}/ledger_rows.parquet")
+    path = str(tmp_path / "by_day")
+    write_transfers_by_day(raw, path)
+    back = read_transfers_by_day(spark, path)
+    direct = canonical_transfers(raw)
+    assert back.count() == direct.count()
+    missing = F.col("date").isNull()
+    assert back.where(missing).count() == direct.where(missing).count()
