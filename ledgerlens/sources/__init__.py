@@ -8,6 +8,8 @@ from ledgerlens.sources.ledger import (
     canonical_transfers,
     drop_repeated_headers,
     read_table,
+    read_transfers_by_day,
+    write_transfers_by_day,
 )
 
 __all__ = [
@@ -18,4 +20,6 @@ __all__ = [
     "canonical_transfers",
     "drop_repeated_headers",
     "read_table",
+    "read_transfers_by_day",
+    "write_transfers_by_day",
 ]
