@@ -143,7 +143,7 @@ def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
 # Iterative algorithms.
 
 def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 5e-5, max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
+             tol: float = 5e-5, max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Ranks sum to 1 and satisfy ``r(v) = (1-d)/N + d * (sum over edges u->v of
@@ -188,9 +188,10 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
                              F.lit(0.0).alias("w"), F.lit(True).alias("own"),
                              F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
     # Partitioned once by the join keys, so each round shuffles only the ranks;
-    # every round's tables keep one partition per ROWS_PER_PARTITION links.
+    # every round's tables keep one partition per ROWS_PER_PARTITION links, and
+    # at least one per core.
     unsorted = edges.unionByName(selves).checkpoint(eager=True)
-    parts = max(1, -(-unsorted.count() // ROWS_PER_PARTITION))
+    parts = max(spark.sparkContext.defaultParallelism, -(-unsorted.count() // ROWS_PER_PARTITION))
     links = unsorted.repartition(parts, "src", "_salt").checkpoint(eager=True)
     state = vertices.coalesce(parts).withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
