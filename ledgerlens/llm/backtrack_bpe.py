@@ -203,21 +203,31 @@ def _keyed(docs: DataFrame, more: str) -> str:
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {more}"
 
 
-def digest_ids(encoded: DataFrame) -> DataFrame:
-    """Adds ``n_tokens`` and ``ids_sha256``, the digest of the decimal ids joined by commas."""
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Digests of the ids of ``docs(doc_id, text)`` and of the text decoded from them.
+
+    Returns ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: SHA-256 of the
+    decimal ids joined by commas, and of the decoded text in UTF-8.  Encoding
+    and decoding share a worker, so its tables are held once.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = codec(tokenizer_file)
         decimal = [str(i) for i in range(1 << 16)]
         for batch in batches:
-            counts, digests = [], []
-            for raw in batch.column(1).to_pylist():
-                ids = np.frombuffer(raw, "<u4").tolist()
-                counts.append(len(ids))
-                joined = ",".join([decimal[i] if i < 1 << 16 else str(i) for i in ids])
-                digests.append(hashlib.sha256(joined.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(counts, pa.int64()), pa.array(digests)],
-                ["doc_id", "ids", "text", "n_tokens", "ids_sha256"])
-
-    return encoded.select("doc_id", "ids", "text").mapInArrow(
-        digest, _keyed(encoded, "ids binary, text string, n_tokens long, ids_sha256 string"))
+            texts = batch.column(1).to_pylist()
+            for part in text_slices(texts):
+                counts, digests, decoded = [], [], []
+                for raw in bpe.encode(texts[part]):
+                    ids = np.frombuffer(raw, "<u4")
+                    joined = ",".join([decimal[i] if i < 1 << 16 else str(i) for i in ids.tolist()])
+                    counts.append(len(ids))
+                    digests.append(hashlib.sha256(joined.encode()).hexdigest())
+                    decoded.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part.start:part.stop], pa.array(counts, pa.int64()),
+                     pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
+        digest, _keyed(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string"))

@@ -65,7 +65,7 @@ def _frequent_pairs(seq: np.ndarray, least: int, most: int) -> tuple[np.ndarray,
 
 
 def compress(ids: np.ndarray, first_rule: int, symbols: int = 1 << 16,
-             least: int = 32, gain: float = 0.06) -> tuple[np.ndarray, np.ndarray]:
+             least: int = 32, gain: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules that expand to ``ids``.
 
     Each pass replaces every pair that occurs at least ``least`` times, giving

@@ -30,10 +30,10 @@ _NAMES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
 # Penalties in padded positions: what a cut within a document costs.
 SENTENCE_CUT = 4
 INNER_CUT = 16
-# What every sequence costs besides, so that short ones must save something.
+# What every sequence costs besides its padding.
 PER_SEQUENCE = 8
 # Distance of the possible cuts within a sentence.
-INNER_STEP = 32
+INNER_STEP = 128
 
 
 def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> tuple[n
     """
     n = len(places)
     exact = {}  # of j, the earlier places a power of two away: those need no padding
-    size = 1
+    size = max(1, window // 8)  # shorter sequences never pay for themselves
     while size <= window:
         at = np.searchsorted(places, places - size)
         hit = np.flatnonzero((places >= size) & (places[np.minimum(at, n - 1)] == places - size))

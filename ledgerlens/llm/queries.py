@@ -7,7 +7,6 @@ folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.config import shared_dir
 from ledgerlens.llm import backtrack_bpe, exact_dedup, grammar, packing
@@ -32,9 +31,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    encoded = backtrack_bpe.encode_documents(_table(spark, tables_dir, "documents"), default_tokenizer())
-    decoded = backtrack_bpe.digest_ids(backtrack_bpe.decode_documents(encoded, default_tokenizer()))
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return backtrack_bpe.round_trip(_table(spark, tables_dir, "documents"), default_tokenizer())
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
