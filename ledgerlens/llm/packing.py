@@ -72,7 +72,7 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> tuple[n
     return np.array(previous), np.array(cost)
 
 
-def cut_places(sizes: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_places(sizes: np.ndarray, ends_sentence: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Possible cuts of a stream of documents with ``sizes`` ids, and their penalties."""
     total = len(ends_sentence)
     fee = np.full(total + 1, INNER_CUT)
@@ -80,7 +80,7 @@ def cut_places(sizes: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray
     fee[sentence] = SENTENCE_CUT
     documents = np.append(0, np.cumsum(sizes))
     fee[documents] = 0
-    places = np.unique(np.concatenate([np.arange(0, total + 1, INNER_STEP), sentence, documents]))
+    places = np.unique(np.concatenate([np.arange(0, total + 1, min(INNER_STEP, window)), sentence, documents]))
     return places, fee[places] + PER_SEQUENCE
 
 
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
             nonlocal keys, totals, placed, parts, held, sequence
             ids = np.frombuffer(b"".join(parts), "<u4")
             sizes = np.array(totals) - np.array(placed)
-            places, fees = cut_places(sizes, closing[np.minimum(ids, len(closing) - 1)])
+            places, fees = cut_places(sizes, closing[np.minimum(ids, len(closing) - 1)], window)
             previous, cost = best_cuts(places, fees, window)
             j = len(places) - 1
             if not last:  # end where the stream so far is cheapest, within the last window

@@ -10,9 +10,9 @@ drawn.
 
 Signatures are cut into bands.  Documents sharing a band are candidates, and
 their exact multiset overlap decides.  Within a band every document is first
-compared with one centre, not with every other.  Documents that this links
-need no more comparisons; the rest of the band takes further centres until
-every candidate pair is linked or compared.
+compared with one centre.  Small bands then compare all members that this has
+not brought into one group.  Large bands don't: a document there needs a link
+to the centre of one of its 25 bands, or to a member of a small one.
 """
 
 from __future__ import annotations
@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ensure_checkpoint_dir, shared_dir
 from ledgerlens.llm.pieces import text_slices
-from ledgerlens.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# Centres per band and round once the first has linked most documents.
-LATER_CENTRES = 8
+# Members of a band up to which all of them are compared, not only with the centre.
+SMALL_BAND = 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,9 +63,9 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     left = sizes[owner] - place
-    runs = np.zeros(total, np.uint64)
+    runs, after = np.zeros(total, np.uint64), np.append(words, np.zeros(WORDS, np.uint64))
     for i in range(WORDS):
-        runs[:total - i] = runs[:total - i] * _GOLDEN + np.where(left[:total - i] > i, words[i:], 0).astype(np.uint64)
+        runs = runs * _GOLDEN + np.where(left > i, after[i:i + total], np.uint64(0))
     kept = (left >= WORDS) | (place == 0)
     owner, runs = owner[kept], _mix(runs[kept])
     order = np.lexsort((runs, owner))
@@ -170,6 +169,25 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long, linked boolean"))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """``(id, group)``: the smallest id that links lead to, for every id in ``links(a, b)``.
+
+    Each round takes over the smallest group of all neighbours, and then that
+    group's own, so long chains shrink by half.
+    """
+    edges = links.select(F.inline(F.array(
+        *(F.struct(F.col(x).alias("id"), F.col(y).alias("next")) for x in "ab" for y in "ab")))).distinct().checkpoint()
+    groups = edges.groupBy("id").agg(F.min("next").alias("group"))
+    while True:
+        known = groups.select(F.col("id").alias("next"), "group")
+        own = F.max(F.when(F.col("id") == F.col("next"), F.col("group")))
+        near = edges.join(known, "next").groupBy("id").agg(F.min("group").alias("near"), own.alias("old"))
+        groups = (near.join(known.toDF("near", "group"), "near")
+                  .select("id", F.least("near", "group").alias("group"), "old").checkpoint())
+        if groups.filter("group != old").isEmpty():
+            return groups.select("id", "group")
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The group of near duplicates each document belongs to.
 
@@ -189,9 +207,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
              .agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
              .select("words", "first.doc_id", "first.bands"))
     members = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("centre")).filter("n > 1")
-    # A band with its centre and members still to be compared.
-    waiting = members.join(shared, "band").select("band", "id", "centre").checkpoint()
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = members.join(shared, "band").checkpoint()
+    # The centre of a band is its member with the most company over all bands: of copies with
+    # different changes, that is the one nearest to what they were made from.
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    shared = shared.select("band", "id").join(company, "id")
+    centres = shared.groupBy("band").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("centre"))
+    waiting = shared.join(centres, "band").select("band", "id", "centre").checkpoint()
     # Texts of candidates only, written once for all rounds.
     path = shared_dir(docs.sparkSession, "candidates")
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -200,30 +223,18 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     texts = docs.sparkSession.read.parquet(path)
     pairs = waiting.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     compared = _overlaps(pairs, texts, least).checkpoint()
-    waiting = waiting.select("band", "id", (F.col("id") == F.col("centre")).alias("done"))
-    while True:
-        links = compared.filter("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        groups = connected_components(links).select("id", F.col("component").alias("group")).checkpoint()
-        # Bands whose members are all in one group are settled.
-        placed = (waiting.join(groups, "id", "left")
-                  .withColumn("group", F.coalesce("group", "id")))
-        mixed = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                            F.count_if(~F.col("done")).alias("left"))
-                 .filter("low != high and left > 1").select("band"))
-        placed = placed.join(mixed, "band").checkpoint()
-        rank = Window.partitionBy("band").orderBy("id")
-        centres = (placed.filter("not done").withColumn("rank", F.row_number().over(rank))
-                   .filter(F.col("rank") <= LATER_CENTRES)
-                   .select("band", F.col("id").alias("b"), F.col("group").alias("other")))
-        pairs = (placed.filter("not done").join(centres, "band").filter("group != other and id != b")
-                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-                 .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-        if placed.isEmpty():
-            break
-        compared = compared.unionByName(_overlaps(pairs, texts, least)).checkpoint()
-        waiting = (placed.join(centres.select("band", F.col("b").alias("id"), F.lit(True).alias("now")),
-                               ["band", "id"], "left")
-                   .select("band", "id", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done")).checkpoint())
+    # Small bands that still hold several groups compare all members of different groups.
+    groups = _groups(compared.filter("linked"))
+    placed = (waiting.drop("centre").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+              .withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("band")))
+              .filter(F.col("all") <= SMALL_BAND))
+    others = placed.select(F.col("band").alias("in"), F.col("id").alias("b"), F.col("group").alias("other"))
+    pairs = (placed.join(others, (F.col("band") == F.col("in")) & (F.col("group") != F.col("other"))
+                         & (F.col("id") > F.col("b")))
+             .select(F.col("id").alias("a"), "b").distinct()
+             .join(compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    more = _overlaps(pairs, texts, least).filter("linked")
+    groups = _groups(compared.filter("linked").unionByName(more))
     classes = (nodes.select("words", F.col("doc_id").alias("id")).join(groups, "id", "left")
                .select("words", F.coalesce("group", "id").alias("group_id")))
     labelled = signed.select("doc_id", "words").join(classes, "words", "left").select(
