@@ -133,7 +133,7 @@ def test_exact_copies(docs, texts):
 def test_near_copies(docs, texts):
     rows = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs).collect()}
     base = len(ODD)
-    assert [i for i, g in rows.items() if g == base] == [base, base + 1, base + 2]
+    assert sorted(i for i, g in rows.items() if g == base) == [base, base + 1, base + 2]
     assert rows[len(texts) - 1] == len(texts) - 2 and rows[0] == 0 and rows[1] == 1
     assert weighted_minhash.drop_near_duplicates(docs).count() == len(set(rows.values()))
 
