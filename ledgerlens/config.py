@@ -62,13 +62,19 @@ class ClassRule:
     max_payments: int | None = None
     max_receipts: int | None = None
 
+    @property
+    def counts_activity(self) -> bool:
+        """Whether the rule tests payments and receipts; a personal rule does even without caps."""
+        capped = self.max_payments is not None or self.max_receipts is not None
+        return capped or (self.cls == PERSONAL and not self.prefixes and not self.payer_blank)
+
     @property
     def kind(self) -> str:
         if self.prefixes:
             return "prefix"
         if self.payer_blank:
             return "reward"
-        if self.max_payments is not None or self.max_receipts is not None:
+        if self.counts_activity:
             return "activity"
         return "fallback"
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from ledgerlens.config import SATOSHIS_PER_BTC
 
 # Day/month/year with a 1- or 2-digit day and month and a 4-digit year.
-_DAY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DAY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # An integer amount: optional leading minus, digits only.
-_AMOUNT_TEXT = r"^-?[0-9]+$"
+_AMOUNT_TEXT = r"^-?[0-9]+\z"
 # Export day inside a shard name such as btc-export-20180801-000-00.csv.
 _EXPORT_DAY = r"btc-export-([0-9]{8})"
 

@@ -39,9 +39,6 @@ from ledgerlens.functions.predicates import has_prefix, is_coinbase_payer
 from ledgerlens.operators.addresses import legs
 from ledgerlens.operators.filters import block_reward_transfers
 
-# A rule table holds a handful of rules per set; more suggests a wrong table.
-_MAX_RULES_PER_SET = 64
-
 
 def _band(amount: Column, low: int | None, high: int | None) -> Column:
     cond = amount.isNotNull()
@@ -84,7 +81,7 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
         band = _band(F.col("satoshis"), rule.min_satoshis, rule.max_satoshis)
         if rule.payer_blank:
             aggs.append(F.count_if(is_recv & F.col("coinbase") & band).alias(f"r{i}_reward"))
-        if rule.max_payments is not None or rule.max_receipts is not None:
+        if rule.counts_activity:
             aggs.append(F.count_if(is_pay & band).alias(f"r{i}_pay"))
             aggs.append(F.count_if(is_recv & band).alias(f"r{i}_recv"))
     return leg_rows.groupBy(*by, "address").agg(*aggs, *(extra or []))
@@ -96,7 +93,7 @@ def _rule_condition(i: int, rule: ClassRule) -> Column:
         cond = cond & has_prefix("address", rule.prefixes)
     if rule.payer_blank:
         cond = cond & (F.col(f"r{i}_reward") > 0)
-    if rule.max_payments is not None or rule.max_receipts is not None:
+    if rule.counts_activity:
         pay, recv = F.col(f"r{i}_pay"), F.col(f"r{i}_recv")
         cond = cond & (pay >= 1) & (recv >= 1)
         if rule.max_payments is not None:
@@ -107,12 +104,15 @@ def _rule_condition(i: int, rule: ClassRule) -> Column:
 
 
 def class_expression(rules: RuleSet = PUBLISHED_RULES) -> Column:
-    """The rule set as one CASE WHEN over the columns of ``address_features``."""
+    """The rule set as one CASE WHEN over the columns of ``address_features``.
+
+    Addresses that meet no rule get the last rule's class.
+    """
     expr = None
     for i, rule in enumerate(rules.rules):
         cond = _rule_condition(i, rule)
         expr = F.when(cond, F.lit(rule.cls)) if expr is None else expr.when(cond, F.lit(rule.cls))
-    return expr
+    return expr.otherwise(F.lit(rules.rules[-1].cls))
 
 
 def classify_addresses(t: DataFrame, rules: RuleSet = PUBLISHED_RULES) -> DataFrame:
@@ -131,11 +131,9 @@ def rules_from_table(spark: SparkSession, class_rules: DataFrame, rule_set: str)
     rows = (class_rules.where(F.col("rule_set") == rule_set).dropDuplicates(["priority"])
             .select("priority", "class", "payer_blank", "address_prefixes", "min_satoshis",
                     "max_satoshis", "max_payments", "max_receipts")
-            .orderBy("priority").limit(_MAX_RULES_PER_SET + 1).collect())
+            .orderBy("priority").collect())
     if not rows:
         raise ValueError(f"no rules in rule set {rule_set!r}")
-    if len(rows) > _MAX_RULES_PER_SET:
-        raise ValueError(f"rule set {rule_set!r} has more than {_MAX_RULES_PER_SET} rules")
     rules = tuple(
         ClassRule(
             cls=r["class"],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CASINO_PREFIXES, EXCLUDED_REPORT_DATES
@@ -19,6 +19,11 @@ from ledgerlens.operators.addresses import legs
 from ledgerlens.operators.filters import exclude_dates
 
 
+def _wide_sum(amount: str) -> Column:
+    """Sum of 64-bit amounts that may itself pass 64 bits."""
+    return F.sum(F.col(amount).cast("decimal(38,0)"))
+
+
 def daily_count(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -> DataFrame:
     """Rows per day, NULL amounts and repeated rows included: ``(date, count)``."""
     return (exclude_dates(t, exclude).groupBy("date")
@@ -44,8 +49,8 @@ def daily_summary(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES)
     sum are not computed separately and joined).
     """
     return (exclude_dates(t, exclude).groupBy("date")
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("satoshis").alias("_sum"))
-            .select("date", "count", to_btc("_sum").alias("Sum_BTC"))
+            .agg(F.count(F.lit(1)).alias("count"), _wide_sum("satoshis").alias("_sum"))
+            .select("date", "count", to_btc(F.col("_sum").cast("double")).alias("Sum_BTC"))
             .orderBy("date"))
 
 
@@ -53,8 +58,8 @@ def daily_report(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -
     """Daily count, largest amount and volume: ``(date, count, max_satoshis, Sum_BTC)``."""
     return (exclude_dates(t, exclude).groupBy("date")
             .agg(F.count(F.lit(1)).alias("count"), F.max("satoshis").alias("max_satoshis"),
-                 F.sum("satoshis").alias("_sum"))
-            .select("date", "count", "max_satoshis", to_btc("_sum").alias("Sum_BTC"))
+                 _wide_sum("satoshis").alias("_sum"))
+            .select("date", "count", "max_satoshis", to_btc(F.col("_sum").cast("double")).alias("Sum_BTC"))
             .orderBy("date"))
 
 
@@ -119,8 +124,8 @@ def class_daily_volume(t: DataFrame, labels: DataFrame,
     """
     per_receiver = (exclude_dates(t, exclude).where(F.col("receipt_address").isNotNull())
                     .groupBy("date", F.col("receipt_address").alias("address"))
-                    .agg(F.count(F.lit(1)).alias("_rows"), F.sum("satoshis").alias("_sum")))
+                    .agg(F.count(F.lit(1)).alias("_rows"), _wide_sum("satoshis").alias("_sum")))
     joined = per_receiver.join(labels, "address", "inner")
     return (joined.groupBy("date", "class")
             .agg(F.sum("_rows").alias("transfers"), F.sum("_sum").alias("_total"))
-            .select("date", "class", "transfers", to_btc("_total").alias("Sum_BTC")))
+            .select("date", "class", "transfers", to_btc(F.col("_total").cast("double")).alias("Sum_BTC")))

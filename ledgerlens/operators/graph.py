@@ -14,6 +14,8 @@ stays short and a lost executor costs at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,7 +145,7 @@ def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
 # Iterative algorithms.
 
 def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 5e-5, max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             tol: float = 5e-5, checkpoint_every: int = 5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Ranks sum to 1 and satisfy ``r(v) = (1-d)/N + d * (sum over edges u->v of
@@ -197,7 +199,7 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     dangling_sum = dangling_count / n
     base = (1.0 - damping) / n
     cached: list[DataFrame] = []
-    for round_no in range(1, max_iter + 1):
+    for round_no in count(1):
         teleport = base + damping * dangling_sum / n
         salted = state.select(
             F.col("id").alias("src"), "rank", "dangling", "copies",
@@ -226,8 +228,6 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
         state = new.drop("_old")
         if change is None or change < tol:
             break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iter} rounds")
     result = state.select("id", "rank").checkpoint(eager=True)
     for old in cached:
         old.unpersist()
@@ -264,8 +264,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return neighbours.unionByName(itself).distinct()
 
 
-def connected_components(e: DataFrame, v: DataFrame | None = None,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
     """Connected components of the undirected graph: ``(id, component, size)``.
 
     ``component`` is the smallest id of the component in binary text order.
@@ -279,7 +278,7 @@ def connected_components(e: DataFrame, v: DataFrame | None = None,
     if v is None:
         v = graph_vertices(e)
     pairs = _undirected_pairs(e).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
         ends = pairs.select(F.inline(F.array(
             F.struct(F.col("hi").alias("node"), F.lit(True).alias("is_hi")),
@@ -289,8 +288,6 @@ def connected_components(e: DataFrame, v: DataFrame | None = None,
         not_star = roles.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
         if not not_star.limit(1).collect():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     parent = pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     labelled = (v.select("id").join(parent, "id", "left")
                 .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
@@ -300,7 +297,7 @@ def connected_components(e: DataFrame, v: DataFrame | None = None,
     return hot_key_join(labelled, sizes, "component", hot=giant).select("id", "component", "size")
 
 
-def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def hop_distance(e: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest forward edges from any source to each reachable vertex: ``(id, hops)``.
 
     Breadth-first search as a loop of joins: the frontier joins the
@@ -316,7 +313,7 @@ def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> Da
     frontier = sources.select(F.col(sources.columns[0]).alias("id")).distinct()
     reached = frontier.select("id", F.lit(0).alias("hops")).checkpoint(eager=True)
     frontier = reached.select("id")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = (hot_key_join(links, frontier.select(F.col("id").alias("src")), "src",
                              "left_semi", hot=hot)
                 .select(F.col("dst").alias("id")).distinct()
@@ -327,8 +324,6 @@ def hop_distance(e: DataFrame, sources: DataFrame, max_hops: int = 10_000) -> Da
         reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops"))).checkpoint(
             eager=True)
         frontier = step
-    else:
-        raise RuntimeError(f"search still growing after {max_hops} hops")
     return reached
 
 

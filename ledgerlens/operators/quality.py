@@ -22,7 +22,7 @@ LATE_AFTER_DAYS = 2
 
 
 def _is_header() -> Column:
-    return F.col(RAW_DAY) == F.lit(HEADER_MARKER)
+    return F.col(RAW_DAY).eqNullSafe(HEADER_MARKER)
 
 
 def repeated_export_rows(raw: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def run_daily_volume(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[
     and ``quarantine`` (the raw rows whose day does not parse) under
     ``out_dir``; returns both.
     """
-    rows = raw.where(F.col(RAW_DAY) != F.lit("DTime"))
+    rows = raw.where(~F.col(RAW_DAY).eqNullSafe("DTime"))
     rows.where(parse_date(RAW_DAY).isNull()).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine")
     report = daily.daily_report(canonical_transfers(raw))

@@ -27,9 +27,11 @@ def csv_scan_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """Read CSV shards with a header and column types inferred from their contents.
 
     Inference reads the data once more before the query runs; prefer
-    ``csv_scan`` plus ``canonical_transfers`` for production reads.
+    ``csv_scan`` plus ``canonical_transfers`` for production reads.  Shards
+    whose columns are in another order and rows with too few or too many
+    fields fail the read, as in ``csv_scan``.
     """
     return (spark.read.option("header", True).option("inferSchema", True)
-            .option("escape", '"')
+            .option("enforceSchema", False).option("mode", "FAILFAST").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(list(paths) if not isinstance(paths, str) else paths))
