@@ -1,8 +1,7 @@
 """Incremental merges and Structured Streaming jobs over arriving export shards.
 
-* ``tables``      - ``VersionedTable`` (copy-on-write snapshots, one per merged
-  batch) and ``CounterTable`` (per-batch counter deltas merged on read, with
-  compaction).
+* ``tables``      - ``StepTable``, whose steps count once their commit is
+  written.
 * ``incremental`` - the daily volume table and the address activity table,
   merged shard by shard.
 * ``jobs``        - streaming daily volume (with its quarantine), address

@@ -2,9 +2,10 @@
 
 Each job reads the shard folder with ``readStream`` (one file per
 micro-batch by default, oldest first) and keeps its running state in
-Spark's checkpointed state store.  The aggregating jobs write each
-micro-batch to a folder named after the batch id; a replayed batch whose
-folder is already committed is skipped, so nothing is written twice.  The
+Spark's checkpointed state store.  The aggregating jobs add each micro-batch
+to a ``StepTable``; a replayed batch that is already committed is skipped, and
+one that a crash left half written is written again, so nothing is lost or
+counted twice.  The
 alert job uses Spark's Parquet file sink, whose metadata log makes it
 exactly-once.  After a stop, starting the same job with the same
 checkpoint resumes where it left off: no file is counted twice or skipped.
@@ -24,9 +25,6 @@ checkpoint resumes where it left off: no file is counted twice or skipped.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +35,8 @@ from ledgerlens.functions.parsing import parse_amount, parse_date, to_btc
 from ledgerlens.operators import classify
 from ledgerlens.operators.filters import exclude_dates
 from ledgerlens.sources.ledger import canonical_transfers, drop_repeated_headers
+from ledgerlens.streaming.incremental import DAILY_SCHEMA
+from ledgerlens.streaming.tables import StepTable, latest_rows
 
 # The raw export shard: every field as text.
 RAW_SHARD_SCHEMA = StructType([StructField(c, StringType()) for c in (
@@ -52,28 +52,30 @@ def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int = 1,
 
 
 class _BatchWriter:
-    """foreachBatch sink writing micro-batch N to ``table_dir/batch_id=N`` exactly once.
+    """foreachBatch sink adding micro-batch N to a ``StepTable`` as step N, exactly once.
 
     Only the first micro-batch after a start can be a replay (of a batch
-    whose output was written but not yet recorded in the checkpoint); its
-    folder is checked and skipped if already committed.
+    whose output was committed but not yet recorded in the checkpoint); it is
+    looked up and skipped if the table has it.
     """
 
-    def __init__(self, table_dir: str, shape=lambda df: df):
+    def __init__(self, table_dir: str):
         self.table_dir = table_dir
-        self.shape = shape
         self.first = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.table_dir}/batch_id={batch_id}"
-        if self.first:
-            self.first = False
-            try:
-                if batch.sparkSession.read.parquet(folder).inputFiles():
-                    return
-            except AnalysisException:
-                pass
-        self.shape(batch).write.mode("append").parquet(folder)
+        table = StepTable(batch.sparkSession, self.table_dir)
+        replayed = self.first and not table.commits().where(F.col("number") == batch_id).isEmpty()
+        self.first = False
+        if not replayed:
+            self.write(table, batch.withColumn("place", F.lit(0).cast("long")), batch_id)
+
+    def write(self, table: StepTable, rows: DataFrame, batch_id: int) -> None:
+        table.add(batch_id, _named(table.spark, batch_id), rows=rows)
+
+
+def _named(spark: SparkSession, batch_id: int) -> DataFrame:
+    return spark.range(1).select(F.lit(str(batch_id)).alias("batch"))
 
 
 def _start(stream: DataFrame, checkpoint: str, mode: str, sink, available_now: bool,
@@ -90,12 +92,12 @@ def daily_volume_stream(shards: DataFrame) -> DataFrame:
     """Running ``(date, count, sum_satoshis)`` over streamed raw shards."""
     t = exclude_dates(canonical_transfers(shards))
     return t.groupBy("date").agg(F.count(F.lit(1)).alias("count"),
-                                 F.sum("satoshis").alias("sum_satoshis"))
+                                 F.sum(F.col("satoshis").cast("decimal(38,0)")).alias("sum_satoshis"))
 
 
 def start_daily_volume(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the daily volume stream; updated days go to ``table_dir/batch_id=N``."""
+    """Start the daily volume stream; updated days go to the ``StepTable`` in ``table_dir``."""
     stream = daily_volume_stream(read_shards(spark, input_dir))
     return _start(stream, checkpoint, "update", _BatchWriter(table_dir), available_now,
                   "daily_volume")
@@ -118,11 +120,8 @@ def start_day_quarantine(spark: SparkSession, input_dir: str, checkpoint: str, t
 
 def read_daily_volume(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current daily report from the stream's table: latest row per day."""
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy("date").agg(F.max_by(F.struct("count", "sum_satoshis"),
-                                              F.col("batch_id")).alias("r"))
-    return latest.select("date", F.col("r.count").alias("count"),
-                         to_btc("r.sum_satoshis").alias("Sum_BTC"))
+    latest = StepTable(spark, table_dir).latest(DAILY_SCHEMA, "date")
+    return latest.select("date", "count", to_btc("sum_satoshis").alias("Sum_BTC"))
 
 
 # Address labels.
@@ -132,88 +131,42 @@ def address_counter_stream(shards: DataFrame) -> DataFrame:
     return classify.address_features(canonical_transfers(shards), PUBLISHED_RULES)
 
 
+_LABELS = "address string, class string"
+
+
 class _LabelWriter(_BatchWriter):
-    """Label sink: changed labels go to ``log/batch_id=N``; compacted every few batches."""
+    """Label sink: a step holds the changed labels, and every few steps all labels."""
 
     def __init__(self, table_dir: str, compact_every: int):
-        super().__init__(f"{table_dir}/log", self._labels)
-        self.root = table_dir
+        super().__init__(table_dir)
         self.compact_every = compact_every
 
-    @staticmethod
-    def _labels(batch: DataFrame) -> DataFrame:
-        return batch.select("address", classify.class_expression(PUBLISHED_RULES).alias("class"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            compact_address_labels(batch.sparkSession, self.root, batch_id)
+    def write(self, table: StepTable, rows: DataFrame, batch_id: int) -> None:
+        labels = rows.select("address", classify.class_expression(PUBLISHED_RULES).alias("class"), "place")
+        whole = (batch_id + 1) % self.compact_every == 0
+        if whole:
+            before = table.latest(_LABELS, "address").withColumn("place", F.lit(-1).cast("long"))
+            both = before.unionByName(labels).withColumn("number", F.lit(batch_id))
+            labels = latest_rows(both, "address").withColumn("place", F.lit(0).cast("long"))
+        table.add(batch_id, _named(table.spark, batch_id), whole, rows=labels)
 
 
 def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, table_dir: str,
                          available_now: bool = True, compact_every: int = 16) -> StreamingQuery:
     """Start the label stream.
 
-    Each micro-batch's changed labels go to ``table_dir/log/batch_id=N``;
+    Each micro-batch adds its changed labels to the table in ``table_dir``;
     every ``compact_every`` batches the latest label of every address is
-    written as a base under ``table_dir/base/upto=N``, so reading the
-    current labels does not scan the whole log.
+    written instead, so reading the current labels needs no earlier step.
     """
     stream = address_counter_stream(read_shards(spark, input_dir))
     return _start(stream, checkpoint, "update", _LabelWriter(table_dir, compact_every),
                   available_now, "address_labels")
 
 
-_LABEL_BASE = re.compile(r"/base/upto=(\d+)/")
-
-
-def _label_base(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        files = spark.read.parquet(f"{table_dir}/base").inputFiles()
-    except AnalysisException:
-        return None
-    found = [int(m.group(1)) for m in (_LABEL_BASE.search(f) for f in files) if m]
-    return max(found) if found else None
-
-
-def read_address_labels(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """Current labels: the latest class of each address (optionally as of batch ``upto``).
-
-    Reads the newest compacted base at or before ``upto`` plus the log
-    entries after it.
-    """
-    base_id = _label_base(spark, table_dir)
-    if upto is not None and base_id is not None and base_id > upto:
-        base_id = None
-    try:
-        log = spark.read.parquet(f"{table_dir}/log")
-    except AnalysisException:
-        log = None
-    rows = None
-    if log is not None:
-        if base_id is not None:
-            log = log.where(F.col("batch_id") > base_id)
-        if upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-        rows = log.select("address", "class", "batch_id")
-    if base_id is not None:
-        base = (spark.read.parquet(f"{table_dir}/base/upto={base_id}")
-                .select("address", "class", F.lit(base_id).alias("batch_id")))
-        rows = base if rows is None else base.unionByName(rows)
-    if rows is None:
-        return spark.createDataFrame([], "address string, class string")
-    return rows.groupBy("address").agg(F.max_by("class", "batch_id").alias("class"))
-
-
-def compact_address_labels(spark: SparkSession, table_dir: str, upto: int) -> None:
-    """Write the labels as of batch ``upto`` as a new base (once per ``upto``)."""
-    folder = f"{table_dir}/base/upto={upto}"
-    try:
-        if spark.read.parquet(folder).inputFiles():
-            return
-    except AnalysisException:
-        pass
-    read_address_labels(spark, table_dir, upto).write.mode("append").parquet(folder)
+def read_address_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current labels: the latest class of each address."""
+    return StepTable(spark, table_dir).latest(_LABELS, "address")
 
 
 # Large transfer alerts.

@@ -1,215 +1,69 @@
-"""Versioned tables on shared storage, merged one batch at a time.
-
-A table folder holds immutable snapshots, one per merged batch, under
-``versions/seq=N/batch=NAME/``.  Spark's file commit protocol makes a
-snapshot's files visible only when its write job commits, so the snapshot
-folder itself is the commit record: the batches merged so far are the
-``batch`` values of the visible snapshots, and the current table is the
-snapshot with the highest ``seq``.  A crash during a merge leaves only
-uncommitted task output, which is not visible; re-running merges the batch
-once.  A batch that already has a snapshot is skipped, so replays add
-nothing.  One writer merges into a table at a time.
+"""A table on shared storage that grows by steps, each counted once.
+
+A step writes its rows into a folder of its own and then adds one file to
+``commits``.  Spark moves a step's files into place one by one, so after a
+crash a folder may hold only some of them; without its commit it is never
+read, and the step is written again elsewhere.  A commit is a single file and
+so appears whole or not at all.  One writer adds to a table at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-_SNAPSHOT = re.compile(r"/versions/seq=(\d+)/batch=([^/]+)/stage=([^/]+)/")
-
 
-class VersionedTable:
-    """A table merged batch by batch; each batch's result is a committed snapshot."""
+_COMMITS = "batch string, number long, attempt string, whole boolean"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
 
-    def _folder(self, seq: int, batch: str, stage: str) -> str:
-        return f"{self.path}/versions/seq={seq:08d}/batch={quote(batch, safe='')}/stage={stage}"
+class StepTable:
+    """Rows under ``path/PART/number=N/attempt=A``, valid once ``path/commits`` names them.
 
-    def log(self) -> list[tuple[int, str, str]]:
-        """Merged batches as (seq, batch, staging id), in merge order, from committed snapshots."""
-        try:
-            files = self.spark.read.schema(self.schema).parquet(f"{self.path}/versions").inputFiles()
-        except AnalysisException as ex:
-            if "PATH_NOT_FOUND" in str(ex):
-                return []
-            raise
-        found = {(int(m.group(1)), unquote(m.group(2)), m.group(3))
-                 for m in (_SNAPSHOT.search(f) for f in files) if m}
-        return sorted(found)
-
-    def merged(self) -> set[str]:
-        return {batch for _, batch, _ in self.log()}
-
-    def side_table(self, name: str, batch_column: str) -> DataFrame | None:
-        """Rows staged beside the merged batches under ``name`` (such as a quarantine).
-
-        Each merge run stages side rows per batch; only those of the run
-        whose snapshot committed the batch are returned, so a batch staged by
-        an interrupted run and again by its rerun appears once.
-        """
-        log = self.log()
-        if not log:
-            return None
-        stages = {stage for _, _, stage in log}
-        committed = {(batch, stage) for _, batch, stage in log}
-        parts = []
-        for stage in sorted(stages):
-            side = self.spark.read.parquet(f"{self.path}/staging/{stage}/{name}")
-            batches = [b for b, s in committed if s == stage]
-            parts.append(side.where(F.col(batch_column).isin(batches)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read(self) -> DataFrame:
-        """The current snapshot (empty with the table's schema if nothing is merged)."""
-        log = self.log()
-        if not log:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(*log[-1]))
-
-    def merge_batches(self, reduced: DataFrame, batch_column: str, names: Sequence[str],
-                      update: Callable[[DataFrame, DataFrame], DataFrame],
-                      side: dict[str, DataFrame] | None = None) -> list[str]:
-        """Merge the not-yet-merged batches of ``reduced`` in the order of ``names``.
-
-        ``reduced`` holds every batch already reduced to the table's key,
-        tagged by ``batch_column``; it is staged once, then each batch is
-        merged with ``update(current, batch) -> next`` and committed as its
-        own snapshot.  ``side`` names further per-batch row sets (tagged by
-        the same column) staged with it and read back with ``side_table``.
-        Returns the names merged now.
-        """
-        log = self.log()
-        done = {batch for _, batch, _ in log}
-        pending = [n for n in names if n not in done]
-        if not pending:
-            return []
-        stage = uuid.uuid4().hex[:12]
-        staging = f"{self.path}/staging/{stage}"
-        for name, rows in (side or {}).items():
-            (rows.where(F.col(batch_column).isin(pending))
-             .write.mode("errorifexists").parquet(f"{staging}/{name}"))
-        (reduced.where(F.col(batch_column).isin(pending))
-         .write.mode("errorifexists").partitionBy(batch_column).parquet(f"{staging}/reduced"))
-        staged = self.spark.read.parquet(f"{staging}/reduced")
-        seq = log[-1][0] if log else 0
-        current = self.read()
-        for name in pending:
-            batch = staged.where(F.col(batch_column) == F.lit(name)).drop(batch_column)
-            seq += 1
-            folder = self._folder(seq, name, stage)
-            (update(current, batch).select(*self.schema.names)
-             .write.mode("errorifexists").parquet(folder))
-            current = self.spark.read.schema(self.schema).parquet(folder)
-        return pending
-
-
-_DELTA = re.compile(r"/deltas/stage=(\d+)-([0-9a-f]+)/[^/]+=([^/]+)/")
-_BASE = re.compile(r"/base/upto=(\d+)-([0-9a-f]+)/")
-
-
-class CounterTable:
-    """Per-key counters merged from batches: a compacted base plus per-batch deltas.
-
-    Merging is merge-on-read.  A merge run stages the reduced counters of
-    all its pending batches in one write under ``deltas/stage=S/``, one
-    folder per batch; the write commits atomically, so each batch is merged
-    exactly once and a rerun skips it.  Reading sums the latest base and
-    every later delta by key.  Once ``compact_every`` batches have
-    accumulated since the base, a compaction writes a new base, so a merge
-    costs the size of its batches, not of the whole table.
+    A commit lists the input batches that its step covers.  A ``whole`` step
+    holds the latest row of every key, so ``latest`` needs no earlier step.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, counters: Sequence[str],
-                 schema: StructType, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
-        self.counters = list(counters)
-        self.schema = schema
-        self.compact_every = compact_every
 
-    def _files(self, folder: str) -> list[str]:
+    def _stored(self, folder: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").inputFiles()
-        except AnalysisException as ex:
-            if "PATH_NOT_FOUND" in str(ex):
-                return []
-            raise
-
-    def deltas(self) -> list[tuple[int, str, str]]:
-        """Merged batches as (stage sequence, stage folder, batch), in merge order."""
-        found = set()
-        for f in self._files("deltas"):
-            m = _DELTA.search(f)
-            if m:
-                found.add((int(m.group(1)), f"stage={m.group(1)}-{m.group(2)}", unquote(m.group(3))))
-        return sorted(found)
-
-    def _base(self) -> tuple[int, str | None]:
-        found = {(int(m.group(1)), f"upto={m.group(1)}-{m.group(2)}")
-                 for m in (_BASE.search(f) for f in self._files("base")) if m}
-        return max(found) if found else (0, None)
-
-    def merged(self) -> set[str]:
-        return {batch for _, _, batch in self.deltas()}
-
-    def read(self) -> DataFrame:
-        """Current counters: the base plus every later delta, summed by key."""
-        upto, base = self._base()
-        parts = []
-        if base is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/base/{base}"))
-        stages = sorted({stage for seq, stage, _ in self.deltas() if seq > upto})
-        for stage in stages:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/deltas/{stage}")
-                         .select(*self.schema.names))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows.groupBy(self.key).agg(*[F.sum(c).cast("bigint").alias(c)
-                                             for c in self.counters])
-
-    def merge_batches(self, reduced: DataFrame, batch_column: str, names: Sequence[str]) -> list[str]:
-        """Stage the not-yet-merged batches of ``reduced`` as deltas; compact if due."""
-        deltas = self.deltas()
-        done = {batch for _, _, batch in deltas}
-        pending = [n for n in names if n not in done]
-        if not pending:
-            return []
-        seq = (deltas[-1][0] if deltas else 0) + 1
-        stage = f"stage={seq:08d}-{uuid.uuid4().hex[:12]}"
-        (reduced.where(F.col(batch_column).isin(pending))
-         .select(batch_column, *self.schema.names)
-         .write.mode("errorifexists").partitionBy(batch_column)
-         .parquet(f"{self.path}/deltas/{stage}"))
-        upto, _ = self._base()
-        since_base = len({b for s, _, b in self.deltas() if s > upto})
-        if since_base >= self.compact_every:
-            self.compact()
-        return pending
-
-    def compact(self) -> None:
-        """Fold every delta into a new base."""
-        deltas = self.deltas()
-        if not deltas:
-            return
-        last = deltas[-1][0]
-        folder = f"{self.path}/base/upto={last:08d}-{uuid.uuid4().hex[:12]}"
-        self.read().write.mode("errorifexists").parquet(folder)
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self) -> DataFrame:
+        """``(batch, number, attempt, whole)``: one row per batch and step."""
+        return self._stored("commits", _COMMITS)
+
+    def add(self, number: int, batches: DataFrame, whole: bool = False, **parts: DataFrame) -> None:
+        """Write step ``number``, which covers ``batches(batch)``, and commit it."""
+        attempt = f"a{uuid.uuid4().hex}"
+        for part, rows in parts.items():
+            rows.write.parquet(f"{self.path}/{part}/number={number}/attempt={attempt}")
+        (batches.select(F.col("batch").cast("string"), F.lit(number).cast("long").alias("number"),
+                        F.lit(attempt).alias("attempt"), F.lit(whole).alias("whole"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+
+    def read(self, schema: str, part: str = "rows", since: int = 0) -> DataFrame:
+        """Rows of ``part`` in all committed steps from ``since`` on, with their step's ``number``."""
+        valid = self.commits().where(F.col("number") >= since).select("number", "attempt").distinct()
+        return (self._stored(part, f"{schema}, number long, attempt string")
+                .join(valid, ["number", "attempt"], "left_semi").drop("attempt"))
+
+    def latest(self, schema: str, key: str) -> DataFrame:
+        """The last row of each key: by step, then by ``place`` within it."""
+        whole = self.commits().where("whole").agg(F.max("number")).first()[0]
+        return latest_rows(self.read(f"{schema}, place long", since=whole or 0), key)
+
+
+def latest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key with the greatest ``(number, place)``, without those two columns."""
+    values = [c for c in rows.columns if c not in (key, "number", "place")]
+    return (rows.groupBy(key).agg(F.max_by(F.struct(*values), F.struct("number", "place")).alias("row"))
+            .select(key, "row.*"))

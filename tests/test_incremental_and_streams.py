@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from fixtures import GOLDEN, RAW_COLUMNS
 from ledgerlens.operators import classify, daily
 from ledgerlens.sources.ledger import canonical_transfers
 from ledgerlens.streaming import incremental, jobs
-from ledgerlens.streaming.tables import VersionedTable
+from ledgerlens.streaming.tables import StepTable
 
 SHARD_COLUMNS = ["DTime", "transaction_id", RAW_COLUMNS[1], RAW_COLUMNS[2], RAW_COLUMNS[3],
                  "source_file"]
@@ -50,23 +50,49 @@ def test_daily_incremental_equals_report_and_reruns_add_nothing(spark, tmp_path)
             else got[d][1] is None
     again = _as_dict(incremental.run_daily_incremental(spark, raw, path), "date")
     assert again == got
-    assert len(VersionedTable(spark, path, incremental.DAILY_SCHEMA).log()) == 3
+    assert StepTable(spark, path).commits().count() == 3
 
 
-def test_uncommitted_snapshot_is_ignored(spark, tmp_path):
+def _lose_commit(path, folder):
+    """Undo the last commit and leave only one of the step's files, as a crash in the move does."""
+    commits = sorted(Path(path, "commits").glob("part-*.parquet"), key=os.path.getmtime)
+    commits[-1].unlink()
+    step = max(Path(path, folder).glob("number=*/attempt=*"), key=os.path.getmtime)
+    for file in sorted(step.glob("*.parquet"))[1:]:
+        file.unlink()
+
+
+@pytest.mark.parametrize("merge", [incremental.run_daily_incremental, incremental.run_activity_upsert])
+def test_half_written_merge_is_repeated(spark, tmp_path, merge):
     raw = _shards(spark)
+    first = raw.where(F.col("source_file") < "btc-export-20180802")
+    expected = sorted(map(str, merge(spark, raw, str(tmp_path / "whole")).collect()))
+    path = str(tmp_path / "crashed")
+    merge(spark, first, path)
+    merge(spark, raw, path)
+    _lose_commit(path, "rows")
+    assert sorted(map(str, merge(spark, raw, path).collect())) == expected
+
+
+def test_rows_without_a_shard_name_are_a_batch(spark, tmp_path):
+    raw = _shards(spark).withColumn("source_file", F.when(F.col("source_file") > "btc-export-20180802",
+                                                          F.col("source_file")))
     path = str(tmp_path / "daily")
-    table = VersionedTable(spark, path, incremental.DAILY_SCHEMA)
-    first = sorted(incremental.batch_names(raw))[:1]
-    table.merge_batches(incremental.daily_batches(raw), "source_file", first,
-                        incremental.merge_daily)
-    # A snapshot written without its commit record, as after a crash mid-merge.
-    bogus = spark.createDataFrame([(dt.date(2018, 8, 9), 999, 1)], incremental.DAILY_SCHEMA)
-    bogus.write.parquet(f"{path}/versions/seq=99999999/batch=crashed/_temporary/0/task")
-    got = _as_dict(incremental.run_daily_incremental(spark, raw, path), "date")
-    assert dt.date(2018, 8, 9) not in got
-    expected = _as_dict(daily.daily_summary(canonical_transfers(raw)), "date")
-    assert {d: v[0] for d, v in got.items()} == {d: v[0] for d, v in expected.items()}
+    for _ in range(2):
+        got = _as_dict(incremental.run_daily_incremental(spark, raw, path), "date")
+        assert got == _as_dict(daily.daily_summary(canonical_transfers(raw)), "date")
+
+
+def test_class_is_stored_after_each_batch(spark, tmp_path):
+    # Made-up shards for the test: an address pays twice in small amounts, then receives often.
+    rows = [("01/08/2018", "t", "a", "b", "5", "1.csv")] + [("01/08/2018", "t", "a", "b", "5", "2.csv")] * 6 + [
+        ("02/08/2018", "t", "NaN", "a", "1300000000", "3.csv")]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SHARD_COLUMNS))
+    path = str(tmp_path / "act")
+    incremental.run_activity_upsert(spark, raw, path)
+    stored = StepTable(spark, path).read(f"{incremental.ACTIVITY_SCHEMA}, place long").where("address = 'a'")
+    assert [(r["payments"], r["class"]) for r in stored.orderBy("place").collect()] == [
+        (1, "services_and_exchange"), (7, "services_and_exchange"), (7, "mining_pool")]
 
 
 def test_activity_upsert_matches_classifier(spark, tmp_path):
@@ -143,25 +169,38 @@ def test_daily_incremental_keeps_a_quarantine(spark, tmp_path):
     path = str(tmp_path / "daily")
     incremental.run_daily_incremental(spark, raw, path)
     incremental.run_daily_incremental(spark, raw, path)
-    q = incremental.daily_quarantine(spark, path).collect()
+    q = incremental.daily_quarantine(spark, path, raw).collect()
     assert sorted((r["DTime"], r["transaction_id"]) for r in q) == [("31/02/2018", "txbad"),
                                                                      ("32/08/2018", "badday")]
 
 
-def test_counter_table_compacts_and_resumes(spark, tmp_path):
-    from ledgerlens.streaming.tables import CounterTable
+def test_address_table_compacts_and_resumes(spark, tmp_path):
     raw = _shards(spark)
-    names = sorted(incremental.batch_names(raw))
     path = str(tmp_path / "act")
-    first = raw.where(F.col("source_file") == names[0])
+    first = raw.where(F.col("source_file") < "btc-export-20180802")
     incremental.run_activity_upsert(spark, first, path, compact_every=2)
     incremental.run_activity_upsert(spark, raw, path, compact_every=2)
     table = incremental.run_activity_upsert(spark, raw, path, compact_every=2)
     labels = _as_dict(classify.classify_addresses(canonical_transfers(raw)), "address")
     assert _as_dict(table.select("address", "class"), "address") == labels
-    counters = CounterTable(spark, path, "address", incremental.ACTIVITY_COUNTERS,
-                            incremental.ACTIVITY_COUNTER_SCHEMA)
-    assert counters.merged() == set(names)
-    assert counters._base()[1] is not None
+    commits = StepTable(spark, path).commits()
+    assert commits.count() == 3 and commits.where("whole").count() == 2
     hub = table.where(F.col("address") == "hub").first()
     assert (hub["payments"], hub["receipts"]) == (11, 15)
+
+
+def test_half_written_stream_step_is_repeated(spark, tmp_path):
+    raw = _shards(spark)
+    expected = {r["date"]: r["count"] for r in daily.daily_summary(canonical_transfers(raw)).collect()}
+    labels = _as_dict(classify.classify_addresses(canonical_transfers(raw)), "address")
+    volumes = jobs.daily_volume_stream(raw)
+    counters = jobs.address_counter_stream(raw)
+    days, named = str(tmp_path / "days"), str(tmp_path / "labels")
+    for attempt in range(2):  # the second writer starts after a crash and gets the same micro-batch again
+        jobs._BatchWriter(days)(volumes, 0)
+        jobs._LabelWriter(named, 16)(counters, 0)
+        if attempt == 0:
+            _lose_commit(days, "rows")
+            _lose_commit(named, "rows")
+    assert {r["date"]: r["count"] for r in jobs.read_daily_volume(spark, days).collect()} == expected
+    assert _as_dict(jobs.read_address_labels(spark, named), "address") == labels
