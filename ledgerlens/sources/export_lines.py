@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parsing import parse_amount, parse_date
 from ledgerlens.sources.ledger import RAW_AMOUNT, RAW_COLUMNS, RAW_DAY, RAW_PAYER, RAW_RECEIVER
 
-# A comma outside double quotes: followed by an even number of quotes.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stand for a field's end and for the control character itself while a line is split.
+_END, _ESCAPED = "\x01s", "\x01e"
 
 
 def clean_line(line: Column) -> Column:
@@ -29,16 +29,24 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), "\r$", "")
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"') & (F.length(field) > 1), inner).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
     """CSV fields of one line: split on commas outside quotes, then unquote.
 
     A field wrapped in double quotes loses them and its doubled quotes
-    become single ones; a comma inside quotes stays in the field.
+    become single ones; a comma inside quotes stays in the field.  Every
+    second part between quotes lies outside them, so the time grows with the
+    line's length only.
     """
-    raw = F.split(line, _FIELD_SEPARATOR, -1)
-    return F.transform(raw, lambda f: F.when(
-        f.rlike('^".*"$'),
-        F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')).otherwise(f))
+    parts = F.split(F.replace(line, F.lit("\x01"), F.lit(_ESCAPED)), '"', -1)
+    marked = F.transform(parts, lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(_END))).otherwise(part))
+    fields = F.split(F.array_join(marked, '"'), _END, -1)
+    return F.transform(fields, lambda f: _unquoted(F.replace(f, F.lit(_ESCAPED), F.lit("\x01"))))
 
 
 def bound_field(fields: Column, header: Column, name: str) -> Column:
@@ -59,6 +67,7 @@ def header_mismatches(lines: DataFrame, standard: tuple[str, ...] = RAW_COLUMNS)
     'reordered' if it holds exactly the standard names in another order,
     'extra_columns' if it starts with the standard names and has more,
     'other' otherwise.  Names are case-sensitive.
+    A header is split on every comma, quoted or not.
     """
     std = F.array(*[F.lit(c) for c in standard])
     h = F.col("header")
@@ -67,7 +76,8 @@ def header_mismatches(lines: DataFrame, standard: tuple[str, ...] = RAW_COLUMNS)
                .when((F.size(h) > len(standard)) & (F.slice(h, 1, len(standard)) == std),
                      F.lit("extra_columns"))
                .otherwise(F.lit("other")))
-    return (file_headers(lines).where(h != std)
+    names = F.transform(F.split(clean_line(F.col("line")), ",", -1), _unquoted)
+    return (lines.where(F.col("line_no") == 1).select("file_name", names.alias("header")).where(h != std)
             .select("file_name", F.array_join(h, ",").alias("header"), problem.alias("problem")))
 
 
@@ -118,29 +128,25 @@ def ingest_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # Column type inference for lines bound by header name.
 
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
+_BOOLEAN_TEXT = r"^(?i)(true|false)\z"
+_WIDE = "decimal(38,0)"
 # Candidate types, narrowest first; a column takes the first one that every
 # non-empty value parses as.
-_INT_TEXT = r"^-?[0-9]{1,9}$"
-_LONG_TEXT = r"^-?[0-9]{1,18}$"
-_DOUBLE_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
-_DAY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_BOOL_TEXT = r"^(?i)(true|false)$"
-# More distinct header names than this across the files suggests a wrong input.
-_MAX_COLUMNS = 1000
+_KINDS = ("int", "bigint", _WIDE, "double", "boolean", "date", "string")
 
 
 def _parses(value: Column, kind: str) -> Column:
-    if kind == "int":
-        return value.rlike(_INT_TEXT)
-    if kind == "bigint":
-        return value.rlike(_LONG_TEXT)
-    if kind == "double":
-        return value.rlike(_DOUBLE_TEXT)
-    if kind == "boolean":
-        return value.rlike(_BOOL_TEXT)
     if kind == "date":
         return parse_date(value).isNotNull()
-    return F.lit(True)
+    if kind == "boolean":
+        return value.rlike(_BOOLEAN_TEXT)
+    if kind == "double":
+        # A whole number must keep its digits.
+        exact = value.try_cast(_WIDE) == value.try_cast("double").try_cast(_WIDE)
+        return value.rlike(_NUMBER_TEXT) & (~value.rlike(_INTEGER_TEXT) | F.coalesce(exact, F.lit(False)))
+    return value.rlike(_INTEGER_TEXT) & value.try_cast(kind).isNotNull()
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -151,38 +157,47 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(value != "", value.try_cast(kind))
 
 
-_KINDS = ("int", "bigint", "double", "boolean", "date", "string")
+def _distinct_names(names: list[str], taken: tuple[str, ...]) -> list[str]:
+    """Column names that differ in more than case; later ones get a number."""
+    used, out = set(taken), []
+    for name in names:
+        new, number = name, 1
+        while new.lower() in used:
+            number += 1
+            new = f"{name}_{number}"
+        used.add(new.lower())
+        out.append(new)
+    return out
 
 
 def read_lines_inferred(lines: DataFrame) -> DataFrame:
     """Export lines bound by each file's header names, with column types inferred.
 
     Every header name of every file becomes a column (NULL for files that
-    lack it); a column's type is the narrowest of int, bigint, double,
-    boolean, date (day/month/year) and string that all its non-empty values
-    parse as.  Lines whose field count differs from their header's, empty
-    lines and repeated headers are left out.  Returns ``(file_name,
-    line_no, <columns>)``.  Inference is one aggregate over the data; the
-    set of column names is read once (one name per distinct header field).
+    lack it); a column's type is the narrowest of int, bigint, decimal(38,0),
+    double, boolean, date (day/month/year) and string that all its non-empty
+    values parse as.  Returns ``(file_name, line_no, malformed_line,
+    <columns>)`` for every line but empty ones and repeated headers.  A line
+    whose field count differs from its header's stands in ``malformed_line``
+    as it is; its fields are bound as far as they go, and types don't depend
+    on it.  Header names that differ only in case, or that clash with the
+    first three columns, get a number.  Inference is one aggregate over the
+    data; the set of column names is read once.
     """
     headers = file_headers(lines)
-    names = [r[0] for r in headers.select(F.explode("header").alias("n")).distinct()
-             .orderBy("n").limit(_MAX_COLUMNS + 1).collect()]
-    if len(names) > _MAX_COLUMNS:
-        raise ValueError(f"more than {_MAX_COLUMNS} distinct column names in the headers")
+    names = [r[0] for r in headers.select(F.explode("header").alias("n")).distinct().orderBy("n").collect()]
     body = (lines.where(F.col("line_no") > 1)
-            .select("file_name", "line_no", clean_line(F.col("line")).alias("_clean"))
+            .select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_clean"))
             .where(F.col("_clean") != "")
-            .select("file_name", "line_no", split_fields(F.col("_clean")).alias("_f")))
-    joined = body.join(headers, "file_name").where(
-        (F.col("_f") != F.col("header")) & (F.size("_f") == F.size("header")))
-    wide = joined.select("file_name", "line_no", *[
-        bound_field(F.col("_f"), F.col("header"), n).alias(n) for n in names])
-    checks = [F.count_if(F.col(n).isNotNull() & (F.col(n) != "") & ~_parses(F.col(n), k))
-              .alias(f"{i}:{k}") for i, n in enumerate(names) for k in _KINDS[:-1]]
-    misses = wide.agg(*checks).first() if checks else None
-    kinds = []
-    for i, _ in enumerate(names):
-        kinds.append(next((k for k in _KINDS[:-1] if misses[f"{i}:{k}"] == 0), "string"))
-    return wide.select("file_name", "line_no",
-                       *[_typed(F.col(n), k).alias(n) for n, k in zip(names, kinds)])
+            .select("file_name", "line_no", "line", split_fields(F.col("_clean")).alias("_f")))
+    joined = body.join(headers, "file_name").where(F.col("_f") != F.col("header"))
+    wide = joined.select(
+        "file_name", "line_no", F.when(F.size("_f") != F.size("header"), F.col("line")).alias("malformed_line"),
+        *(bound_field(F.col("_f"), F.col("header"), n).alias(f"_{i}") for i, n in enumerate(names)))
+    checks = [F.count_if((F.col(f"_{i}") != "") & ~_parses(F.col(f"_{i}"), k)).alias(f"{i}:{k}")
+              for i in range(len(names)) for k in _KINDS[:-1]]
+    misses = wide.where("malformed_line is null").agg(*checks).first() if checks else None
+    kinds = [next((k for k in _KINDS[:-1] if misses[f"{i}:{k}"] == 0), "string") for i in range(len(names))]
+    fixed = ("file_name", "line_no", "malformed_line")
+    return wide.select(*fixed, *(_typed(F.col(f"_{i}"), k).alias(n) for i, (k, n) in
+                                 enumerate(zip(kinds, _distinct_names(names, fixed)))))

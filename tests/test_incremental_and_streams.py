@@ -84,7 +84,7 @@ def test_rows_without_a_shard_name_are_a_batch(spark, tmp_path):
 
 
 def test_class_is_stored_after_each_batch(spark, tmp_path):
-    # Made-up shards for the test: an address pays twice in small amounts, then receives often.
+    # Made-up shards for the test: an address pays often, then receives a block reward.
     rows = [("01/08/2018", "t", "a", "b", "5", "1.csv")] + [("01/08/2018", "t", "a", "b", "5", "2.csv")] * 6 + [
         ("02/08/2018", "t", "NaN", "a", "1300000000", "3.csv")]
     raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SHARD_COLUMNS))

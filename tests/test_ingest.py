@@ -7,8 +7,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.sources.export_lines import header_mismatches, ingest_export_lines
+from ledgerlens.sources.export_lines import header_mismatches, ingest_export_lines, split_fields
 from ledgerlens.sources.ledger import read_table
 
 STANDARD = ["DTime", "inputs_input_pubkey_base58", "outputs_output_pubkey_base58",
@@ -110,3 +111,11 @@ def test_ingest_small_files(spark):
         ("a.csv", 6, "field_count"), ("b.csv", 2, "bad_day")]
     problems = {r["file_name"]: r["problem"] for r in header_mismatches(lines).collect()}
     assert problems == {"a.csv": "reordered", "b.csv": "extra_columns"}
+
+
+def test_split_fields_matches_csv_module(spark):
+    # Made-up lines for the test, one with 20,000 doubled quotes.
+    lines = ['"' + '""' * 20_000 + '",x', 'a,"b,""c"",",d', ",,", '""', '"a","",b\x01s,\x01', '"""",""",""",z', "é,\u4e2d"]
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(split_fields(F.col("line"))).collect()]
+    assert got == list(csv.reader(lines))

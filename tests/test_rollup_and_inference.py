@@ -69,12 +69,30 @@ def test_inference_picks_the_narrowest_type(spark):
     ]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     df = read_lines_inferred(lines)
-    assert dict(df.dtypes) == {"file_name": "string", "line_no": "bigint", "DTime": "date",
+    assert dict(df.dtypes) == {"file_name": "string", "line_no": "bigint", "malformed_line": "string", "DTime": "date",
                                "amount": "int", "big": "bigint", "flag": "boolean",
                                "note": "string", "ratio": "double"}
     out = {(r["file_name"], r["line_no"]): r for r in df.collect()}
-    assert set(out) == {("a.csv", 2), ("a.csv", 3), ("b.csv", 2)}
+    assert set(out) == {("a.csv", 2), ("a.csv", 3), ("b.csv", 2), ("b.csv", 3)}
+    short = out[("b.csv", 3)]
+    assert (short["malformed_line"], short["amount"], short["big"]) == ("8,4/9/2018", 8, None)
+    assert out[("b.csv", 2)]["malformed_line"] is None
     assert out[("a.csv", 2)]["note"] == "x,y"
     assert out[("a.csv", 3)]["amount"] is None and out[("a.csv", 3)]["ratio"] == 1000.0
     assert out[("b.csv", 2)]["DTime"] == dt.date(2018, 9, 3)
     assert out[("b.csv", 2)]["big"] == 9000000000 and out[("b.csv", 2)]["flag"] is None
+
+
+def test_inference_keeps_all_digits_and_all_columns(spark):
+    # Made-up export lines for the test: long numbers, and headers that clash or hold a dot.
+    rows = [
+        ("a.csv", 1, "id,ID,a.b,line_no,wide,mixed"),
+        ("a.csv", 2, "2147483647,9223372036854775807,1,x,92233720368547758070,1234567890123456789"),
+        ("a.csv", 3, "-5,1,2,y,1,0.5"),
+    ]
+    df = read_lines_inferred(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert dict(df.dtypes) == {
+        "file_name": "string", "line_no": "bigint", "malformed_line": "string", "ID": "bigint", "a.b": "int",
+        "id_2": "int", "line_no_2": "string", "mixed": "string", "wide": "decimal(38,0)"}
+    first = df.orderBy("line_no").first()
+    assert (first["ID"], first["id_2"], int(first["wide"])) == (2**63 - 1, 2**31 - 1, 92233720368547758070)
