@@ -72,28 +72,42 @@ def drop_isolated_vertices(v: DataFrame, e: DataFrame) -> DataFrame:
     return v.join(graph_vertices(e), "id", "left_semi")
 
 
-def degree_profile(e: DataFrame) -> DataFrame:
-    """Addresses that both pay and receive: ``(id, inDegree, outDegree)``.
+def degrees(e: DataFrame) -> DataFrame:
+    """Incoming and outgoing edges of every vertex: ``(id, inDegree, outDegree)``.
 
-    Equivalent to the inner join of in- and out-degrees, computed as one
-    aggregation over both endpoints of each edge (one shuffle, no join).
+    One aggregation over both endpoints of each edge (one shuffle, no join).
     """
     ends = e.select(F.inline(F.array(
         F.struct(F.col("src").alias("id"), F.lit(False).alias("incoming")),
         F.struct(F.col("dst").alias("id"), F.lit(True).alias("incoming")))))
-    both = ends.groupBy("id").agg(F.count_if("incoming").alias("inDegree"),
+    return ends.groupBy("id").agg(F.count_if("incoming").alias("inDegree"),
                                   F.count_if(~F.col("incoming")).alias("outDegree"))
-    return both.where((F.col("inDegree") > 0) & (F.col("outDegree") > 0))
+
+
+def paying_and_receiving(d: DataFrame) -> DataFrame:
+    """The rows of ``degrees`` with edges both ways."""
+    return d.where((F.col("inDegree") > 0) & (F.col("outDegree") > 0))
+
+
+def degree_profile(e: DataFrame) -> DataFrame:
+    """Addresses that both pay and receive: ``(id, inDegree, outDegree)``."""
+    return paying_and_receiving(degrees(e))
+
+
+def top_degree(d: DataFrame, column: str, n: int = 20) -> DataFrame:
+    """The ``n`` vertices with the largest ``column`` above 0: ``(rank, id, column)``."""
+    return ranked(d.where(F.col(column) > 0).select("id", column),
+                  [F.col(column).desc(), F.col("id").asc_nulls_last()], n)
 
 
 def top_in_degree(e: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` addresses with most incoming edges: ``(rank, id, inDegree)``."""
-    return ranked(in_degrees(e), [F.col("inDegree").desc(), F.col("id").asc_nulls_last()], n)
+    return top_degree(in_degrees(e), "inDegree", n)
 
 
 def top_out_degree(e: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` addresses with most outgoing edges: ``(rank, id, outDegree)``."""
-    return ranked(out_degrees(e), [F.col("outDegree").desc(), F.col("id").asc_nulls_last()], n)
+    return top_degree(out_degrees(e), "outDegree", n)
 
 
 def top_edges(e: DataFrame, n: int = 20) -> DataFrame:
@@ -189,12 +203,13 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
     selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                              F.lit(0.0).alias("w"), F.lit(True).alias("own"),
                              F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
-    # Partitioned once by the join keys, so each round shuffles only the ranks;
-    # every round's tables keep one partition per ROWS_PER_PARTITION links, and
-    # at least one per core.
+    # Partitioned once by the join keys and kept so: unlike a checkpoint, a cached
+    # table tells the join how it is partitioned, and each round shuffles only the
+    # ranks.  Every round's tables have one partition per ROWS_PER_PARTITION links,
+    # and at least one per core.
     unsorted = edges.unionByName(selves).checkpoint(eager=True)
     parts = max(spark.sparkContext.defaultParallelism, -(-unsorted.count() // ROWS_PER_PARTITION))
-    links = unsorted.repartition(parts, "src", "_salt").checkpoint(eager=True)
+    links = unsorted.repartition(parts, "src", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
     state = vertices.coalesce(parts).withColumn("rank", F.lit(1.0 / n))
     dangling_sum = dangling_count / n
     base = (1.0 - damping) / n
@@ -229,7 +244,7 @@ def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
         if change is None or change < tol:
             break
     result = state.select("id", "rank").checkpoint(eager=True)
-    for old in cached:
+    for old in [*cached, links]:
         old.unpersist()
     return result
 

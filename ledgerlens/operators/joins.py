@@ -2,9 +2,8 @@
 
 A shuffle join sends every row of a key to one task, so a key holding a
 third of the rows makes one task do a third of the work.  ``hot_key_join``
-splits the join: keys holding at least ``share`` of the rows and at least
-``HOT_MIN_ROWS`` rows (at most ``1 / share`` keys, so their dimension rows
-are a set of proven size) are
+splits the join: keys holding at least ``share`` of the rows (at most
+``1 / share`` keys, so their dimension rows are a set of proven size) are
 joined map-side against a broadcast of those few dimension rows, and all
 other keys take the ordinary shuffle join.  The fact side appears in two
 branches of one plan (three when the hot keys are counted from it); Spark
@@ -16,16 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least HOT_SHARE of the rows (so there are at
-# most 1 / HOT_SHARE hot keys) and at least HOT_MIN_ROWS rows (fewer rows are
-# no burden for one task).
+# A key is hot when it holds at least this share of the rows, so there are at
+# most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
-HOT_MIN_ROWS = 100_000
 
 
 def _threshold(total, share: float | None):
-    share = HOT_SHARE if share is None else share
-    return F.greatest(total * F.lit(share), F.lit(HOT_MIN_ROWS))
+    return total * F.lit(HOT_SHARE if share is None else share)
 
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
@@ -63,14 +59,13 @@ def hot_by_count(dim: DataFrame, key: str, rows: str, share: float | None = None
     return dim.where(F.col(rows) >= _threshold(total, share)).select(key)
 
 
-def salted_copies(counts: DataFrame, key: str, rows: str, share: float | None = None,
-                  copies: int = 32) -> DataFrame:
-    """``(key, copies)``: ``copies`` for keys holding ``share`` of the rows, else 1.
+def salted_copies(counts: DataFrame, key: str, rows: str, share: float | None = None) -> DataFrame:
+    """``(key, copies)``: one copy for each ``share`` of the rows that a key holds, at least 1.
 
     Used to spread a hot key of a repeated join over several tasks: the fact
     rows of a hot key get a salt in ``[0, copies)`` and its dimension row is
-    replicated once per salt.
+    replicated once per salt.  Replication adds at most ``1 / share`` rows.
     """
     total = counts.select(F.sum(rows)).scalar()
-    return counts.select(key, F.when(F.col(rows) >= _threshold(total, share), F.lit(copies))
-                         .otherwise(F.lit(1)).alias("copies"))
+    return counts.select(key, F.greatest(F.floor(F.col(rows) / _threshold(total, share)), F.lit(1))
+                         .cast("int").alias("copies"))

@@ -70,11 +70,10 @@ def class_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                              F.col("class").alias("receiver_class"))
     with_payer = hot_key_join(pairs, payer, "pay_address",
                               hot=hot.withColumnRenamed("address", "pay_address"))
-    # Collapse to (payer class, receiver) before the second lookup.
+    # At most one row per payer class and receiver is left, so no receiver is hot.
     by_payer_class = with_payer.groupBy("payer_class", "receipt_address").agg(
         F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"))
-    joined = hot_key_join(by_payer_class, receiver, "receipt_address",
-                          hot=hot.withColumnRenamed("address", "receipt_address"))
+    joined = by_payer_class.join(receiver, "receipt_address")
     return (joined.groupBy("payer_class", "receiver_class")
             .agg(F.sum("_rows").alias("transfers"), F.sum("_sum").alias("sum_satoshis")))
 

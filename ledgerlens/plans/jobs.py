@@ -90,30 +90,33 @@ def run_payment_graph(spark: SparkSession, raw: DataFrame, out_dir: str,
                       top: int = 20) -> dict[str, DataFrame]:
     """Build the payment graph, write it, and write its reports.
 
-    Writes ``edges`` and ``vertices``; ``vertex_count``; ``top_in_degree``,
+    Writes ``edges``, ``degrees`` and ``vertices``; ``vertex_count``; ``top_in_degree``,
     ``top_out_degree`` and ``top_edges``; ``large_edges`` and
     ``large_vertices`` (the subgraph of edges of at least 1 BTC without
     isolated vertices); and ``degree_profile`` (addresses that both pay and
-    receive).  Every report reads the written edge table.
+    receive).  All edges are aggregated once, into ``degrees``; the reports on
+    vertices read that table.
     """
     g.graph_edges(canonical_transfers(raw)).write.mode("errorifexists").parquet(f"{out_dir}/edges")
     e = spark.read.parquet(f"{out_dir}/edges")
-    g.graph_vertices(e).write.mode("errorifexists").parquet(f"{out_dir}/vertices")
+    g.degrees(e).write.mode("errorifexists").parquet(f"{out_dir}/degrees")
+    d = spark.read.parquet(f"{out_dir}/degrees")
+    d.select("id").write.mode("errorifexists").parquet(f"{out_dir}/vertices")
     v = spark.read.parquet(f"{out_dir}/vertices")
     outputs = {
         "vertex_count": g.vertex_count(v),
-        "top_in_degree": g.top_in_degree(e, top),
-        "top_out_degree": g.top_out_degree(e, top),
+        "top_in_degree": g.top_degree(d, "inDegree", top),
+        "top_out_degree": g.top_degree(d, "outDegree", top),
         "top_edges": g.top_edges(e, top),
         "large_edges": g.filter_edges(e),
-        "degree_profile": g.degree_profile(e),
+        "degree_profile": g.paying_and_receiving(d),
     }
     for name, df in outputs.items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     large = spark.read.parquet(f"{out_dir}/large_edges")
     g.drop_isolated_vertices(v, large).write.mode("errorifexists").parquet(
         f"{out_dir}/large_vertices")
-    names = ("edges", "vertices", "large_vertices", *outputs)
+    names = ("edges", "degrees", "vertices", "large_vertices", *outputs)
     return {name: spark.read.parquet(f"{out_dir}/{name}") for name in names}
 
 

@@ -62,6 +62,11 @@ def casino_prefix_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filters.prefix_transfers(read_transfers(spark, tables_dir), side="receipt")
 
 
+def casino_payer_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers whose payer carries a casino prefix."""
+    return filters.prefix_transfers(read_transfers(spark, tables_dir), side="pay")
+
+
 def coinbase_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers of newly mined coin (payer missing or 'NaN')."""
     return filters.coinbase_transfers(read_transfers(spark, tables_dir))
@@ -185,6 +190,10 @@ CASINO_PREFIX_TRANSFERS_SQL = f"""WITH {CANONICAL_SQL}
 SELECT date, pay_address, receipt_address, satoshis FROM canonical
 WHERE starts_with(lower(receipt_address), '1dice') OR starts_with(lower(receipt_address), '1lucky')"""
 
+CASINO_PAYER_TRANSFERS_SQL = f"""WITH {CANONICAL_SQL}
+SELECT date, pay_address, receipt_address, satoshis FROM canonical
+WHERE starts_with(lower(pay_address), '1dice') OR starts_with(lower(pay_address), '1lucky')"""
+
 COINBASE_TRANSFERS_SQL = f"""WITH {CANONICAL_SQL}
 SELECT date, pay_address, receipt_address, satoshis FROM canonical
 WHERE pay_address IS NULL OR pay_address = 'NaN'"""

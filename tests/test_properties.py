@@ -82,14 +82,13 @@ def test_results_do_not_depend_on_partitioning(spark, data):
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "hot", None]), st.integers(0, 9)),
                 min_size=1, max_size=60),
-       st.sampled_from(["inner", "left", "left_semi"]), st.integers(0, 20))
-def test_hot_key_join_equals_plain_join(spark, monkeypatch, data, how, min_rows):
+       st.sampled_from(["inner", "left", "left_semi"]), st.sampled_from([0.01, 0.2, 0.6]))
+def test_hot_key_join_equals_plain_join(spark, data, how, share):
     from ledgerlens.operators import joins
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", min_rows)
     fact = spark.createDataFrame(data, "key string, v int")
     dim = spark.createDataFrame([("a", "A"), ("hot", "H"), (None, "N")], "key string, label string")
     plain = sorted(map(tuple, fact.join(dim, "key", how).collect()), key=str)
-    split = sorted(map(tuple, joins.hot_key_join(fact, dim, "key", how, share=0.2).collect()), key=str)
+    split = sorted(map(tuple, joins.hot_key_join(fact, dim, "key", how, share=share).collect()), key=str)
     assert split == plain
 
 

@@ -37,9 +37,7 @@ def skew_session(spark):
             spark.conf.set(k, v)
 
 
-def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path, monkeypatch):
-    from ledgerlens.operators import joins
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 100)
+def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path):
     spark = skew_session
     rnd = random.Random(5)
     # Made-up ledger: one exchange wallet pays a third of all rows, to many receivers.
@@ -61,10 +59,8 @@ def test_hot_payer_join_is_routed_through_a_broadcast(skew_session, tmp_path, mo
     assert got == dict(expected)
 
 
-def test_hot_key_join_equals_plain_join(spark, monkeypatch):
-    from ledgerlens.operators import joins
+def test_hot_key_join_equals_plain_join(spark):
     from ledgerlens.operators.joins import hot_key_join
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 10)
     fact = spark.createDataFrame([("hot", i) for i in range(300)]
                                  + [(f"k{i % 50}", i) for i in range(200)]
                                  + [(None, 1), ("missing", 2)], "key string, v int")
@@ -77,10 +73,8 @@ def test_hot_key_join_equals_plain_join(spark, monkeypatch):
     assert sorted(map(tuple, hot_key_join(fact, dim, "key", "left_semi", 0.1).collect())) == semi
 
 
-def test_hot_key_left_join_equals_plain_join(spark, monkeypatch):
-    from ledgerlens.operators import joins
+def test_hot_key_left_join_equals_plain_join(spark):
     from ledgerlens.operators.joins import hot_key_join
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 10)
     fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("none", 2),
                                                                       (None, 3)],
                                  "key string, v int")
