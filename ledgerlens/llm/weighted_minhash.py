@@ -10,28 +10,30 @@ drawn.
 
 Signatures are cut into bands.  Documents sharing a band are candidates, and
 their exact multiset overlap decides.  Within a band every document is first
-compared with one centre.  Small bands then compare all members that this has
-not brought into one group.  Large bands don't: a document there needs a link
-to the centre of one of its 25 bands, or to a member of a small one.
+compared with one centre, which brings most near copies into one group.  What
+is still apart is then compared with every member of the band, in cells of
+bounded size: two blocks of members meet in one task, which returns one link
+for two groups instead of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ensure_checkpoint_dir, shared_dir
-from ledgerlens.llm.pieces import text_slices
+from ledgerlens.llm.pieces import ragged_positions, text_slices
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# Members of a band up to which all of them are compared, not only with the centre.
-SMALL_BAND = 20
+# Characters of text in one block of a band's members.
+BLOCK_CHARS = 4_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -169,6 +171,80 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long, linked boolean"))
 
 
+def cell_links(members: list[tuple[int, int, bool, bool, str]], least: float) -> Iterator[tuple[int, int]]:
+    """One link for every two groups of a cell that a pair of its texts connects.
+
+    Members are ``(id, group, asks, answers, text)``.  Each that asks is
+    compared with all that answer and are not in its group by then.
+    """
+    ids, group, asks, answers, texts = zip(*members)
+    group, answers = np.array(group), np.array(answers)
+    owner, elements, weights = shingles(texts)
+    # The second occurrence of a shingle is an element of its own, so sets can stand for multisets.
+    times = ragged_positions(np.zeros(len(weights), np.int64), weights).astype(np.uint64)
+    sizes = np.bincount(owner, weights, len(ids)).astype(np.int64)
+    ends = np.cumsum(sizes)
+    _, element = np.unique(_mix(np.repeat(elements, weights) + times * _GOLDEN), return_inverse=True)
+    own = np.zeros(len(element), bool)
+    for x in np.flatnonzero(asks).tolist():
+        others = answers & (group != group[x])
+        if not others.any():
+            continue
+        mine = element[ends[x] - sizes[x]:ends[x]]
+        own[mine] = True
+        common = np.diff(np.append(0, np.cumsum(own[element])[ends - 1]))
+        own[mine] = False
+        near = np.flatnonzero(others & (common >= least * (sizes + sizes[x] - common) - 1e-9))
+        joined, first = np.unique(group[near], return_index=True)
+        yield from ((ids[x], ids[y]) for y in near[first].tolist())
+        group[np.isin(group, joined)] = group[x]
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` between documents of ``members(band, id)`` that share a band but no group yet.
+
+    The largest group of a band only answers; all others ask.  Askers and
+    answerers are dealt into blocks, and each pair of blocks is a cell.
+    """
+    placed = (members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+              .join(texts.select(F.col("doc_id").alias("id"), F.length("text").alias("size")), "id"))
+    parts = placed.groupBy("band", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    rank = F.struct("n", -F.col("group"))
+    bands = (parts.groupBy("band").agg(
+        F.max_by("group", rank).alias("main"), F.max_by("size", rank).alias("main_size"), F.sum("size").alias("size"),
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.bit_xor("who").alias("who"))
+        .filter("groups > 1 and n > 2")  # a band of two has compared its only pair
+        # Bands with the same members need only one comparison.
+        .groupBy("n", "who").agg(F.min_by(F.struct("band", "main", "main_size", "size"), "band").alias("one"))
+        .select("one.band", "one.main",
+                F.ceil((F.col("one.size") - F.col("one.main_size") + 1) / BLOCK_CHARS).alias("askers"),
+                F.ceil((F.col("one.size") + 1) / BLOCK_CHARS).alias("answerers")))
+    cells = (placed.join(bands, "band")
+             .withColumn("asker", F.when(F.col("group") != F.col("main"), F.pmod(F.xxhash64("id", F.lit(1)), "askers")))
+             .withColumn("answerer", F.pmod(F.xxhash64("id"), "answerers"))
+             .withColumn("cell", F.explode(F.expr("""array_union(
+                 transform(sequence(0, askers - 1), x -> struct(x as row, answerer as col)),
+                 if(asker is null, array(),
+                    transform(sequence(0, answerers - 1), x -> struct(asker as row, x as col))))""")))
+             .select("band", "cell.row", "cell.col", "id", "group",
+                     F.coalesce(F.col("asker") == F.col("cell.row"), F.lit(False)).alias("asks"),
+                     (F.col("answerer") == F.col("cell.col")).alias("answers")))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        links = chain.from_iterable(cell_links([row[3:] for row in cell], least)
+                                    for _, cell in groupby(rows, key=lambda row: row[:3]))
+        while some := list(islice(links, 10_000)):
+            a, b = zip(*some)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return (cells.join(texts.select(F.col("doc_id").alias("id"), "text"), "id")
+            .select("band", "row", "col", "id", "group", "asks", "answers", "text")
+            .repartition("band", "row", "col").sortWithinPartitions("band", "row", "col")
+            .mapInArrow(link, "a long, b long"))
+
+
 def _groups(links: DataFrame) -> DataFrame:
     """``(id, group)``: the smallest id that links lead to, for every id in ``links(a, b)``.
 
@@ -223,18 +299,9 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     texts = docs.sparkSession.read.parquet(path)
     pairs = waiting.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     compared = _overlaps(pairs, texts, least).checkpoint()
-    # Small bands that still hold several groups compare all members of different groups.
-    groups = _groups(compared.filter("linked"))
-    placed = (waiting.drop("centre").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-              .withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("band")))
-              .filter(F.col("all") <= SMALL_BAND))
-    others = placed.select(F.col("band").alias("in"), F.col("id").alias("b"), F.col("group").alias("other"))
-    pairs = (placed.join(others, (F.col("band") == F.col("in")) & (F.col("group") != F.col("other"))
-                         & (F.col("id") > F.col("b")))
-             .select(F.col("id").alias("a"), "b").distinct()
-             .join(compared.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = _overlaps(pairs, texts, least).filter("linked")
-    groups = _groups(compared.filter("linked").unionByName(more))
+    linked = compared.filter("linked").select("a", "b")
+    more = _links_between_groups(waiting.select("band", "id"), _groups(linked), texts, least)
+    groups = _groups(linked.unionByName(more))
     classes = (nodes.select("words", F.col("doc_id").alias("id")).join(groups, "id", "left")
                .select("words", F.coalesce("group", "id").alias("group_id")))
     labelled = signed.select("doc_id", "words").join(classes, "words", "left").select(

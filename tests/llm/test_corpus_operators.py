@@ -138,6 +138,56 @@ def test_near_copies(docs, texts):
     assert weighted_minhash.drop_near_duplicates(docs).count() == len(set(rows.values()))
 
 
+def weighted_overlap(a: str, b: str) -> float:
+    """Weighted Jaccard similarity of the five-word runs of two texts."""
+    runs = [Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a.split(), b.split())]
+    return (runs[0] & runs[1]).total() / (runs[0] | runs[1]).total()
+
+
+def brute_force_groups(texts: list[str]) -> list[int]:
+    """The smallest place that links of at least 0.8 lead to, by comparing all pairs."""
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and weighted_overlap(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def drifting_copies(copies: int) -> list[str]:
+    """Made-up copies of one text, each a copy of an earlier one with two words changed."""
+    rng = random.Random(5)
+    made = [prose(77, 150).split()]
+    while len(made) < copies:
+        words = list(rng.choice(made))
+        for _ in range(2):
+            words[rng.randrange(len(words))] = f"new{len(made)}"
+        made.append(words)
+    return [" ".join(words) for words in made]
+
+
+@pytest.mark.parametrize("block_chars", [weighted_minhash.BLOCK_CHARS, 20_000])
+def test_no_link_is_lost_in_large_bands(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(weighted_minhash, "BLOCK_CHARS", block_chars)
+    texts = drifting_copies(150)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(frame).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)
+
+
+def test_cell_links_connect_the_same_groups_as_all_pairs():
+    texts = drifting_copies(60) + [prose(s, 80) for s in (1, 2)] + ["a b a b a b a b a b", "a b a b a b a b"]
+    members = [(i, i, True, True, text) for i, text in enumerate(texts)]
+    links = list(weighted_minhash.cell_links(members, 0.8))
+    group = list(range(len(texts)))
+    for a, b in links:
+        assert group[a] != group[b] and weighted_overlap(texts[a], texts[b]) >= 0.8
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert group == brute_force_groups(texts)
+
+
 def test_signatures_estimate_weighted_overlap():
     elements = np.arange(300, dtype=np.uint64)
     owner = np.repeat([0, 1], 300)
