@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ensure_checkpoint_dir, shared_dir
 from ledgerlens.llm.pieces import ragged_positions, text_slices
+from ledgerlens.operators.joins import hot_by_count, hot_key_join
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -268,20 +269,20 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The group of near duplicates each document belongs to.
 
     Returns one row per row of ``docs(doc_id, text)``: ``doc_id``,
-    ``group_id`` (the smallest ``doc_id`` of the group), ``group_size``
-    (different ``doc_id`` values with the same words count once each row) and
-    ``kept`` (whether it is the group's first).  Documents are linked if the
-    weighted Jaccard similarity of their shingles is at least ``least``;
-    groups join all linked documents.  Text that is NULL or has no words is
-    alone in its group.  ``doc_id`` should be unique; of rows that share it,
-    all have the same verdict.
+    ``group_id`` (the smallest ``doc_id`` of the group), ``group_size`` (its
+    rows) and ``kept`` (whether it is the group's first).  Documents are
+    linked if the weighted Jaccard similarity of their shingles is at least
+    ``least``; groups join all linked documents.  Text that is NULL or has no
+    words is alone in its group.  ``doc_id`` should be unique; of rows that
+    share it, all have the same verdict.  Rows without a ``doc_id`` group with
+    equal words only.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = _sign(docs).checkpoint()
     # Documents of equal words are one node; copies never reach the bands.
     nodes = (signed.filter("words is not null").groupBy("words")
-             .agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
-             .select("words", "first.doc_id", "first.bands"))
+             .agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"), F.count(F.lit(1)).alias("rows"))
+             .select("words", "rows", "first.doc_id", "first.bands"))
     members = nodes.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = members.join(shared, "band").checkpoint()
@@ -302,13 +303,17 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     linked = compared.filter("linked").select("a", "b")
     more = _links_between_groups(waiting.select("band", "id"), _groups(linked), texts, least)
     groups = _groups(linked.unionByName(more))
-    classes = (nodes.select("words", F.col("doc_id").alias("id")).join(groups, "id", "left")
-               .select("words", F.coalesce("group", "id").alias("group_id")))
-    labelled = signed.select("doc_id", "words").join(classes, "words", "left").select(
-        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
-    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, "group_id").select(
-        "doc_id", "group_id", "group_size", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+    classes = (nodes.select("words", "rows", F.col("doc_id").alias("id")).join(groups, "id", "left")
+               .select("words", "rows", F.coalesce("group", "id").alias("group_id")).checkpoint())
+    sizes = classes.groupBy("group_id").agg(F.sum("rows").alias("group_size")).checkpoint()
+    # One group, or one text, may hold a large share of all rows.
+    classes = (hot_key_join(classes, sizes, "group_id", "left", hot=hot_by_count(sizes, "group_id", "group_size"))
+               .withColumn("group_size", F.coalesce("group_size", "rows")).checkpoint())
+    labelled = hot_key_join(signed.filter("words is not null").select("doc_id", "words"), classes, "words",
+                            hot=hot_by_count(classes, "words", "rows")).select("doc_id", "group_id", "group_size")
+    alone = signed.filter("words is null").select(
+        "doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
+    return labelled.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -176,6 +176,13 @@ def test_no_link_is_lost_in_large_bands(spark, monkeypatch, block_chars):
     assert [found[i] for i in range(len(texts))] == brute_force_groups(texts)
 
 
+def test_near_copies_keep_rows_without_id(spark):
+    rows = [(None, "a b c d e f"), (None, None), (1, "x y z"), (None, "x  y z"), (2, "")]
+    found = weighted_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.group_id or 0, r.group_size, r.kept) for r in found) == [
+        (0, 0, 1, True), (0, 0, 1, True), (0, 1, 2, False), (1, 1, 2, True), (2, 2, 1, True)]
+
+
 def test_cell_links_connect_the_same_groups_as_all_pairs():
     texts = drifting_copies(60) + [prose(s, 80) for s in (1, 2)] + ["a b a b a b a b a b", "a b a b a b a b"]
     members = [(i, i, True, True, text) for i, text in enumerate(texts)]
