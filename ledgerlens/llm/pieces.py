@@ -35,18 +35,19 @@ class PieceCache:
     """Ids of texts as little-endian unsigned 32-bit bytes, encoding new pieces in batches.
 
     ``encode`` turns a list of strings into one sequence of ids each;
-    ``encode_words`` does the same for words that each start with their only
+    ``encode_words`` gives the bytes of the ids of words that each follow a
     space.  Texts holding one of ``whole`` (special tokens) or white space the
     piece split can't treat exactly are encoded as a whole.  The cache is
     emptied once its pieces pass ``max_chars`` characters, so a worker's
     memory stays bounded.
     """
 
-    def __init__(self, encode: Encode, encode_words: Encode | None = None,
+    def __init__(self, encode: Encode, encode_words: Callable[[list[str]], Iterable[bytes]] | None = None,
                  whole: tuple[str, ...] = (), splittable: bool = True,
                  max_chars: int = 8_000_000) -> None:
         self._encode = encode
-        self._encode_words = encode_words or encode
+        self._encode_words = encode_words or (
+            lambda words: (array("I", ids).tobytes() for ids in encode([" " + w for w in words])))
         self._whole = whole
         self._splittable = splittable and not any(" " in w for w in whole)
         self._max_chars = max_chars
@@ -60,15 +61,17 @@ class PieceCache:
 
     def _learn(self, cache: dict[str, bytes | None], pieces: set[str], prefix: str) -> None:
         """Cache the ids of new pieces; those beside further white space are unsafe."""
-        new = []
-        for piece in pieces - cache.keys():
-            if self._odd(piece) or piece != (piece.strip() if prefix else piece.rstrip()) or (prefix and not piece):
-                cache[piece] = _UNSAFE
-            else:
-                new.append(piece)
-        encode = self._encode_words if prefix else self._encode
-        for piece, ids in zip(new, encode([prefix + p for p in new]) if new else ()):
-            cache[piece] = array("I", ids).tobytes()
+        new = list(pieces.difference(cache))
+        # Odd pieces are rare: look for them one by one only if there are any.
+        if self._odd(" ".join(new)):
+            cache.update((p, _UNSAFE) for p in new if self._odd(p))
+        trim = str.strip if prefix else str.rstrip
+        cache.update((p, _UNSAFE) for p in new if p != trim(p) or (prefix and not p))
+        new = [p for p in new if p not in cache]
+        if new:
+            encoded = (self._encode_words(new) if prefix else
+                       (array("I", ids).tobytes() for ids in self._encode(new)))
+            cache.update(zip(new, encoded))
         self._chars += sum(map(len, new))
 
     def _joined(self, parts: list[str]) -> bytes | None:
@@ -83,7 +86,7 @@ class PieceCache:
         if not self._splittable or self._odd(text):
             return array("I", next(iter(self._encode([text])))).tobytes()
         pieces = _PIECE.findall(text)
-        new = list(set(pieces) - self._pieces.keys())
+        new = list(set(pieces).difference(self._pieces))
         for piece, ids in zip(new, self._encode(new) if new else ()):
             self._pieces[piece] = array("I", ids).tobytes()
             self._chars += len(piece)
@@ -109,7 +112,7 @@ class PieceCache:
             elif text:
                 out[i] = self._exact(text)
         self._learn(self._heads, {parts[0] for _, parts in waiting}, "")
-        self._learn(self._words, {p for _, parts in waiting for p in parts[1:]}, " ")
+        self._learn(self._words, set().union(*(parts[1:] for _, parts in waiting)), " ")
         for i, parts in waiting:
             ids = self._joined(parts)
             out[i] = self._exact(texts[i]) if ids is None else ids
@@ -146,13 +149,14 @@ def library_encoder(tokenizer_file: str) -> PieceCache:
         size = tokenizer.get_vocab_size()
         opens_word = np.array([(tokenizer.id_to_token(i) or "").startswith(_SPACE) for i in range(size)])
 
-        def encode_words(words: list[str]) -> Iterable[list[int]]:
+        def encode_words(words: list[str]) -> Iterable[bytes]:
             """Encodes many words as one text, then cuts its ids where a space begins."""
             for at in range(0, len(words), 4096):
-                part = words[at:at + 4096]
-                ids = tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids
-                cuts = np.flatnonzero(opens_word[ids]).tolist() + [len(ids)]
-                yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+                text = " " + " ".join(words[at:at + 4096])
+                ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+                cuts = (np.append(np.flatnonzero(opens_word[ids]), len(ids)) * 4).tolist()
+                raw = ids.tobytes()
+                yield from (raw[a:b] for a, b in zip(cuts, cuts[1:]))
 
         _ENCODERS[tokenizer_file] = PieceCache(
             encode, encode_words, tuple(t["content"] for t in spec["added_tokens"]), _splits_before_spaces(spec))
