@@ -143,17 +143,16 @@ def reciprocal_pairs(e: DataFrame) -> DataFrame:
 def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
     """Transfers and satoshis from each pool to each other receiver.
 
-    Rows are reduced to (payer, receiver) totals before the semi join with
-    the pool set, so the join sees one row per pair instead of every
-    transfer; a pool paying a large share of the pairs is matched through a
-    broadcast rather than in one task.
+    The semi join with the pool set comes first, so only the pools' own
+    transfers are aggregated; a payer of a large share of the transfers is
+    matched through a broadcast rather than in one task.
     """
-    pairs = (t.where(F.col("receipt_address").isNotNull() & F.col("pay_address").isNotNull()
-                     & (F.col("pay_address") != F.col("receipt_address")))
-             .groupBy(F.col("pay_address").alias("pool"), F.col("receipt_address").alias("receiver"))
-             .agg(F.count(F.lit(1)).alias("transfers"), F.sum("satoshis").alias("sum_satoshis")))
-    return hot_key_join(pairs, pools.select(F.col(pools.columns[0]).alias("pool")), "pool",
-                        "left_semi")
+    paid = (t.where(F.col("receipt_address").isNotNull() & F.col("pay_address").isNotNull()
+                    & (F.col("pay_address") != F.col("receipt_address")))
+            .select(F.col("pay_address").alias("pool"), F.col("receipt_address").alias("receiver"), "satoshis"))
+    return (hot_key_join(paid, pools.select(F.col(pools.columns[0]).alias("pool")), "pool", "left_semi")
+            .groupBy("pool", "receiver")
+            .agg(F.count(F.lit(1)).alias("transfers"), F.sum("satoshis").alias("sum_satoshis")))
 
 
 # Iterative algorithms.
