@@ -4,7 +4,9 @@ A string of 200 bytes that occurs twice holds the same anchor both times: the
 64-byte run in it with the smallest hash.  Spark brings together the
 stretches of text around equal anchors, so every repeat is decided within one
 group, and stretches whose anchor occurs once are never looked at again.
-Equal stretches travel as one with their number.
+Equal stretches travel as one with their number.  Where a common line stands in
+many different surroundings, the stretches around its anchor can outgrow a task;
+their passages are then counted one by one, by hashes of all their bytes.
 
 A task then sorts the suffixes of its stretches shard by shard and merges the
 shards' Burrows-Wheeler transforms.  The transform of a shard lists what
@@ -26,10 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import shared_dir
+from ledgerlens.operators.joins import hot_by_count, hot_key_join
 
 PASSAGE = 200
 ANCHOR = 64
@@ -258,7 +261,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated bytes in each stretch; rows come sorted by anchor."""
+    """Runs of repeated bytes in each stretch; rows come sorted by anchor and content."""
     names = ["anchor", "content", "low", "high"]
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
@@ -275,6 +278,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     size = 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if rows and row[:2] == rows[-1][:2]:
+                continue  # rows of ``docs`` that are equal bring their stretches several times
             if size >= BLOCK_BYTES and row[0] != rows[-1][0]:
                 yield settle(rows)
                 rows, size = [], 0
@@ -284,6 +289,47 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield settle(rows)
 
 
+def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each passage of the given stretches, with two hashes that stand for its bytes."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 2_000):
+            own = batch.slice(low, 2_000)
+            parts = own.column(3).to_pylist()
+            data = np.frombuffer(b"".join(parts), np.uint8)
+            sizes = np.array([len(p) for p in parts], np.int64)
+            ends = np.cumsum(sizes)
+            owner = np.repeat(np.arange(len(parts)), sizes)
+            at = np.flatnonzero(np.arange(len(data)) + PASSAGE <= ends[owner])
+            owner = owner[at]
+            hashes = (run_hashes(x, PASSAGE)[at].view(np.int64) for x in (data, ~data))
+            yield pa.RecordBatch.from_arrays(
+                [*(own.column(i).take(pa.array(owner)) for i in range(3)),
+                 pa.array(at - (ends - sizes)[owner], pa.int64()), *map(pa.array, hashes)],
+                ["anchor", "content", "copies", "low", "one", "two"])
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to the shared folder, so that they are computed once."""
+    path = shared_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _repeats_by_passage(parts: DataFrame) -> DataFrame:
+    """Repeated passages of stretches, each passage counted by itself.
+
+    Partial counts shrink a common passage to one row per task, so no task
+    needs all the stretches around one anchor.
+    """
+    passage = ["one", "two"]
+    passages = _stored(parts.mapInArrow(
+        _hash_passages, "anchor long, content long, copies long, low long, one long, two long"), "passages")
+    again = _stored(passages.groupBy(passage).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows"))
+                    .filter("copies > 1"), "repeated-passages")
+    return (hot_key_join(passages, again, passage, "left_semi", hot=hot_by_count(again, passage, "rows"))
+            .select("anchor", "content", "low", (F.col("low") + PASSAGE).alias("high")))
+
+
 def with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``__spans``: where bytes of its text belong to repeated passages.
 
@@ -291,30 +337,43 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     another.  Spans (``low``, ``high``) may overlap; NULL means none.  Rows
     that share a ``doc_id`` are told apart by their text.
     """
-    spark = docs.sparkSession
     keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).withColumn(
         "__hash", F.xxhash64(F.col("text").cast("string")))
-    found = (keyed.select("__key", "__hash", F.col("text").cast("string"))
-             .mapInArrow(_find_stretches, "key long, hash long, start long, passages long, anchor long, "
-                                          "content long, again boolean"))
-    # One shuffle by anchor serves all three: stretches alone with their anchor go no further.
-    same, anchor = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
-    path = shared_dir(spark, "stretches")
-    (found.withColumn("together", F.count(F.lit(1)).over(anchor)).filter("together > 1 or again")
-     .withColumn("copies", F.count(F.lit(1)).over(same))
-     .withColumn("copy", F.row_number().over(same.orderBy("key", "hash", "start")))
-     .drop("together", "again").write.parquet(path))
-    shared = spark.read.parquet(path)
-    asked = (shared.filter("copy = 1").groupBy(F.col("key").alias("__key"), F.col("hash").alias("__hash"))
-             .agg(F.collect_list(F.struct("start", "passages", "anchor", "content", "copies")).alias("__asked")))
-    repeats = keyed.join(asked, ["__key", "__hash"])
-    spans = (repeats.mapInArrow(_cut_out, "anchor long, content long, copies long, part binary")
-             .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_find_repeats, "anchor long, content long, low long, high long"))
-    by_text = (shared.select("key", "hash", "start", "anchor", "content").join(spans, ["anchor", "content"])
+    found = _stored(keyed.select("__key", "__hash", F.col("text").cast("string"))
+                    .mapInArrow(_find_stretches, "key long, hash long, start long, passages long, anchor long, "
+                                                 "content long, again boolean"), "stretches")
+    # Stretches alone with their anchor go no further.
+    anchors = _stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("rows"), F.max("again").alias("again"))
+                      .filter("rows > 1 or again").select("anchor", "rows"), "anchors")
+    shared = _stored(hot_key_join(found.drop("again"), anchors, "anchor", "left_semi",
+                                  hot=hot_by_count(anchors, "anchor", "rows")), "shared-stretches")
+    # Equal stretches travel as one; all ``first`` values of a group come from the same row.
+    same = ["anchor", "content"]
+    kinds = _stored(shared.groupBy(same).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *(F.first(c).alias(c) for c in ("key", "hash", "start", "passages"))), "kinds")
+    # At most one anchor for every BLOCK_BYTES of stretches, so this set can be broadcast.
+    large = _stored(kinds.groupBy("anchor").agg(F.sum(F.col("passages") + PASSAGE - 1).alias("size"))
+                    .filter(F.col("size") > BLOCK_BYTES).select("anchor"), "large-anchors")
+
+    def parts(how: str) -> DataFrame:
+        asked = (kinds.join(F.broadcast(large), "anchor", how)
+                 .groupBy(F.col("key").alias("__key"), F.col("hash").alias("__hash"))
+                 .agg(F.collect_list(F.struct("start", "passages", "anchor", "content", "copies")).alias("__asked")))
+        return keyed.join(asked, ["__key", "__hash"]).mapInArrow(
+            _cut_out, "anchor long, content long, copies long, part binary")
+
+    repeats = (parts("left_anti").repartition("anchor").sortWithinPartitions("anchor", "content")
+               .mapInArrow(_find_repeats, "anchor long, content long, low long, high long"))
+    if not large.isEmpty():
+        repeats = repeats.unionByName(_repeats_by_passage(parts("left_semi")))
+    spans = _stored(repeats.groupBy(same).agg(F.collect_set(F.struct("low", "high")).alias("spans")), "spans")
+    by_text = (hot_key_join(shared.select("key", "hash", "start", *same), spans, same,
+                            hot=hot_by_count(kinds, same, "copies"))
+               .withColumn("spans", F.transform("spans", lambda x: F.struct(
+                   (F.col("start") + x["low"]).alias("low"), (F.col("start") + x["high"]).alias("high"))))
                .groupBy(F.col("key").alias("__key"), F.col("hash").alias("__hash"))
-               .agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"),
-                                            (F.col("start") + F.col("high")).alias("high"))).alias("__spans")))
+               .agg(F.flatten(F.collect_list("spans")).alias("__spans")))
     return keyed.join(by_text, ["__key", "__hash"], "left").select(*docs.columns, "__spans")
 
 

@@ -24,17 +24,18 @@ def _threshold(total, share: float | None):
     return total * F.lit(HOT_SHARE if share is None else share)
 
 
-def hot_keys(df: DataFrame, key: str, share: float | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, key: str | list[str], share: float | None = None) -> DataFrame:
     """Keys of ``df`` holding at least ``share`` of its rows: at most ``1 / share`` keys."""
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.where(F.col("_rows") >= _threshold(total, share)).select(key)
 
 
-def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
                  share: float | None = None, hot: DataFrame | None = None) -> DataFrame:
     """``fact`` joined with ``dim`` (at most one row per key) on ``key``, hot keys split off.
 
+    ``key`` is one column or a list of them.
     ``how`` is 'inner', 'left' or 'left_semi'.  ``hot`` is the set of hot keys (a
     ``key`` column of bounded size) when the caller already knows it, for
     example from per-key row counts kept in ``dim``; otherwise the keys
@@ -50,7 +51,7 @@ def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     return hot_rows.unionByName(cold_rows)
 
 
-def hot_by_count(dim: DataFrame, key: str, rows: str, share: float | None = None) -> DataFrame:
+def hot_by_count(dim: DataFrame, key: str | list[str], rows: str, share: float | None = None) -> DataFrame:
     """Keys of ``dim`` whose ``rows`` count is at least ``share`` of the column's total.
 
     At most ``1 / share`` keys when the counts are non-negative.

@@ -218,6 +218,31 @@ def test_repeated_text_equals_brute_force(docs, texts):
     assert repeated_text.remove_repeats(docs).columns == docs.columns
 
 
+def test_common_line_in_many_surroundings(spark, monkeypatch):
+    """No task gathers all the text around a common line, and every repeat is still found."""
+    limit, line, find = 20_000, prose(900, 30)[:150], repeated_text._find_repeats
+
+    def bounded(batches):
+        batches, sizes = list(batches), Counter()
+        for batch in batches:
+            for anchor, part in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
+                sizes[anchor] += len(part)
+        assert max(sizes.values(), default=0) <= limit
+        yield from find(iter(batches))
+
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", limit)
+    monkeypatch.setattr(repeated_text, "_find_repeats", bounded)
+    # Some surroundings come again, so that passages around the line repeat too.
+    texts = [prose(i % 190, 50) + line + prose(i % 170 + 1000, 50) for i in range(200)]
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    rows = repeated_text.repeat_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for row in rows.collect():
+        text = texts[row.doc_id]
+        gone = {j for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        kept = "".join(c for j, c in enumerate(text) if j not in gone)
+        assert row.kept_sha256 == hashlib.sha256(kept.encode()).hexdigest()
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 16))
