@@ -106,8 +106,9 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without later copies of a text; every column is kept.
 
-    The row with the smallest ``doc_id`` of each group stays.  Documents that
-    can't have a copy are never shuffled.
+    The row with the smallest ``doc_id`` of each group stays; of rows that share
+    it, or of a group without any ``doc_id``, one stays.  Documents that can't
+    have a copy are never shuffled.
     """
     spark, columns = docs.sparkSession, docs.columns
     digests = _digest_table(spark, docs)
@@ -119,5 +120,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     first = (asked.filter("may_repeat").alias("d")
              .join(keep.alias("k"), (F.col("d.digest") == F.col("k.digest"))
                    & F.col("d.doc_id").eqNullSafe(F.col("k.keep_id")), "left_semi")
-             .select(columns))
+             .dropDuplicates(["digest"]).select(columns))
     return alone.unionByName(first)

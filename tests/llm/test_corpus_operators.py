@@ -130,6 +130,16 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {normal.index(t) for t in normal}
 
 
+def test_repeated_rows_keep_their_text_once(spark):
+    """A table appended to itself, with and without ids, passes all stages that drop repeated text."""
+    rows = [(i if i < 4 else None, prose(i + 50, 120)) for i in range(6)] + [(9, None), (None, None)]
+    frame = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    kept = exact_dedup.drop_copies(frame)
+    assert kept.count() == 7
+    left = repeated_text.remove_repeats(weighted_minhash.drop_near_duplicates(kept)).collect()
+    assert sorted(r.text or "" for r in left) == sorted(["", *(text for _, text in rows[:6])])
+
+
 def test_near_copies(docs, texts):
     rows = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs).collect()}
     base = len(ODD)
