@@ -5,6 +5,10 @@ the word narrows the languages: those that hardly use it are ruled out.  A
 Viterbi pass over the words of a document then finds the likeliest sequence
 of languages, where each switch costs a fixed penalty, so that single odd
 words don't break a span.
+
+The likeliest language can still be a wrong one.  How much less likely a text's
+trigrams are than those of its language's training text tells whether it is
+in a learned language at all.
 """
 
 from __future__ import annotations
@@ -40,6 +44,11 @@ LEAST_SCRIPT_SHARE = 0.001
 UNDETERMINED = "und"
 # Share of the letters that the main language of a document worth keeping holds.
 LEAST_SHARE = 0.3
+# Mean log-likelihoods of few trigrams scatter more; with this many, by the root of 2.
+FEW_TRIGRAMS = 100
+# Share of the training documents that may fit worse than the limit, and what is allowed beyond it.
+MISFIT_SHARE = 0.001
+MISFIT_MARGIN = 1.0
 
 
 def letters(word: str) -> str:
@@ -72,14 +81,27 @@ class LanguageModel:
     languages: list[str]
     trigrams: np.ndarray  # bucket x language
     allowed: np.ndarray  # script x language
+    typical: np.ndarray  # mean log-probability of a trigram in each language's own training text
+    most_misfit: float = np.inf  # what a text in a learned language reaches at most
+
+    def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Evidence of each word for each language, bounded, the best language at 0.
 
-    def score(self, words: list[str]) -> np.ndarray:
-        """Evidence of each word for each language, bounded, the best language at 0."""
+        Also returns how far each word's trigrams fall short of each
+        language's typical log-probability in total, and their number.
+        """
         buckets, firsts, scripts = _trigrams(words)
         scores = np.add.reduceat(self.trigrams[buckets], firsts, axis=0)
+        sizes = np.diff(np.append(firsts, len(buckets)))
+        short = (sizes[:, None] * self.typical - scores).astype(np.float32)
         allowed = self.allowed[scripts]
         scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, -np.inf)
-        return np.maximum(scores - scores.max(axis=1, keepdims=True), -WORD_LIMIT).astype(np.float32)
+        return np.maximum(scores - scores.max(axis=1, keepdims=True), -WORD_LIMIT).astype(np.float32), short, sizes
+
+
+def misfit(short: float, trigrams: int) -> float:
+    """How much worse than typical the trigrams of a text fit on average, with allowance for few of them."""
+    return short / trigrams / (1 + FEW_TRIGRAMS / trigrams) ** 0.5
 
 
 def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -92,7 +114,7 @@ def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> L
     labelled = docs.filter("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], np.zeros((TRIGRAMS, 0)), np.zeros((len(_STARTS), 0), bool))
+        return LanguageModel([], np.zeros((TRIGRAMS, 0)), np.zeros((len(_STARTS), 0), bool), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     sample = (labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
               .select(F.col("lang").cast("string"), F.col("text").cast("string")))
@@ -118,8 +140,27 @@ def learn_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> L
     table = np.zeros((TRIGRAMS + len(_STARTS), len(languages)))
     table[rows["bucket"].to_numpy(int), [languages.index(x) for x in rows["lang"]]] = rows["n"]
     seen, scripts = table[:TRIGRAMS], table[TRIGRAMS:]
-    likely = np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * TRIGRAMS))
-    return LanguageModel(languages, likely, scripts > LEAST_SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0)))
+    totals = seen.sum(axis=0)
+    likely = np.log((seen + 0.5) / (totals + 0.5 * TRIGRAMS))
+    typical = (seen * likely).sum(axis=0) / np.maximum(1, totals)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How each training document fits what the others of its language teach."""
+        for batch in batches:
+            found = []
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = [w for w in map(letters, text.split()) if w]
+                if words:
+                    at = languages.index(lang)
+                    buckets, times = np.unique(_trigrams(words)[0], return_counts=True)
+                    n = int(times.sum())
+                    others = np.log((seen[buckets, at] - times + 0.5) / (totals[at] - n + 0.5 * TRIGRAMS))
+                    found.append(misfit(float(n * typical[at] - (times * others).sum()), n))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64())], ["misfit"])
+
+    worst = sample.mapInArrow(fit, "misfit double").agg(F.percentile("misfit", F.lit(1 - MISFIT_SHARE))).first()[0]
+    return LanguageModel(languages, likely, scripts > LEAST_SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0)),
+                         typical, np.inf if worst is None else worst + MISFIT_MARGIN)
 
 
 def best_languages(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -161,11 +202,13 @@ class SpanFinder:
     def __init__(self, model: LanguageModel) -> None:
         self.model, self._known = model, {}
         self._table = np.zeros((0, len(model.languages)), np.float32)
-        self._letters = np.zeros(0, np.int64)
+        self._short = self._table
+        self._letters = self._trigrams = np.zeros(0, np.int64)
 
     def _learn(self, words: set[str]) -> None:
         if len(self._known) > 500_000:
-            self._known, self._table, self._letters = {}, self._table[:0], self._letters[:0]
+            self._known, self._table, self._short = {}, self._table[:0], self._short[:0]
+            self._letters, self._trigrams = self._letters[:0], self._trigrams[:0]
             new = list(words)
         else:
             new = list(words - self._known.keys())
@@ -174,11 +217,15 @@ class SpanFinder:
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
             sizes = np.array([len(w) for w in plain])
             # Pieces without letters say nothing.
-            more = np.where(sizes[:, None] > 0, self.model.score([w or "a" for w in plain]), 0)
-            self._table, self._letters = np.concatenate([self._table, more]), np.append(self._letters, sizes)
-
-    def __call__(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
-        """Main language, its share of the letters, and the spans of each text."""
+            scores, short, trigrams = self.model.score([w or "a" for w in plain])
+            some = sizes > 0
+            self._table = np.concatenate([self._table, np.where(some[:, None], scores, 0)])
+            self._short = np.concatenate([self._short, np.where(some[:, None], short, 0)])
+            self._letters = np.append(self._letters, sizes)
+            self._trigrams = np.append(self._trigrams, np.where(some, trigrams, 0))
+
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, float, list[tuple[int, int, str]], float]]:
+        """Main language, its share of the letters, the spans, and the misfit of each text."""
         languages = self.model.languages
         split = [(t or "").split() if languages else [] for t in texts]
         self._learn(set().union(*split))
@@ -186,16 +233,18 @@ class SpanFinder:
         known = self._known
         words = np.fromiter((known[w] for ws in split for w in ws), np.int64, int(counts.sum()))
         path, sizes, ends = best_languages(self._table[words], counts), self._letters[words], np.cumsum(counts)
+        short, trigrams = self._short[words, path], self._trigrams[words]
         out = []
         for end, n in zip(ends.tolist(), counts.tolist()):
             own = path[end - n:end]
             by = np.bincount(own, sizes[end - n:end], len(languages)) if n else np.zeros(1)
             if not by.sum():
-                out.append((UNDETERMINED, 0.0, []))
+                out.append((UNDETERMINED, 0.0, [], 0.0))
                 continue
             cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), n]
             out.append((languages[int(by.argmax())], float(by.max() / by.sum()),
-                        [(a, b - a, languages[own[a]]) for a, b in zip(cuts, cuts[1:])]))
+                        [(a, b - a, languages[own[a]]) for a, b in zip(cuts, cuts[1:])],
+                        misfit(float(short[end - n:end].sum(dtype=float)), int(trigrams[end - n:end].sum()))))
         return out
 
 
@@ -215,7 +264,7 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in text_slices(texts, 2_000_000):
-                langs, shares, spans = zip(*find(texts[part]))
+                langs, shares, spans, _ = zip(*find(texts[part]))
                 named = [[dict(zip(("first", "words", "lang"), s)) for s in own] for own in spans]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part.start:part.stop], pa.array(langs, pa.string()),
@@ -231,7 +280,9 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_SHARE) -> DataFrame:
     """``docs`` whose main language holds at least ``least`` of their letters; all columns stay.
 
-    Text that is NULL or has no letter goes.  A model that has learnt nothing
+    Text that is NULL or has no letter goes, and so does text in a script or
+    language the model hasn't learnt, or of random letters: its trigrams fit
+    worse than those of nearly all training documents.  A model that has learnt nothing
     can't tell, so every document stays.
     """
     if not model.languages:
@@ -243,7 +294,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = LEAST_
         for batch in batches:
             texts = batch.column(at).to_pylist()
             for part in text_slices(texts, 2_000_000):
-                good = [lang != UNDETERMINED and share >= least for lang, share, _ in find(texts[part])]
+                good = [lang != UNDETERMINED and share >= least and off <= model.most_misfit
+                        for lang, share, _, off in find(texts[part])]
                 yield batch.slice(part.start, part.stop - part.start).filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -288,6 +288,22 @@ def test_languages(spark):
     assert [r.doc_id for r in language_spans.keep_identified(asked, model).collect()] == [1]
 
 
+def test_only_learned_languages_are_identified(spark):
+    """Made-up text in learned languages stays; other scripts, languages and random letters go."""
+    rng = random.Random(4)
+
+    def say(alphabet: str, words: int) -> str:
+        return " ".join("".join(rng.choice(alphabet) for _ in range(5)) for _ in range(words))
+
+    known = {"one": "abcde", "two": "vwxyz"}
+    rows = [(i, say(known[lang], 60), lang) for i in range(40) for lang in known]
+    model = language_spans.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [say("abcde", 50), say("vwxyz", 4), say("abcde", 20) + " " + say("vwxyz", 20),
+             say("\u03b1\u03b2\u03b3\u03b4\u03b5", 50), say("klmnop", 50), say("abcdefghijklmnopqrstuvwxyz", 50)]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in language_spans.keep_identified(asked, model).collect()) == [0, 1, 2]
+
+
 def test_licence_notices(spark):
     rows = [(i, prose(i, 40) + "\n" + prose(i + 500, 30)) for i in range(60)]
     rows += [(100, "Some text\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, None)]
