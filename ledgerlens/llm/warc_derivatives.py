@@ -1,8 +1,9 @@
 """Metadata and plain-text records derived from archived web responses.
 
-Every response gives two WARC records that refer to it: ``metadata`` with the
-headers it came with and its digest, and ``conversion`` with the text of its
-page.  Record ids follow from the response's id, so a task that runs again
+Every response gives a ``metadata`` record that refers to it, with the headers
+it came with and its digest.  Responses that hold text also give a
+``conversion`` record with the text of their page; the encodings that the
+headers name are undone first.  Record ids follow from the response's id, so a task that runs again
 writes the same records.
 """
 
@@ -13,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +28,9 @@ _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|"
                     r"blockquote|pre|title|hr|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+# Bytes that text doesn't hold.
+_BINARY = re.compile(rb"[\x00-\x08\x0b\x0e-\x1a\x1c-\x1f]")
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 
 
@@ -47,6 +52,91 @@ def split_response(block: bytes) -> tuple[str, bytes]:
     return (head.decode("latin-1"), payload) if found else ("", block)
 
 
+def header_values(headers: str, name: str) -> list[str]:
+    """The values of a header field in lower case, split at commas."""
+    lines = re.findall(rf"^{name}[ \t]*:([^\r\n]*)", headers, re.I | re.M)
+    return [v for line in lines for x in line.split(",") if (v := x.strip().lower())]
+
+
+def join_chunks(data: bytes) -> bytes:
+    """The payload of a chunked transfer, as far as it goes; data that isn't chunked stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) or data
+
+
+def _inflate(data: bytes, wbits: int) -> bytes:
+    out = []
+    while data:
+        reader = zlib.decompressobj(wbits)
+        try:
+            for at in range(0, len(data), 4096):
+                out.append(reader.decompress(data[at:at + 4096]))
+                if reader.eof:
+                    break
+        except zlib.error:
+            break
+        data = reader.unused_data + data[at + 4096:] if reader.eof else b""
+    return b"".join(out)
+
+
+def decompress(data: bytes, coding: str) -> bytes:
+    """Data without one content coding, as far as it can be read; empty if it can't."""
+    if coding in ("gzip", "x-gzip"):
+        return _inflate(data, zlib.MAX_WBITS | 16)
+    if coding == "deflate":  # with the header of zlib, or without as some servers send it
+        return _inflate(data, zlib.MAX_WBITS) or _inflate(data, -zlib.MAX_WBITS)
+    out = b""
+    if coding in ("br", "zstd"):
+        for step in (4096, 1):  # the end of a broken stream can only be read in single bytes
+            got = []
+            try:
+                with pa.CompressedInputStream(pa.BufferReader(data), "brotli" if coding == "br" else coding) as stream:
+                    got.append(stream.read(len(out)))
+                    while piece := stream.read(step):
+                        got.append(piece)
+                return b"".join(got)
+            except OSError:
+                out = b"".join(got)
+    return out
+
+
+def response_text(headers: str, payload: bytes) -> str | None:
+    """The text of a response, or None if it holds none.
+
+    Chunks are joined and gzip, deflate, br and zstd are unpacked.  Payload
+    that isn't encoded as its headers say is taken as it stands.  Tags are
+    removed from HTML and XML, also where no type is given; other text types
+    and JSON stay as they are.  Every other type holds no text, nor does
+    payload with control bytes that has no type or can't be unpacked.
+    """
+    codings = [*header_values(headers, "Content-Encoding"), *header_values(headers, "Transfer-Encoding")]
+    kind = (header_values(headers, "Content-Type") or [""])[0].split(";")[0].strip()
+    sure = bool(kind)
+    for coding in reversed(codings):
+        if coding == "chunked":
+            payload = join_chunks(payload)
+        elif coding != "identity" and payload:
+            plain = decompress(payload, coding)
+            sure, payload = sure and bool(plain), plain or payload
+    markup = not kind or kind.endswith(("html", "xml"))
+    if not (markup or kind.startswith("text/") or kind.endswith(("json", "javascript"))):
+        return None
+    if not sure and _BINARY.search(payload[:1024]):
+        return None
+    charset = _CHARSET.search(headers) or markup and _CHARSET.search(payload[:1024].decode("latin-1"))
+    try:
+        text = payload.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:
+        text = payload.decode("utf-8", "replace")
+    return page_text(text) if markup else text
+
+
 def record_bytes(headers: dict[str, str | None], block: bytes) -> bytes:
     """One WARC 1.1 record as it stands in a file; fields without a value are left out."""
     lines = [f"{k}: {v}" for k, v in headers.items() if v is not None]
@@ -66,22 +156,23 @@ def _derived(source: dict, kind: str, content_type: str, block: bytes, payload:
 
 
 def derive(source: dict) -> Iterator[dict]:
-    """The metadata and conversion records of one response."""
+    """The metadata record of one response, and its conversion record if it holds text."""
     headers, payload = split_response(source["block"] or b"")
     own = digest(payload)
     fields = [f"source-payload-digest: {own}", f"source-length: {len(payload)}",
               *(f"source-header: {line}" for line in headers.split("\r\n") if line)]
     yield _derived(source, "metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in fields).encode(), own)
-    charset = _CHARSET.search(headers) or _CHARSET.search(payload[:1024].decode("latin-1"))
-    try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
-    yield _derived(source, "conversion", "text/plain; charset=utf-8", page_text(page).encode("utf-8", "replace"), own)
+    text = response_text(headers, payload)
+    if text is not None:
+        yield _derived(source, "conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"), own)
 
 
 def derivative_records(responses: DataFrame) -> DataFrame:
-    """Two records for every response, in the columns of ``RECORD_SCHEMA``.
+    """The records of every response, in the columns of ``RECORD_SCHEMA``.
+
+    Responses with text give two, ``metadata`` and ``conversion``.  Images and
+    other types without text give ``metadata`` only; ``response_text`` tells
+    which these are.
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date`` (all text)
     and ``block``, the HTTP response in full.  A NULL or empty block gives

@@ -5,6 +5,7 @@ All texts and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
@@ -12,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import (
@@ -323,6 +325,36 @@ def test_warc_records(spark):
     assert bytes(text.record).startswith(b"WARC/1.1\r\n") and b"WARC-Refers-To: <urn:uuid:1>" in bytes(text.record)
 
 
+def test_warc_text_of_encoded_responses():
+    """Made-up responses with the encodings and types that archives hold."""
+    page = "<p>Caf\u00e9 &amp; bar</p>".encode()
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;a=b\r\n%s\r\n" % (len(x), x) for x in (packed[:9], packed[9:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+
+    def text(headers: str, payload: bytes) -> str | None:
+        source = {"record_id": "r", "target_uri": "u", "warc_date": "d",
+                  "block": f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + payload}
+        found = [r["block"].decode() for r in warc_derivatives.derive(source) if r["warc_type"] == "conversion"]
+        return found[0] if found else None
+
+    want = "Caf\u00e9 & bar"
+    assert text("Content-Encoding: gzip", packed) == want
+    assert text("content-encoding: gzip\r\nTransfer-Encoding: chunked\r\nContent-Type: text/html", chunks) == want
+    assert text("Content-Encoding: deflate", zlib.compress(page)) == want
+    assert text("Content-Encoding: deflate", raw.compress(page) + raw.flush()) == want
+    for coding, codec in (("br", "brotli"), ("zstd", "zstd")):
+        assert text(f"Content-Encoding: {coding}", pa.compress(page, codec, asbytes=True)) == want
+    long = prose(7, 3000)
+    cut = text("Content-Encoding: br", pa.compress(long.encode(), "brotli", asbytes=True)[:-9])
+    assert len(cut) > 0.9 * len(long) and long.startswith(cut)
+    # Some archives store the decoded page under its old headers.
+    assert text("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page) == want
+    assert text("Content-Type: text/plain", b"a <b> c") == "a <b> c"
+    assert text("Content-Type: image/png", b"\x89PNG\r\n\x1a\n") is None
+    assert text("Server: x", b"\x89PNG\r\n\x1a\n\0\0") is None
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.copy_groups, exact_dedup.drop_copies, weighted_minhash.near_duplicates,
