@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ledgerlens.config import shared_dir
 from ledgerlens.llm import (
     backtrack_bpe,
+    configuration_packing,
     exact_dedup,
     grammar,
     language_spans,
+    lexical_search,
     license_scan,
     nearest,
     packing,
@@ -77,3 +79,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes that occur twice are removed."""
     return repeated_text_operator.repeat_digests(_table(spark, tables_dir, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in as few sequences of 2,048 ids as can be."""
+    return configuration_packing.pack_whole_documents(_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
