@@ -75,7 +75,7 @@ def address_features(t: DataFrame, rules: RuleSet = PUBLISHED_RULES,
     aggs: list[Column] = [F.count(F.lit(1)).alias("legs")]
     if activity:
         aggs += [F.count_if(is_pay).alias("payments"), F.count_if(is_recv).alias("receipts"),
-                 F.sum(F.when(is_pay, F.col("satoshis"))).alias("paid_sum"),
+                 F.sum(F.when(is_pay, F.col("satoshis").cast("decimal(38,0)"))).alias("paid_sum"),
                  F.count_if(is_pay & F.col("satoshis").isNotNull()).alias("paid_amounts")]
     for i, rule in enumerate(rules.rules):
         band = _band(F.col("satoshis"), rule.min_satoshis, rule.max_satoshis)
@@ -155,6 +155,19 @@ def class_counts(labels: DataFrame, classes: tuple[str, ...] = CLASSES) -> DataF
     return wide.unpivot([], list(classes), "class", "count")
 
 
+def class_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Addresses per pair of classes in two label tables: ``(old_class, new_class, addresses)``.
+
+    An address missing from one table has a NULL class there.  Both tables
+    meet in one aggregate keyed by address.
+    """
+    none = F.lit(None).cast("string")
+    both = (old.select("address", F.col("class").alias("old_class"), none.alias("new_class"))
+            .unionByName(new.select("address", none.alias("old_class"), F.col("class").alias("new_class")))
+            .groupBy("address").agg(F.max("old_class").alias("old_class"), F.max("new_class").alias("new_class")))
+    return both.groupBy("old_class", "new_class").agg(F.count(F.lit(1)).alias("addresses"))
+
+
 # Set-algebra operators, one class at a time.
 
 def casino_addresses(t: DataFrame, prefixes: tuple[str, ...] = CASINO_PREFIXES) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import CASINO_PREFIXES, EXCLUDED_REPORT_DATES
@@ -39,7 +39,7 @@ def daily_max(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -> D
 def daily_sum(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -> DataFrame:
     """Total amount per day, NULL if the day has none: ``(date, Sum_satoshis)``."""
     return (exclude_dates(t, exclude).groupBy("date")
-            .agg(F.sum("satoshis").alias("Sum_satoshis")).orderBy("date"))
+            .agg(_wide_sum("satoshis").alias("Sum_satoshis")).orderBy("date"))
 
 
 def daily_summary(t: DataFrame, exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -> DataFrame:
@@ -114,6 +114,22 @@ def new_addresses_daily(t: DataFrame) -> DataFrame:
     return first.groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses"))
 
 
+def address_retention(t: DataFrame) -> DataFrame:
+    """How many of the addresses new on a day are active again on each later day.
+
+    Returns ``(first_date, days_after, addresses, share)``.  An address has at
+    most one entry per day, however busy it is.
+    """
+    active = (legs(t.where(F.col("date").isNotNull()), date=F.col("date")).where(F.col("address").isNotNull())
+              .groupBy("address").agg(F.collect_set("date").alias("days")))
+    days = active.select(F.array_min("days").alias("first_date"), F.explode("days").alias("day"))
+    counts = days.groupBy("first_date", F.date_diff("day", "first_date").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("addresses"))
+    # One row per pair of days, so windows over first days are small.
+    everyone = F.max("addresses").over(Window.partitionBy("first_date"))
+    return counts.withColumn("share", F.col("addresses") / everyone)
+
+
 def class_daily_volume(t: DataFrame, labels: DataFrame,
                        exclude: Sequence[str] = EXCLUDED_REPORT_DATES) -> DataFrame:
     """Daily transfers and BTC volume by class of the receiving address.

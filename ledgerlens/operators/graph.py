@@ -311,6 +311,34 @@ def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
     return hot_key_join(labelled, sizes, "component", hot=giant).select("id", "component", "size")
 
 
+def label_communities(e: DataFrame, rounds: int = 10) -> DataFrame:
+    """Communities by label propagation on the undirected graph: ``(id, community)``.
+
+    Every vertex starts with its own id.  In each round all vertices take the
+    label that most edges to other vertices vote for, counted before the
+    round; parallel edges vote each, a vertex gives its own label one vote,
+    and ties go to the smallest label.
+
+    Edges are merged into weighted links once.  A round is one join and two
+    aggregates that shrink the votes before they are shuffled.
+    """
+    ensure_checkpoint_dir(e.sparkSession)
+    between = e.where(F.col("src") != F.col("dst"))
+    links = (between.select("src", "dst").unionByName(between.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("votes")))
+    own = graph_vertices(e).select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(1).cast("long").alias("votes"))
+    links = links.unionByName(own).checkpoint(eager=True)
+    hot = hot_keys(links, "src").checkpoint(eager=True)
+    labels = own.select("src", F.col("dst").alias("label"))
+    for _ in range(rounds):
+        votes = (hot_key_join(links, labels, "src", hot=hot).groupBy("dst", "label")
+                 .agg(F.sum("votes").alias("votes")))
+        labels = (votes.groupBy(F.col("dst").alias("src"))
+                  .agg(F.min(F.struct(-F.col("votes"), F.col("label"))).alias("best"))
+                  .select("src", F.col("best.label").alias("label")).checkpoint(eager=True))
+    return labels.select(F.col("src").alias("id"), F.col("label").alias("community"))
+
+
 def hop_distance(e: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest forward edges from any source to each reachable vertex: ``(id, hops)``.
 
@@ -335,8 +363,8 @@ def hop_distance(e: DataFrame, sources: DataFrame) -> DataFrame:
                 .checkpoint(eager=True))
         if not step.limit(1).collect():
             break
-        reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops"))).checkpoint(
-            eager=True)
+        # Every hop is written once; ``reached`` reads them all.
+        reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops")))
         frontier = step
     return reached
 

@@ -48,6 +48,11 @@ def active_addresses_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.active_addresses_daily(read_transfers(spark, tables_dir))
 
 
+def address_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new addresses that is active again on each later day."""
+    return daily.address_retention(read_transfers(spark, tables_dir))
+
+
 def new_addresses_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses seen for the first time on each day."""
     return daily.new_addresses_daily(read_transfers(spark, tables_dir))
@@ -111,3 +116,12 @@ firsts AS (
     UNION ALL SELECT receipt_address, date FROM canonical)
   WHERE address IS NOT NULL AND date IS NOT NULL GROUP BY address)
 SELECT date, CAST(count(*) AS BIGINT) AS new_addresses FROM firsts GROUP BY date"""
+
+
+ADDRESS_RETENTION_SQL = f"""WITH {CANONICAL_SQL},
+active AS (SELECT pay_address AS address, date FROM canonical UNION SELECT receipt_address, date FROM canonical),
+days AS (SELECT date, min(date) OVER (PARTITION BY address) AS first_date
+         FROM active WHERE address IS NOT NULL AND date IS NOT NULL),
+counts AS (SELECT first_date, CAST(date - first_date AS INTEGER) AS days_after, count(*) AS n FROM days GROUP BY 1, 2)
+SELECT first_date, days_after, CAST(n AS BIGINT) AS addresses, n / max(n) OVER (PARTITION BY first_date) AS share
+FROM counts"""

@@ -19,21 +19,24 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Ingest raw export lines: write ``transfers`` and ``quarantine`` under ``out_dir``.
+    """Ingest raw export lines: write typed transfers and malformed lines under ``out_dir``.
 
     ``transfers`` holds the typed rows ``(file_name, line_no, date,
     pay_address, receipt_address, satoshis)``; ``quarantine`` the malformed
-    lines with file, line number, text and reason.  Both are computed from
-    one parse, written once (the parse is staged in ``parsed``).
+    lines with file, line number, text and reason; ``counted`` the transfers
+    together with lines whose only fault is their day.  All lines are parsed
+    and written once, in one folder per ``reason``.
     """
-    export_lines.parse_export_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/parsed")
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
-    good = parsed.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "date", "pay_address", "receipt_address", "satoshis")
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    good.write.mode("errorifexists").parquet(f"{out_dir}/transfers")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("transfers", "quarantine")}
+    path = f"{out_dir}/lines"
+    parsed = export_lines.parse_export_lines(lines)
+    (parsed.withColumns({"line": F.when(F.col("reason").isNotNull(), F.col("line")),
+                         "reason": F.coalesce("reason", F.lit("none"))})
+     .write.mode("errorifexists").partitionBy("reason").parquet(path))
+    written = spark.read.schema(parsed.schema).parquet(path)
+    transfers = written.select("file_name", "line_no", "date", "pay_address", "receipt_address", "satoshis")
+    return {"transfers": transfers.where(F.col("reason") == "none"),
+            "quarantine": written.where(F.col("reason") != "none").select("file_name", "line_no", "line", "reason"),
+            "counted": transfers.where(F.col("reason") != "field_count")}
 
 
 def ingest_export_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -105,6 +105,11 @@ def payment_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.connected_components(large, g.graph_vertices(large))
 
 
+def payment_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of addresses that deal mostly with each other, among edges of at least 1 BTC."""
+    return g.label_communities(g.filter_edges(_edges(spark, tables_dir)))
+
+
 def casino_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment hops from the nearest casino address."""
     return g.casino_hop_distance(_edges(spark, tables_dir))

@@ -15,11 +15,18 @@ from ledgerlens.config import PUBLISHED_RULES, RuleSet, shared_dir
 from ledgerlens.functions.parsing import parse_date
 from ledgerlens.operators import classify, daily
 from ledgerlens.operators import graph as g
-from ledgerlens.sources.ledger import RAW_DAY, canonical_transfers, read_ledger
+from ledgerlens.plans.files import run_ingest
+from ledgerlens.sources.ledger import RAW_DAY, canonical_transfers, read_ledger, read_table
 
 
 def run_address_labels(spark: SparkSession, raw: DataFrame, out_dir: str,
                        rules: RuleSet = PUBLISHED_RULES) -> dict[str, DataFrame]:
+    """``label_transfers`` for raw export rows."""
+    return label_transfers(spark, canonical_transfers(raw), out_dir, rules)
+
+
+def label_transfers(spark: SparkSession, t: DataFrame, out_dir: str,
+                    rules: RuleSet = PUBLISHED_RULES) -> dict[str, DataFrame]:
     """Label every address and report activity statistics.
 
     Writes under ``out_dir``:
@@ -33,7 +40,6 @@ def run_address_labels(spark: SparkSession, raw: DataFrame, out_dir: str,
 
     Returns the written tables as DataFrames keyed by those names.
     """
-    t = canonical_transfers(raw)
     features = classify.address_features(t, rules, keep_blank=True, activity=True)
     features.write.mode("errorifexists").parquet(f"{out_dir}/address_activity")
     activity = spark.read.parquet(f"{out_dir}/address_activity")
@@ -88,6 +94,11 @@ def daily_volume_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def run_payment_graph(spark: SparkSession, raw: DataFrame, out_dir: str,
                       top: int = 20) -> dict[str, DataFrame]:
+    """``graph_transfers`` for raw export rows."""
+    return graph_transfers(spark, canonical_transfers(raw), out_dir, top)
+
+
+def graph_transfers(spark: SparkSession, t: DataFrame, out_dir: str, top: int = 20) -> dict[str, DataFrame]:
     """Build the payment graph, write it, and write its reports.
 
     Writes ``edges``, ``degrees`` and ``vertices``; ``vertex_count``; ``top_in_degree``,
@@ -97,7 +108,7 @@ def run_payment_graph(spark: SparkSession, raw: DataFrame, out_dir: str,
     receive).  All edges are aggregated once, into ``degrees``; the reports on
     vertices read that table.
     """
-    g.graph_edges(canonical_transfers(raw)).write.mode("errorifexists").parquet(f"{out_dir}/edges")
+    g.graph_edges(t).write.mode("errorifexists").parquet(f"{out_dir}/edges")
     e = spark.read.parquet(f"{out_dir}/edges")
     g.degrees(e).write.mode("errorifexists").parquet(f"{out_dir}/degrees")
     d = spark.read.parquet(f"{out_dir}/degrees")
@@ -124,3 +135,37 @@ def payment_graph_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Build the payment graph and its reports; returns the degree profile."""
     target = out_dir or shared_dir(spark, "payment-graph")
     return run_payment_graph(spark, read_ledger(spark, tables_dir), target)["degree_profile"]
+
+
+def run_export_analysis(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """All published analyses of a set of export files, from one parse of their lines.
+
+    Malformed lines are quarantined.  Lines whose day is no date are left out
+    of the daily report only; labels and graph ignore days.  Writes the parsed
+    lines, the label tables (``labels``), the daily ``report`` and the graph's
+    tables (``graph``) under ``out_dir``.
+    """
+    parsed = run_ingest(spark, lines, out_dir)
+    labels = label_transfers(spark, parsed["counted"], f"{out_dir}/labels")
+    daily.daily_report(parsed["transfers"]).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/report")
+    graph = graph_transfers(spark, parsed["counted"], f"{out_dir}/graph")
+    return {"quarantine": parsed["quarantine"], "labels": labels["labels"],
+            "report": spark.read.parquet(f"{out_dir}/report"), "vertices": graph["vertices"], "edges": graph["edges"]}
+
+
+def export_files_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labels, daily report and payment graph of a set of export files; returns the label table."""
+    target = out_dir or shared_dir(spark, "export-analysis")
+    return run_export_analysis(spark, read_table(spark, tables_dir, "export_lines"), target)["labels"]
+
+
+def class_changes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many addresses changed class, appeared or vanished between the ledger and later export files.
+
+    Writes both label tables; returns ``(old_class, new_class, addresses)``.
+    """
+    target = out_dir or shared_dir(spark, "class-changes")
+    old = label_transfers(spark, canonical_transfers(read_ledger(spark, tables_dir)), f"{target}/old")["labels"]
+    later = run_ingest(spark, read_table(spark, tables_dir, "export_lines"), f"{target}/new")
+    new = label_transfers(spark, later["counted"], f"{target}/new/labels")["labels"]
+    return classify.class_changes(old, new)

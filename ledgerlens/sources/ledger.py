@@ -95,7 +95,7 @@ canonical AS (
     nullif(outputs_output_pubkey_base58, '') AS receipt_address,
     CASE WHEN regexp_full_match(trim(outputs_output_satoshis, ' '), '-?[0-9]+')
          THEN try_cast(trim(outputs_output_satoshis, ' ') AS BIGINT) END AS satoshis,
-    source_file
+    source_file, transaction_id
   FROM ledger_rows
   WHERE DTime <> 'DTime'
 )"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ledger_rows", "export_lines", "address_tags", "class_rules")
+TABLES = ("ledger_rows", "export_lines", "address_tags", "class_rules", "transaction_blocks")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -22,10 +22,11 @@ from ledgerlens.plans import (
     jobs,
     quality,
     tags,
+    timeline,
     transfers,
 )
 
-MODULES = (transfers, activity, classes, daily, graph, quality, tags, files, incremental)
+MODULES = (transfers, activity, classes, daily, graph, quality, tags, files, incremental, timeline)
 
 
 def _pairs():
