@@ -196,17 +196,22 @@ def best_languages(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITC
     return path
 
 
+# Characters of words whose scores a worker remembers.
+CACHE_CHARS = 3_000_000
+
+
 class SpanFinder:
     """Predicts texts with a model, remembering the scores of words it has seen."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self._known = model, {}
+        self.model, self._known, self._chars = model, {}, 0
         self._table = np.zeros((0, len(model.languages)), np.float32)
         self._short = self._table
         self._letters = self._trigrams = np.zeros(0, np.int64)
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._known) > 500_000:
+        if self._chars > CACHE_CHARS:
+            self._chars = 0
             self._known, self._table, self._short = {}, self._table[:0], self._short[:0]
             self._letters, self._trigrams = self._letters[:0], self._trigrams[:0]
             new = list(words)
@@ -214,6 +219,7 @@ class SpanFinder:
             new = list(words - self._known.keys())
         if new:
             plain = [letters(w) for w in new]
+            self._chars += sum(map(len, new))
             self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
             sizes = np.array([len(w) for w in plain])
             # Pieces without letters say nothing.

@@ -40,8 +40,10 @@ SYMBOL = 50
 ROUNDS = PASSAGE // SYMBOL
 # Passages in a stretch at most: as many as can hold one anchor.
 LONGEST = PASSAGE - ANCHOR + 1
-# Bytes of stretches that a task sorts and merges at a time, and their shards.
-BLOCK_BYTES = 4_000_000
+# Bytes of text in which a task looks for stretches at a time.
+SLICE_BYTES = 1_000_000
+# Most bytes of stretches that a task sorts and merges at a time, and their shards.
+BLOCK_BYTES = 2_000_000
 SHARDS = 4
 
 _U = np.uint64
@@ -215,30 +217,43 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def _slices(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Rows, offsets and bytes of texts, about ``SLICE_BYTES`` at a time.
+
+    A long text comes in several parts, which overlap so that each of its
+    passages lies whole in one of them.
+    """
+    rows, offsets, parts, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        data = text.as_py() or b""
+        for at in range(0, max(1, len(data) - PASSAGE + 1), SLICE_BYTES):
+            rows.append(row)
+            offsets.append(at)
+            parts.append(data[at:at + SLICE_BYTES + PASSAGE - 1])
+            size += len(parts[-1])
+            if size >= SLICE_BYTES:
+                yield rows, offsets, parts
+                rows, offsets, parts, size = [], [], [], 0
+    if rows:
+        yield rows, offsets, parts
+
+
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from xxhash import xxh3_64_intdigest
 
     for batch in batches:
         keys, hashes, texts = batch.column(0), batch.column(1), batch.column(2).cast(pa.binary())
-        at = 0
-        while at < len(texts):
-            stop, size = at, 0
-            while stop < len(texts) and size < 2_000_000:
-                size += len(texts[stop].as_py() or b"")
-                stop += 1
-            own = [t or b"" for t in texts[at:stop].to_pylist()]
-            data = b"".join(own)
-            sizes = np.array([len(t) for t in own], np.int64)
+        for rows, offsets, own in _slices(texts):
+            data, sizes = b"".join(own), np.array([len(t) for t in own], np.int64)
             doc, start, count, anchor, again = stretches(np.frombuffer(data, np.uint8), sizes)
             begin = start + (np.cumsum(sizes) - sizes)[doc]
             content = np.array([xxh3_64_intdigest(data[a:b]) for a, b in
                                 zip(begin.tolist(), (begin + count + PASSAGE - 1).tolist())], _U)
+            row = pa.array(np.array(rows, np.int64)[doc])
             yield pa.RecordBatch.from_arrays(
-                [keys[at:stop].take(pa.array(doc)), hashes[at:stop].take(pa.array(doc)),
-                 pa.array(start, pa.int64()), pa.array(count, pa.int64()),
-                 pa.array(anchor, pa.int64()), pa.array(content.view(np.int64), pa.int64()), pa.array(again)],
-                ["key", "hash", "start", "passages", "anchor", "content", "again"])
-            at = stop
+                [keys.take(row), hashes.take(row), pa.array(start + np.array(offsets, np.int64)[doc]),
+                 pa.array(count, pa.int64()), pa.array(anchor, pa.int64()), pa.array(content.view(np.int64), pa.int64()),
+                 pa.array(again)], ["key", "hash", "start", "passages", "anchor", "content", "again"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +269,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = text[x["start"]:x["start"] + x["passages"] + PASSAGE - 1]
                 rows.append({"anchor": x["anchor"], "content": x["content"], "copies": x["copies"], "part": part})
                 size += len(part)
-            if size > 8_000_000:
+            if size > BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -265,7 +280,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     names = ["anchor", "content", "low", "high"]
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        merged = MergedTransforms([r[3] for r in rows], np.array([r[2] for r in rows], np.int64))
+        # More than one copy is as good as two.
+        merged = MergedTransforms([r[3] for r in rows], np.array([min(r[2], 2) for r in rows], np.int8))
         starts, ends = _runs(merged.repeated())
         owner = np.searchsorted(merged.ends, starts, side="right")
         begin = np.append(0, merged.ends)[owner]
@@ -275,14 +291,17 @@ def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(starts - begin, pa.int64()), pa.array(ends - begin + PASSAGE - 1, pa.int64())], names)
 
     rows: list[tuple] = []
-    size = 0
+    size = first = 0  # bytes in ``rows``, and where the rows of the last anchor begin
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             if rows and row[:2] == rows[-1][:2]:
                 continue  # rows of ``docs`` that are equal bring their stretches several times
-            if size >= BLOCK_BYTES and row[0] != rows[-1][0]:
-                yield settle(rows)
-                rows, size = [], 0
+            if rows and row[0] != rows[-1][0]:
+                first = len(rows)
+            if first and size + len(row[3]) > BLOCK_BYTES:
+                yield settle(rows[:first])
+                rows, first = rows[first:], 0
+                size = sum(len(r[3]) for r in rows)
             rows.append(row)
             size += len(row[3])
     if rows:
