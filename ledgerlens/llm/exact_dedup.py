@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import shared_dir
+from ledgerlens.operators.joins import hot_by_count, hot_key_join
 
 # Places of a filter: at most 64 MB as bits.
 MAX_PLACES = 1 << 29
@@ -48,7 +49,7 @@ def repeated_filter(digests: DataFrame, rows: int) -> tuple[DataFrame, int]:
     places count once if they are the same.
     """
     places = min(MAX_PLACES, max(ROW_BITS, 32 * rows))
-    hits = (digests.select(F.explode(F.array_distinct(_places(F.col("digest"), places))).alias("place"))
+    hits = (digests.select(F.explode(F.array_distinct(_places(F.col("__digest"), places))).alias("place"))
             .groupBy("place").count().filter("count > 1"))
     bitmaps = (hits.groupBy(F.bitmap_bucket_number("place").alias("part"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
@@ -56,11 +57,11 @@ def repeated_filter(digests: DataFrame, rows: int) -> tuple[DataFrame, int]:
 
 
 def may_repeat(rows: DataFrame, bitmaps: DataFrame, places: int) -> DataFrame:
-    """Adds ``may_repeat`` to rows with a ``digest``: false only where no other row has it.
+    """Adds ``__may_repeat`` to rows with a ``__digest``: false only where no other row has it.
 
     The filter is broadcast; its size is bounded by ``MAX_PLACES``.
     """
-    asked = rows.withColumn("__places", _places(F.col("digest"), places))
+    asked = rows.withColumn("__places", _places(F.col("__digest"), places))
     for i in (0, 1):
         place = F.col("__places")[i]
         side = F.broadcast(bitmaps.select(F.col("part").alias(f"__part{i}"), F.col("bits").alias(f"__bits{i}")))
@@ -70,13 +71,13 @@ def may_repeat(rows: DataFrame, bitmaps: DataFrame, places: int) -> DataFrame:
                  .withColumn(f"__hit{i}", F.coalesce(
                      F.getbit(byte.cast("int"), (position % 8).cast("int")) == 1, F.lit(False)))
                  .drop(f"__part{i}", f"__bits{i}"))
-    return asked.withColumn("may_repeat", F.col("__hit0") & F.col("__hit1")).drop("__places", "__hit0", "__hit1")
+    return asked.withColumn("__may_repeat", F.col("__hit0") & F.col("__hit1")).drop("__places", "__hit0", "__hit1")
 
 
 def _digest_table(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``(doc_id, digest)`` written to the shared folder, so that texts are read once."""
+    """``(doc_id, __digest)`` written to the shared folder, so that texts are read once."""
     path = shared_dir(spark, "digests")
-    docs.select("doc_id", text_digest(F.col("text")).alias("digest")).write.parquet(path)
+    docs.select("doc_id", text_digest(F.col("text")).alias("__digest")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -92,15 +93,17 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     digests = _digest_table(spark, docs)
     asked = may_repeat(digests, *repeated_filter(digests, digests.count()))
-    alone = asked.filter(~F.col("may_repeat")).select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
-    shared = asked.filter("may_repeat").drop("may_repeat")
-    # Partial counts shrink a hot group to one row per task; the join back has one row per group.
-    groups = shared.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    compared = shared.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    alone = asked.filter(~F.col("__may_repeat")).select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "__digest")
+    path = shared_dir(spark, "possible-copies")
+    asked.filter("__may_repeat").drop("__may_repeat").write.parquet(path)
+    shared = spark.read.parquet(path)
+    # Partial counts shrink a hot group to one row per task; it gets its result back by broadcast.
+    groups = shared.groupBy("__digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    compared = hot_key_join(shared, groups, "__digest", hot=hot_by_count(groups, "__digest", "group_size")).select("doc_id", "keep_id", "group_size", "__digest")
     return alone.unionByName(compared).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.col("digest").alias("text_sha256"))
+        F.col("__digest").alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -113,12 +116,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     spark, columns = docs.sparkSession, docs.columns
     digests = _digest_table(spark, docs)
     bitmaps, places = repeated_filter(digests, digests.count())
-    keep = (may_repeat(digests, bitmaps, places).filter("may_repeat")
-            .groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
-    asked = may_repeat(docs.withColumn("digest", text_digest(F.col("text"))), bitmaps, places)
-    alone = asked.filter(~F.col("may_repeat")).select(columns)
-    first = (asked.filter("may_repeat").alias("d")
-             .join(keep.alias("k"), (F.col("d.digest") == F.col("k.digest"))
+    keep = (may_repeat(digests, bitmaps, places).filter("__may_repeat")
+            .groupBy("__digest").agg(F.min("doc_id").alias("keep_id")))
+    asked = may_repeat(docs.withColumn("__digest", text_digest(F.col("text"))), bitmaps, places)
+    alone = asked.filter(~F.col("__may_repeat")).select(columns)
+    first = (asked.filter("__may_repeat").alias("d")
+             .join(keep.alias("k"), (F.col("d.__digest") == F.col("k.__digest"))
                    & F.col("d.doc_id").eqNullSafe(F.col("k.keep_id")), "left_semi")
-             .dropDuplicates(["digest"]).select(columns))
+             .dropDuplicates(["__digest"]).select(columns))
     return alone.unionByName(first)

@@ -2,9 +2,9 @@
 
 A block replaces its frequent pairs of neighbouring ids by new symbols, again
 and again, until new symbols stop paying or the symbol space is used up.  It
-stores the remaining symbols, the rules, and where each document starts.  The
-length every symbol expands to gives the place of any id without decoding
-what lies before it.
+stores the remaining symbols, the rules with the lengths they expand to, and
+where each document starts.  Those lengths give the place of any id without
+decoding what lies before it.
 
 Blocks are rows of a Parquet table:
 
@@ -13,9 +13,11 @@ Blocks are rows of a Parquet table:
 ``block``      int         Position of the block within its shard
 ``before``     long        Ids of the same shard before the block
 ``n_ids``      long        Ids in the block
-``doc_ids``    binary      Document ids, signed 64-bit
+``no_ids``     int         Documents at the block's start that have no id
+``doc_ids``    binary      Document ids, signed 64-bit; 0 for those without
 ``doc_sizes``  binary      Ids per document, unsigned 32-bit
 ``rules``      binary      Left and right symbol of each rule, unsigned 32-bit
+``rule_sizes`` binary      Ids that each rule expands to, unsigned 32-bit
 ``first_rule`` long        Symbol of the first rule; smaller symbols are ids
 ``symbols``    binary      The compressed sequence, unsigned 16- or 32-bit
 ``width``      int         Bytes per stored symbol
@@ -35,13 +37,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.pieces import library_encoder, ragged_positions, text_slices
+from ledgerlens.llm.pieces import library_encoder, text_slices
 
-BLOCK_SCHEMA = ("shard int, block int, before long, n_ids long, doc_ids binary, doc_sizes binary, "
-                "rules binary, first_rule long, symbols binary, width int")
+BLOCK_SCHEMA = ("shard int, block int, before long, n_ids long, no_ids int, doc_ids binary, doc_sizes binary, "
+                "rules binary, rule_sizes binary, first_rule long, symbols binary, width int")
 _BLOCK_ARROW = pa.schema([
-    ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
-    ("doc_ids", pa.binary()), ("doc_sizes", pa.binary()), ("rules", pa.binary()), ("first_rule", pa.int64()),
+    ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("no_ids", pa.int32()),
+    ("doc_ids", pa.binary()), ("doc_sizes", pa.binary()), ("rules", pa.binary()), ("rule_sizes", pa.binary()), ("first_rule", pa.int64()),
     ("symbols", pa.binary()), ("width", pa.int32())])
 
 _BUCKETS = 1 << 20
@@ -65,7 +67,7 @@ def _frequent_pairs(seq: np.ndarray, least: int, most: int) -> tuple[np.ndarray,
 
 
 def compress(ids: np.ndarray, first_rule: int, symbols: int = 1 << 16,
-             least: int = 32, gain: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+             least: int = 32, gain: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules that expand to ``ids``.
 
     Each pass replaces every pair that occurs at least ``least`` times, giving
@@ -93,37 +95,40 @@ def compress(ids: np.ndarray, first_rule: int, symbols: int = 1 << 16,
     return seq, np.concatenate(rules) if rules else np.zeros((0, 2), np.uint32)
 
 
+def rule_sizes(rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """How many ids each rule expands to; a rule holds ids and earlier rules only."""
+    sizes = np.zeros(len(rules), np.int64)
+    while len(open_ := np.flatnonzero(sizes == 0)):
+        inner = rules[open_].astype(np.int64) - first_rule
+        parts = np.where(inner >= 0, sizes[np.maximum(inner, 0)], 1)
+        done = (parts > 0).all(axis=1)
+        sizes[open_[done]] = parts[done].sum(axis=1)
+    return sizes
+
+
 class Grammar:
-    """Reads ids back from a compressed sequence, whole or by position."""
-
-    def __init__(self, symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> None:
-        self.symbols, self.first_rule = symbols.astype(np.int64), first_rule
-        text = np.arange(first_rule, first_rule + len(rules))
-        owner = np.arange(len(rules))
-        while (deep := text >= first_rule).any():  # one level of the rules at a time
-            times = 1 + deep
-            at = np.cumsum(times) - times
-            pair = rules[text[deep] - first_rule]
-            text, owner = np.repeat(text, times), np.repeat(owner, times)
-            text[at[deep]], text[at[deep] + 1] = pair[:, 0], pair[:, 1]
-        self.texts = text
-        self.sizes = np.bincount(owner, minlength=len(rules))
-        self.starts = np.cumsum(self.sizes) - self.sizes
+    """Reads ids back from a compressed sequence, whole or by position.
+
+    ``sizes`` are the lengths the rules expand to.  They tell where every
+    symbol's ids lie, so a read expands only the symbols it needs.
+    """
+
+    def __init__(self, symbols: np.ndarray, rules: np.ndarray, first_rule: int, sizes: np.ndarray) -> None:
+        self.symbols, self.rules, self.first_rule = symbols.astype(np.int64), rules, first_rule
         rule = self.symbols - first_rule
         lengths = np.ones(len(self.symbols), np.int64)
-        lengths[rule >= 0] = self.sizes[rule[rule >= 0]]
+        lengths[rule >= 0] = sizes[rule[rule >= 0]]
         self.ends = np.cumsum(lengths)
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
-        deep = symbols >= self.first_rule
-        rule = symbols[deep] - self.first_rule
-        lengths = np.ones(len(symbols), np.int64)
-        lengths[deep] = self.sizes[rule]
-        at = np.cumsum(lengths) - lengths
-        out = np.repeat(symbols, lengths)
-        run = self.sizes[rule]
-        out[ragged_positions(at[deep], run)] = self.texts[ragged_positions(self.starts[rule], run)]
-        return out.astype(np.uint32)
+        while len(deep := np.flatnonzero(symbols >= self.first_rule)):  # one level of the rules at a time
+            times = np.ones(len(symbols), np.int64)
+            times[deep] = 2
+            pair = self.rules[symbols[deep] - self.first_rule]
+            symbols = np.repeat(symbols, times)
+            at = deep + np.arange(len(deep))
+            symbols[at], symbols[at + 1] = pair[:, 0], pair[:, 1]
+        return symbols.astype(np.uint32)
 
     def read(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop``, expanding only the symbols that cover them."""
@@ -135,16 +140,18 @@ class Grammar:
         return self._expand(self.symbols[first:last + 1])[start - skipped:stop - skipped]
 
 
-def _block(shard: int, number: int, before: int, docs: list[int], sizes: list[int],
+def _block(shard: int, number: int, before: int, docs: list[int | None], sizes: list[int],
            ids: bytes, first_rule: int) -> pa.RecordBatch:
     all_ids = np.frombuffer(ids, "<u4")
     base = max(first_rule, int(all_ids.max()) + 1 if len(all_ids) else 0)
-    symbols, rules = compress(all_ids, base)
+    # Symbols fit 16 bits unless the vocabulary leaves them too little room.
+    symbols, rules = compress(all_ids, base, 1 << 16 if base < 60_000 else base + (1 << 16))
     width = 2 if base + len(rules) <= 1 << 16 else 4
     return pa.RecordBatch.from_pylist([{
         "shard": shard, "block": number, "before": before, "n_ids": len(all_ids),
-        "doc_ids": np.array(docs, "<i8").tobytes(), "doc_sizes": np.array(sizes, "<u4").tobytes(),
+        "no_ids": docs.count(None), "doc_ids": np.array([d or 0 for d in docs], "<i8").tobytes(), "doc_sizes": np.array(sizes, "<u4").tobytes(),
         "rules": rules.astype("<u4").tobytes(), "first_rule": base,
+        "rule_sizes": rule_sizes(rules, base).astype("<u4").tobytes(),
         "symbols": symbols.astype(f"<u{width}").tobytes(), "width": width}], _BLOCK_ARROW)
 
 
@@ -152,8 +159,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                        vocabulary: int = 50_257, block_ids: int = 2_000_000) -> None:
     """Write the ids of ``docs(doc_id, text)`` to ``path`` in ascending ``doc_id`` order.
 
-    NULL text counts as empty; ``end_id`` closes every document, and rows with
-    equal ``doc_id`` follow each other.  Other columns are ignored.  Range
+    NULL text counts as empty; ``end_id`` closes every document.  Rows with
+    equal ``doc_id`` follow each other, and rows without one come first.  Other columns are ignored.  Range
     partitioning orders the documents without a single task seeing them all.
     Blocks hold whole documents and about ``block_ids`` ids.
     """
@@ -187,7 +194,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 def read_grammar(row: dict) -> Grammar:
     """The grammar of one row of a block table."""
     return Grammar(np.frombuffer(row["symbols"], f"<u{row['width']}"),
-                   np.frombuffer(row["rules"], "<u4").reshape(-1, 2), row["first_rule"])
+                   np.frombuffer(row["rules"], "<u4").reshape(-1, 2), row["first_rule"],
+                   np.frombuffer(row["rule_sizes"], "<u4"))
 
 
 def read_documents(blocks: DataFrame) -> DataFrame:
@@ -207,7 +215,7 @@ def read_documents(blocks: DataFrame) -> DataFrame:
                 crcs = [zlib.crc32(ids[e - n:e].tobytes()) for e, n in zip(ends, sizes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(sizes), row["shard"], np.int32)),
-                     pa.array(np.frombuffer(row["doc_ids"], "<i8")),
+                     pa.array(np.frombuffer(row["doc_ids"], "<i8"), mask=np.arange(len(sizes)) < row["no_ids"]),
                      pa.array(ends - sizes + row["before"]), pa.array(sizes),
                      pa.array(crcs, pa.int64())],
                     ["shard", "doc_id", "start", "n_tokens", "ids_crc32"])

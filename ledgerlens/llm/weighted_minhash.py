@@ -319,7 +319,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; every column is kept.
 
-    Rows without a ``doc_id`` stay.
+    Rows without a ``doc_id`` are known by their text instead and give way to
+    rows that have one.  Those of equal text stay or go together.
     """
-    gone = near_duplicates(docs, least).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    by_text = F.lit(1 << 62) + F.xxhash64(F.col("text").cast("string")).bitwiseAND(F.lit((1 << 61) - 1))
+    known = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    gone = (near_duplicates(known.select(F.col("__id").alias("doc_id"), "text"), least)
+            .filter("not kept").select(F.col("doc_id").alias("__id")).distinct())
+    return known.join(gone, "__id", "left_anti").select(docs.columns)

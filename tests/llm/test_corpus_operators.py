@@ -81,11 +81,23 @@ def test_grammar_reads_any_range():
     ids = np.random.default_rng(3).integers(0, 6, 50_000).astype(np.uint32)
     symbols, rules = grammar.compress(ids, 50_257)
     assert len(rules) and len(symbols) < len(ids) / 2
-    read = grammar.Grammar(symbols, rules, 50_257).read
+    read = grammar.Grammar(symbols, rules, 50_257, grammar.rule_sizes(rules, 50_257)).read
     assert (read(0, len(ids)) == ids).all() and len(read(5, 5)) == 0
     assert all((read(i, i + 77) == ids[i:i + 77]).all() for i in range(0, 49_000, 613))
 
 
+def test_large_vocabularies_get_rules_and_rows_without_id_come_first(spark, tmp_path):
+    rows = [(3, "a b " * 500), (None, "no id"), (None, None), (1, "x")]
+    path = str(tmp_path / "blocks")
+    grammar.write_token_blocks(spark.createDataFrame(rows, "doc_id long, text string"), path, default_tokenizer(),
+                               vocabulary=100_000)
+    blocks = spark.read.parquet(path)
+    assert any(r.rules for r in blocks.collect())
+    found = grammar.read_documents(blocks).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 1, 3]
+    assert sorted(r.n_tokens for r in found[:2]) == [1, 1 + len(library_ids(["no id"])[0])]
+
+
 def test_token_files_are_in_document_order(spark, docs, texts, tmp_path):
     path = str(tmp_path / "blocks")
     grammar.write_token_blocks(docs, path, default_tokenizer(), block_ids=300)
@@ -132,6 +144,46 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {normal.index(t) for t in normal}
 
 
+def test_columns_with_names_used_inside_keep_their_values(spark):
+    rows = [(1, "a", "mine", False), (2, "a", "other", True), (3, "b", "third", True)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, digest string, may_repeat boolean")
+    assert {tuple(r) for r in exact_dedup.drop_copies(frame).collect()} == {rows[0], rows[2]}
+
+
+def test_near_copies_without_id_keep_one_whole_text(spark):
+    text = prose(4, 300).split()
+    rows = [(None, " ".join(text)), (None, " ".join([*text[:150], "changed", *text[151:]])), (None, prose(5, 100))]
+    kept = weighted_minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = sorted(len(r.text) for r in repeated_text.remove_repeats(kept).collect())
+    assert len(left) == 2 and left[0] == len(rows[2][1]) and left[1] in (len(rows[0][1]), len(rows[1][1]))
+
+
+def test_long_texts_are_cut_into_overlapping_parts(monkeypatch):
+    """Every passage of a long text lies in one stretch, wherever the text is cut."""
+    monkeypatch.setattr(repeated_text, "SLICE_BYTES", 700)
+    text = prose(3, 900)
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([5, 6]), pa.array(["short", text])],
+                                       names=["key", "hash", "text"])
+    found = pa.Table.from_batches(repeated_text._find_stretches(iter([batch]))).to_pylist()
+    starts = sorted(i for r in found for i in range(r["start"], r["start"] + r["passages"]))
+    assert starts == list(range(len(text) - 199)) and {r["key"] for r in found} == {2}
+
+
+def test_merged_blocks_stay_below_their_limit(monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 5_000)
+    sizes, transforms = [], repeated_text.MergedTransforms
+
+    def measured(parts, weights):
+        sizes.append(sum(map(len, parts)))
+        return transforms(parts, weights)
+
+    monkeypatch.setattr(repeated_text, "MergedTransforms", measured)
+    rows = [(i // 3, i, 1, prose(i % 50, 60)[:300].encode()) for i in range(90)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["anchor", "content", "copies", "part"])
+    assert sum(b.num_rows for b in repeated_text._find_repeats(iter([batch]))) == 0
+    assert max(sizes) <= 5_000 and sum(sizes) == sum(len(r[3]) for r in rows)
+
+
 def test_repeated_rows_keep_their_text_once(spark):
     """A table appended to itself, with and without ids, passes all stages that drop repeated text."""
     rows = [(i if i < 4 else None, prose(i + 50, 120)) for i in range(6)] + [(9, None), (None, None)]
