@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
 # Projected dimensions, and the chance that a true neighbour passes the stopping test.
-DIMENSIONS = 10
-CONFIDENCE = 0.99
-LEAF = 64
+DIMENSIONS = 24
+CONFIDENCE = 0.85
+LEAF = 256
+# Leaves verified before the first stopping test.
+FIRST_LEAVES = 3
 # Candidates and queries that meet in one task.
 INDEX_BLOCK = 25_000
 QUERY_BLOCK = 5_000
@@ -37,11 +39,15 @@ def chi_square_quantile(p: float, freedom: int) -> float:
 
 
 class ProjectionTree:
-    """A kd-tree over projected vectors, kept as its leaves and their boxes."""
+    """A kd-tree over projected vectors, kept as its leaves and their boxes.
+
+    Vectors are stored leaf by leaf; ``order`` gives their original places.
+    """
 
     def __init__(self, vectors: np.ndarray, seed: int = 7) -> None:
-        self.length = float(np.sqrt((vectors**2).sum(axis=1).max()))
-        rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0))
+        squares = (vectors**2).sum(axis=1)
+        self.length = float(squares.max())
+        rest = np.sqrt(np.maximum(self.length - squares, 0))
         self.weights = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, DIMENSIONS))
         points = np.column_stack([vectors, rest]) @ self.weights
         leaves, open_nodes = [], [np.arange(len(vectors))]
@@ -54,29 +60,60 @@ class ProjectionTree:
             axis = int(np.argmax(np.ptp(own, axis=0)))
             half = np.argpartition(own[:, axis], len(node) // 2)  # halves equal points too
             open_nodes += [node[half[:len(node) // 2]], node[half[len(node) // 2:]]]
-        self.leaves = leaves
+        self.order = np.concatenate(leaves)
+        self.leaf = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
         self.low = np.array([points[x].min(axis=0) for x in leaves])
         self.high = np.array([points[x].max(axis=0) for x in leaves])
-        self.vectors = vectors
+        self.vectors, self.points = vectors[self.order], points[self.order]
+        self.norms = (self.points**2).sum(axis=1)
+        self.verified = 0  # inner products computed so far
 
     def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the ``k`` nearest, ties to smaller ids, without ``own``."""
+        """Positions and inner products of the ``k`` nearest, ties to smaller ids, without ``own``.
+
+        The leaves nearest in the projection are verified first.  A candidate
+        is passed over once a vector nearer than the worst result so far would
+        hardly lie as far out in the projection as it does.
+        """
         place = np.append(query, 0.0) @ self.weights
         gap = np.maximum(self.low - place, 0) + np.maximum(place - self.high, 0)
-        bound = (gap**2).sum(axis=1)
-        order = np.argsort(bound)
+        box = (gap**2).sum(axis=1)
         limit = chi_square_quantile(CONFIDENCE, DIMENSIONS)
-        base = float(query @ query) + self.length**2
-        found, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        while done < len(order):
-            if len(found) == k and bound[order[done]] > limit * max(base - 2 * scores[-1], 0):
-                break
-            more = np.concatenate([self.leaves[i] for i in order[done:done + step]])
-            more = more[ids[more] != own]
-            found, scores = np.append(found, more), np.append(scores, self.vectors[more] @ query)
+        base = float(query @ query) + self.length
+        found, scores = np.zeros(0, np.int64), np.zeros(0)
+
+        def reach() -> float:
+            """How far out in the projection a result may still lie."""
+            return limit * max(base - 2 * scores[-1], 0) if len(scores) == k else np.inf
+
+        def verify(more: np.ndarray) -> None:
+            nonlocal found, scores
+            self.verified += len(more)
+            products = self.vectors[more] @ query
+            if len(scores) == k:
+                near = products >= scores[-1]
+                more, products = more[near], products[near]
+            more = self.order[more]
+            other = ids[more] != own
+            found, scores = np.append(found, more[other]), np.append(scores, products[other])
             best = np.lexsort((ids[found], -scores))[:k]
             found, scores = found[best], scores[best]
-            done, step = done + step, step * 2
+
+        near = np.zeros(len(box), bool)
+        near[np.argsort(box)[:FIRST_LEAVES]] = True
+        verify(np.flatnonzero(near[self.leaf]))
+        open_ = ~near & (box <= reach())
+        waiting = np.flatnonzero(open_[self.leaf])
+        if open_.mean() > 0.3:  # reading all points in a row is faster than picking many of them
+            distance = (self.norms - 2 * (self.points @ place))[waiting] + place @ place
+        else:
+            distance = self.norms[waiting] - 2 * (self.points[waiting] @ place) + place @ place
+        # Nearest projections first, in steps that each tighten the reach for the next.
+        done = -np.inf
+        for part in (0.3, 0.6, 1.0):
+            far = part * reach() if len(scores) == k else np.inf
+            verify(waiting[(distance > done) & (distance <= far)])
+            done = max(done, far)
         return found, scores
 
 

@@ -325,6 +325,22 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 200
 
 
+def test_index_skips_most_of_many_vectors():
+    """25,000 vectors without any clusters, the hardest case for an index."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(25_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    ids, tree, hits = np.arange(len(vectors)), nearest.ProjectionTree(vectors), 0
+    for q in range(0, 25_000, 250):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        found, own = tree.search(vectors[q], ids, q, 20)
+        assert np.allclose(own, scores[found], rtol=0, atol=1e-12) and (np.diff(own) <= 0).all()
+        hits += len(set(found.tolist()) & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 2000
+    assert tree.verified < 0.45 * 100 * len(vectors)
+
+
 def test_languages(spark):
     """Two made-up languages with letters of their own, and a text that mixes them."""
     rng = random.Random(2)
