@@ -15,6 +15,7 @@ import html
 import re
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 RECORD_SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, "
                  "content_type string, block_digest string, source_digest string, block binary, record binary")
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
+# Where parts that a browser doesn't show begin and end.
+_HIDDEN = re.compile(r"<(!--|(?:script|style|template|noscript|head)\b)", re.I)
+_SHOWN = re.compile(r"(--)>|</(script|style|template|noscript|head)\s*>", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|main|"
                     r"blockquote|pre|title|hr|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
@@ -40,12 +43,32 @@ def digest(data: bytes) -> str:
 
 
 def page_text(page: str) -> str:
-    """The visible text of an HTML page, one line per block, white space collapsed."""
-    page = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
+    """The visible text of an HTML page, one line per block, white space collapsed.
+
+    The time grows with the page's length only, however many tags are left open.
+    """
+    page = _without_hidden(page)
+    end = page.rfind(">") + 1  # no tag can begin behind the last one's end
+    page = _TAG.sub("", _BREAK.sub("\n", page[:end])) + page[end:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _without_hidden(page: str) -> str:
+    """A page without comments, scripts and the like; parts that never end stay."""
+    ends: dict[str, list[tuple[int, int]]] = {}
+    for end in _SHOWN.finditer(page):
+        ends.setdefault((end[1] or end[2]).lower(), []).append(end.span())
+    out, at = [], 0
+    for start in _HIDDEN.finditer(page):
+        own = ends.get(start[1].lower().removeprefix("!"), [])
+        after = bisect_left(own, (start.end(),))
+        if start.start() >= at and after < len(own):
+            out += [page[at:start.start()], " "]
+            at = own[after][1]
+    return "".join([*out, page[at:]])
+
+
 def split_response(block: bytes) -> tuple[str, bytes]:
     """HTTP headers and payload of a response; without an empty line, all is payload."""
     head, found, payload = block.partition(b"\r\n\r\n")

@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -381,6 +382,33 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 1, "MIT"), (101, 0, "CC-BY-NC")}
 
 
+def test_other_licences_are_unknown_and_sentences_are_nothing(spark):
+    other = ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is made available under the terms of the Eclipse Public License 2.0.",
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+             "hereby granted.", "Licensed under the Example Public License, version 7."]
+    known = {"This work is licensed under the GNU General Public License, version 3.": "GPL",
+             "Licensed under the Apache License, Version 2.0.": "Apache", "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+             "Licensed under CC BY 4.0.": "CC-BY", "All rights reserved.": "All rights reserved"}
+    plain = ["The copy of the License is free.", "He was granted a licence to drive.", "All is well in the public park."]
+    texts = [*other, *known, *plain, *(prose(i, 40) for i in range(60))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [sorted((r.text, r.family, r.probability) for r in license_scan.licence_notices(x).collect())
+             for x in (frame, frame.repartition(5))]
+    assert {(text, family) for text, family, _ in found[0]} == {(t, "unknown") for t in other} | set(known.items())
+    assert [x[:2] for x in found[0]] == [x[:2] for x in found[1]]
+
+
+def test_pages_of_open_tags_take_linear_time():
+    """Made-up pages of a megabyte whose tags never end."""
+    for tag in ("<script>", "<!--", "<a ", "</head ", "<p"):
+        started = time.process_time()
+        warc_derivatives.page_text(tag * (1_000_000 // len(tag)))
+        assert time.process_time() - started < 3
+    page = "a<!-- <script> -->b<SCRIPT x>c</b></script >d<style>e<head>f</head>g<!-- h"
+    assert warc_derivatives.page_text(page) == "a b de g<!-- h"
+
+
 def test_warc_records(spark):
     page = b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n<html><head><title>T</title></head><p>A &amp; b<script>x</script><p>c"
     rows = [("<urn:uuid:1>", "http://a.example/", "2018-09-01T00:00:00Z", page), (None, None, None, None)]
