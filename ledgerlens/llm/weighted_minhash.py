@@ -130,7 +130,7 @@ def _sign(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for part in text_slices(texts, 2_000_000):
+            for part in text_slices(texts, 700_000):
                 own = texts[part]
                 owner, elements, weights = shingles(own)
                 bands = band_hashes(signatures(owner, elements, weights, len(own)))
@@ -152,7 +152,7 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, left, right = (c.to_pylist() for c in batch.columns)
-            for part in text_slices(left, 1_000_000):
+            for part in text_slices(left, 500_000):
                 both = left[part] + right[part]
                 owner, elements, weights = shingles(both)
                 n = len(both) // 2
