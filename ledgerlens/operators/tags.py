@@ -7,10 +7,11 @@ conflicting labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.addresses import legs
+from ledgerlens.operators.joins import hot_key_join
 
 # Free-text labels (trimmed, lower-cased) and the kind each one means.
 LABEL_KINDS = {
@@ -96,3 +97,43 @@ def tagged_daily_flows(t: DataFrame, tagged: DataFrame) -> DataFrame:
         F.sum(F.when(into, F.col("_sum"))).alias("in_satoshis"),
         F.sum(F.when(out, F.col("_rows")).otherwise(0)).cast("bigint").alias("out_rows"),
         F.sum(F.when(out, F.col("_sum"))).alias("out_satoshis"))
+
+
+def screen_counterparties(t: DataFrame, blocks: DataFrame, tags: DataFrame) -> DataFrame:
+    """What was known of the parties of every transaction when it happened, and what is known now.
+
+    Returns ``(transaction_id, address, kind_then, kind_now)`` for every tagged
+    address that pays or receives in a transaction with a block time.
+    ``kind_then`` is the kind of its latest tag up to that time, NULL if there
+    was none; ``kind_now`` that of its latest tag of all.  Tags of the same time
+    go by ``tag_id``; tags without a kind are ignored, and tags without a time
+    count as older than all others and never as known then.
+
+    An exchange takes part in a large share of all transactions, so tags and
+    transactions of an address are put in order hour by hour; across hours one
+    row each is looked at.
+    """
+    hour = F.floor(F.unix_seconds("time") / 3600).alias("hour")
+    newest = F.max(F.struct("tag_id", "kind"))
+    known = (tags.select("address", F.col("tagged_at").alias("time"), "tag_id", normalize_label(F.col("label")).alias("kind"))
+             .where(F.col("address").isNotNull() & F.col("kind").isNotNull())
+             .groupBy("address", "time").agg(newest["kind"].alias("kind")))
+    times = blocks.where("block_time is not null").groupBy("transaction_id").agg(F.min("block_time").alias("time"))
+    parties = legs(t, transaction_id=F.col("transaction_id")).select("address", "transaction_id").distinct()
+    parties = hot_key_join(parties, known.select("address").distinct(), "address", "left_semi").join(times, "transaction_id")
+    events = (parties.select("address", hour, "time", "transaction_id", F.lit(None).cast("string").alias("kind"))
+              .unionByName(known.select("address", hour, "time", F.lit(None).cast("string").alias("transaction_id"), "kind")))
+    # A tag of the very second of a block comes before the block's transactions.
+    within = (Window.partitionBy("address", "hour").orderBy("time", F.col("kind").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    everything = Window.partitionBy("address").orderBy("hour")
+    hours = (events.groupBy("address", "hour")
+             .agg(F.max(F.when(F.col("kind").isNotNull(), F.struct("time", "kind")))["kind"].alias("kind"))
+             .select("address", "hour",
+                     F.last(F.when(F.col("hour").isNotNull(), F.col("kind")), ignorenulls=True)
+                     .over(everything.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+                     F.last("kind", ignorenulls=True)
+                     .over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("kind_now")))
+    return (events.withColumn("own", F.last("kind", ignorenulls=True).over(within)).where("transaction_id is not null")
+            .join(hours, ["address", "hour"])
+            .select("transaction_id", "address", F.coalesce("own", "before").alias("kind_then"), "kind_now"))

@@ -97,6 +97,46 @@ def coin_holding_times(t: DataFrame, blocks: DataFrame) -> DataFrame:
         (following["block_height"] - F.col("at.block_height")).alias("blocks_held"))
 
 
+def peel_chains(t: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Coin passed on through one-time addresses: ``(transaction_id, origin, hops)``.
+
+    A transaction continues an earlier one if it has a single payer that was
+    paid there, and that pays and is paid nowhere else.  ``origin`` is where
+    going back ends, ``hops`` steps away.  Transactions that continue none have
+    no row.
+
+    Each round doubles the steps taken back, so a chain of a million
+    transactions takes 20 rounds.
+    """
+    ensure_checkpoint_dir(t.sparkSession)
+    rows = _placed(t.select("transaction_id", "pay_address", "receipt_address").distinct(), blocks)
+    sides = rows.select("at", F.inline(F.array(
+        F.struct(F.col("pay_address").alias("address"), F.lit(True).alias("pays")),
+        F.struct(F.col("receipt_address").alias("address"), F.lit(False).alias("pays")))))
+    paid, received = F.when(F.col("pays"), F.col("at")), F.when(~F.col("pays"), F.col("at"))
+    # The only payment and the only receipt of an address are its first and its last.
+    once = (sides.where(names_owner("address")).groupBy("address")
+            .agg(F.min(paid).alias("at"), F.max(paid).alias("last_paid"),
+                 F.min(received).alias("since"), F.max(received).alias("last_received"))
+            .where((F.col("at") == F.col("last_paid")) & (F.col("since") == F.col("last_received"))
+                   & (F.col("since") < F.col("at"))))
+    # A missing payer counts as one more, so it never leaves a single payer.
+    payer = F.coalesce("pay_address", F.lit(""))
+    single = (rows.groupBy("at").agg(F.min(payer).alias("address"), F.max(payer).alias("other"))
+              .where(F.col("address") == F.col("other")).select("at", "address"))
+    steps = once.join(single, ["at", "address"]).select(
+        F.col("at.transaction_id").alias("transaction_id"), F.col("since.transaction_id").alias("origin"),
+        F.lit(1).cast("long").alias("hops")).checkpoint(eager=True)
+    while True:
+        further = steps.select(F.col("transaction_id").alias("origin"), F.col("origin").alias("up"), F.col("hops").alias("more"))
+        # Many transactions can continue the same one.
+        walked = hot_key_join(steps, further, "origin", "left").checkpoint(eager=True)
+        steps = walked.select("transaction_id", F.coalesce("up", "origin").alias("origin"),
+                              (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"))
+        if walked.where("up is not null").isEmpty():
+            return steps
+
+
 def payer_sessions(t: DataFrame, blocks: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Runs of payments without a quiet spell of more than ``gap`` seconds.
 

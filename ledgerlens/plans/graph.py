@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import addresses
+from ledgerlens.operators import addresses, circles, similarity
 from ledgerlens.operators import graph as g
 from ledgerlens.sources.ledger import CANONICAL_SQL, read_transfers
 
@@ -115,6 +115,16 @@ def casino_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.casino_hop_distance(_edges(spark, tables_dir))
 
 
+def circular_flow_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of addresses among which payments of at least 1 BTC can travel in a circle."""
+    return circles.circular_groups(g.filter_edges(_edges(spark, tables_dir)))
+
+
+def similar_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of addresses that pay largely the same receivers."""
+    return similarity.similar_payers(_edges(spark, tables_dir).where("src <> 'NaN' and dst <> 'NaN'"))
+
+
 EDGES_SQL = f"""{CANONICAL_SQL},
 edges AS (
   SELECT pay_address AS src, receipt_address AS dst, satoshis AS relationship FROM canonical
@@ -178,3 +188,11 @@ pairs AS (SELECT src, dst, count(*) AS n FROM edges WHERE src <> dst GROUP BY sr
 SELECT f.src AS a, f.dst AS b, CAST(f.n AS BIGINT) AS a_to_b, CAST(r.n AS BIGINT) AS b_to_a
 FROM pairs f JOIN pairs r ON f.src = r.dst AND f.dst = r.src
 WHERE f.src < f.dst"""
+
+SIMILAR_PAYERS_SQL = f"""WITH {EDGES_SQL},
+links AS (SELECT DISTINCT src, dst FROM edges WHERE src <> 'NaN' AND dst <> 'NaN'),
+sizes AS (SELECT src, count(*) AS n FROM links GROUP BY src HAVING count(*) >= 3),
+pairs AS (SELECT x.src AS a, y.src AS b, count(*) AS shared FROM links x JOIN links y ON x.dst = y.dst AND x.src < y.src
+          GROUP BY 1, 2)
+SELECT a, b, CAST(shared AS BIGINT) AS shared, shared / (p.n + q.n - shared) AS similarity
+FROM pairs JOIN sizes p ON p.src = a JOIN sizes q ON q.src = b WHERE 2 * shared >= p.n + q.n - shared"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.config import shared_dir
 from ledgerlens.operators import classify, tags
 from ledgerlens.plans.classes import CLASSIFY_ADDRESSES_SQL
 from ledgerlens.sources.ledger import CANONICAL_SQL, read_table, read_transfers
@@ -42,6 +43,23 @@ def rule_vs_tag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.rule_vs_tag_agreement(labels, tags.tag_consensus(_tags(spark, tables_dir)))
 
 
+def counterparty_screening_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen the parties of every transaction against the tags of its time.
+
+    Writes ``screening``, which is returned, and ``changed``: its rows whose
+    party is judged differently today.
+    """
+    target = out_dir or shared_dir(spark, "counterparty-screening")
+    screened = tags.screen_counterparties(
+        read_transfers(spark, tables_dir, keep=["transaction_id"]),
+        read_table(spark, tables_dir, "transaction_blocks"), _tags(spark, tables_dir))
+    screened.write.mode("errorifexists").parquet(f"{target}/screening")
+    written = spark.read.parquet(f"{target}/screening")
+    (written.where(~F.col("kind_then").eqNullSafe(F.col("kind_now")))
+     .write.mode("errorifexists").parquet(f"{target}/changed"))
+    return written
+
+
 _KINDS_SQL = r"""
 kinds AS (
   SELECT tag_id, address, source, tagged_at,
@@ -89,3 +107,15 @@ SELECT date,
   CAST(count(*) FILTER (WHERE NOT into_) AS BIGINT) AS out_rows,
   CAST(sum(satoshis) FILTER (WHERE NOT into_) AS BIGINT) AS out_satoshis
 FROM flows GROUP BY date"""
+
+COUNTERPARTY_SCREENING_JOB_SQL = f"""WITH {_KINDS_SQL}, {CANONICAL_SQL},
+known AS (SELECT * FROM kinds WHERE kind IS NOT NULL),
+parties AS (
+  SELECT DISTINCT transaction_id, address, block_time
+  FROM (SELECT transaction_id, pay_address AS address FROM canonical
+        UNION ALL SELECT transaction_id, receipt_address FROM canonical)
+  JOIN transaction_blocks USING (transaction_id))
+SELECT transaction_id, address,
+       arg_max(kind, (tagged_at, tag_id)) FILTER (tagged_at <= block_time) AS kind_then,
+       arg_max(kind, (tagged_at, tag_id)) AS kind_now
+FROM parties JOIN known USING (address) GROUP BY 1, 2"""

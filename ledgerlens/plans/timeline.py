@@ -24,6 +24,11 @@ def coin_holding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.coin_holding_times(*_tables(spark, tables_dir))
 
 
+def peel_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where chains of payments through one-time addresses began."""
+    return timeline.peel_chains(*_tables(spark, tables_dir))
+
+
 def payer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each address's payments in bursts parted by more than six quiet hours."""
     return timeline.payer_sessions(*_tables(spark, tables_dir))
@@ -57,6 +62,20 @@ following AS (
 SELECT address, transaction_id, next.t AS next_payment, CAST(next.h - h AS BIGINT) AS blocks_held
 FROM following WHERE receives"""
 
+PEEL_CHAINS_SQL = f"""WITH RECURSIVE {CANONICAL_SQL},
+placed AS (SELECT transaction_id AS t, pay_address, receipt_address, block_height AS h, block_position AS p
+           FROM canonical JOIN transaction_blocks USING (transaction_id)),
+single AS (SELECT t, min(pay_address) AS address FROM placed GROUP BY t
+           HAVING count(pay_address) = count(*) AND count(DISTINCT pay_address) = 1),
+payers AS (SELECT pay_address AS address, min(t) AS t, min((h, p, t)) AS spent FROM placed
+           WHERE pay_address NOT IN ('null', 'NaN') GROUP BY 1 HAVING count(DISTINCT t) = 1),
+receivers AS (SELECT receipt_address AS address, min(t) AS parent, min((h, p, t)) AS since FROM placed
+              GROUP BY 1 HAVING count(DISTINCT t) = 1),
+steps AS (SELECT t, parent FROM single JOIN payers USING (t, address) JOIN receivers USING (address) WHERE since < spent),
+walk AS (SELECT t, parent AS origin, 1 AS hops FROM steps
+         UNION ALL SELECT w.t, s.parent, hops + 1 FROM walk w JOIN steps s ON s.t = w.origin)
+SELECT t AS transaction_id, arg_max(origin, hops) AS origin, CAST(max(hops) AS BIGINT) AS hops FROM walk GROUP BY t"""
+
 PAYER_SESSIONS_SQL = f"""WITH {CANONICAL_SQL},
 payments AS (
   SELECT DISTINCT pay_address AS address, transaction_id, block_time
