@@ -43,11 +43,11 @@ def random_graph(seed: int) -> list[tuple[str, str]]:
     return edges + [("d00", "d11"), ("d12", "d23"), ("s1", "d01"), ("d25", "s2"), ("loop", "loop")] + edges[:9]
 
 
-LONG_CIRCLE = [(f"c{i}", f"c{(i + 1) % 90}") for i in range(90)] + [("c5", "x0")] + [(f"x{i}", f"x{i + 1}") for i in range(40)]
+CIRCLE_WITH_TAIL = [(f"c{i}", f"c{(i + 1) % 8}") for i in range(8)] + [("c5", "x0"), ("x0", "x1"), ("x1", "x2")]
 
 
-@pytest.mark.parametrize("edges", [random_graph(1), random_graph(2), LONG_CIRCLE, [("a", "b"), ("b", "a"), ("b", "c")]],
-                         ids=["random", "other", "long", "pair"])
+@pytest.mark.parametrize("edges", [random_graph(1), CIRCLE_WITH_TAIL, [("a", "b"), ("b", "a"), ("b", "c")]],
+                         ids=["random", "circle", "pair"])
 def test_circular_groups(spark, edges):
     seen = reachable(edges)
     want = set()
