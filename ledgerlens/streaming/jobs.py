@@ -5,9 +5,8 @@ micro-batch by default, oldest first) and keeps its running state in
 Spark's checkpointed state store.  The aggregating jobs add each micro-batch
 to a ``StepTable``; a replayed batch that is already committed is skipped, and
 one that a crash left half written is written again, so nothing is lost or
-counted twice.  The
-alert job uses Spark's Parquet file sink, whose metadata log makes it
-exactly-once.  After a stop, starting the same job with the same
+counted twice.  The quarantine uses Spark's Parquet file sink, whose metadata
+log makes it exactly-once.  After a stop, starting the same job with the same
 checkpoint resumes where it left off: no file is counted twice or skipped.
 
 * ``daily volume`` - a running aggregate per day with no watermark, so late
@@ -18,9 +17,8 @@ checkpoint resumes where it left off: no file is counted twice or skipped.
   micro-batch emits the addresses whose counters changed with their
   re-derived class, appended to a log whose latest row per address is the
   current label.
-* ``large transfer alerts`` - streaming de-duplication on the transfer's
-  identity keeps every alert raised so far in state, so a re-exported row
-  raises nothing new.
+* ``large transfer alerts`` - every alert raised so far is kept in state with
+  its first shard, so a re-exported row raises nothing new.
 """
 
 from __future__ import annotations
@@ -174,27 +172,34 @@ def read_address_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 ALERT_KEY = ("transaction_id", "pay_address", "receipt_address", "satoshis")
 
 
+_ALERTS = "transaction_id string, pay_address string, receipt_address string, satoshis long, first_file string"
+
+
 def alert_stream(shards: DataFrame, min_satoshis: int = LARGE_EDGE_SATOSHIS) -> DataFrame:
-    """One row per transfer identity of at least ``min_satoshis``, first sighting only."""
+    """One row per transfer identity of at least ``min_satoshis``, with the smallest shard holding it.
+
+    State keeps each alert's first shard and the time of the micro-batch that
+    brought it.  Only alerts whose first shard came with the current
+    micro-batch are returned, so a re-exported row raises nothing new.
+    """
     rows = drop_repeated_headers(shards, column="DTime").select(
         "transaction_id",
         F.nullif(F.col("inputs_input_pubkey_base58"), F.lit("")).alias("pay_address"),
         F.nullif(F.col("outputs_output_pubkey_base58"), F.lit("")).alias("receipt_address"),
         parse_amount(F.col("outputs_output_satoshis")).alias("satoshis"),
-        F.col("source_file").alias("first_file"))
-    return rows.where(F.col("satoshis") >= F.lit(min_satoshis)).dropDuplicates(list(ALERT_KEY))
+        F.col("source_file").alias("file"), F.current_timestamp().alias("now"))
+    seen = rows.where(F.col("satoshis") >= F.lit(min_satoshis)).groupBy(*ALERT_KEY).agg(
+        F.min(F.struct("file", "now")).alias("first"), F.max("now").alias("latest"))
+    return seen.where(F.col("first.now") == F.col("latest")).select(*ALERT_KEY, F.col("first.file").alias("first_file"))
 
 
 def start_large_transfer_alerts(spark: SparkSession, input_dir: str, checkpoint: str,
                                 table_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Start the alert stream; new alerts are appended to the Parquet table ``table_dir``."""
-    writer = (alert_stream(read_shards(spark, input_dir)).writeStream.outputMode("append")
-              .format("parquet").option("path", table_dir)
-              .option("checkpointLocation", checkpoint).queryName("large_transfer_alerts"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the alert stream; new alerts are added to the ``StepTable`` in ``table_dir``."""
+    stream = alert_stream(read_shards(spark, input_dir))
+    return _start(stream, checkpoint, "update", _BatchWriter(table_dir), available_now, "large_transfer_alerts")
 
 
 def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every alert raised so far (files committed in the sink's metadata log only)."""
-    return spark.read.parquet(table_dir).select(*ALERT_KEY, "first_file")
+    """Every alert raised so far; a shard that arrives out of order may have moved its first file back."""
+    return StepTable(spark, table_dir).read(_ALERTS).groupBy(*ALERT_KEY).agg(F.min("first_file").alias("first_file"))

@@ -204,3 +204,25 @@ def test_half_written_stream_step_is_repeated(spark, tmp_path):
             _lose_commit(named, "rows")
     assert {r["date"]: r["count"] for r in jobs.read_daily_volume(spark, days).collect()} == expected
     assert _as_dict(jobs.read_address_labels(spark, named), "address") == labels
+
+
+def _stream_in_two_waves(spark, tmp_path, rows, start):
+    """Made-up shards for the test: the first two arrive together, the third after a restart."""
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in SHARD_COLUMNS))
+    later = F.col("source_file") >= "3.csv"
+    for wave in (raw.where(~later), raw.where(later)):
+        _write_shard_files(spark, wave, f"{tmp_path}/in")
+        start(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/ck", f"{tmp_path}/table").awaitTermination()
+    return StepTable(spark, f"{tmp_path}/table")
+
+
+def test_alerts_of_shards_read_together_name_the_first_shard(spark, tmp_path):
+    large, small = "100000000", "99999999"
+    rows = [("01/08/2018", "t", "a", "b", large, f) for f in ("2.csv", "1.csv", "3.csv")] + [
+        ("01/08/2018", "u", "", "b", large, "2.csv"), ("01/08/2018", "u", "", "b", large, "3.csv"),
+        ("01/08/2018", "v", "a", "b", large, "3.csv"), ("01/08/2018", "w", "a", "b", small, "1.csv")]
+    table = _stream_in_two_waves(spark, tmp_path, rows, jobs.start_large_transfer_alerts)
+    alerts = jobs.read_alerts(spark, table.path).orderBy("transaction_id").collect()
+    assert [(r["transaction_id"], r["pay_address"], r["first_file"]) for r in alerts] == [
+        ("t", "a", "1.csv"), ("u", None, "2.csv"), ("v", "a", "3.csv")]
+    assert table.read("transaction_id string").count() == 3  # each alert is written once
