@@ -1,7 +1,8 @@
 """Structured Streaming jobs over export shards arriving as files in a folder.
 
-Each job reads the shard folder with ``readStream`` (one file per
-micro-batch by default, oldest first) and keeps its running state in
+Each job reads the shard folder with ``readStream``, oldest files first, and
+takes as many files into a micro-batch as fit its size, so thousands of small
+shards cost no more rounds than a few large ones.  It keeps its running state in
 Spark's checkpointed state store.  The aggregating jobs add each micro-batch
 to a ``StepTable``; a replayed batch that is already committed is skipped, and
 one that a crash left half written is written again, so nothing is lost or
@@ -40,13 +41,22 @@ from ledgerlens.streaming.tables import StepTable, latest_rows
 RAW_SHARD_SCHEMA = StructType([StructField(c, StringType()) for c in (
     "DTime", "transaction_id", "inputs_input_pubkey_base58", "outputs_output_pubkey_base58",
     "outputs_output_satoshis", "source_file")])
+# Shard files that one micro-batch reads together.
+BYTES_PER_BATCH = 256 << 20
 
 
-def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int = 1,
-                schema: StructType = RAW_SHARD_SCHEMA, file_format: str = "parquet") -> DataFrame:
-    """Stream the shard files of ``input_dir``, oldest first."""
-    return (spark.readStream.format(file_format).schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).load(input_dir))
+def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int | None = None,
+                schema: StructType = RAW_SHARD_SCHEMA, file_format: str = "parquet",
+                bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream the shard files of ``input_dir``, oldest first.
+
+    A micro-batch takes files of up to ``bytes_per_batch`` together, and at
+    least one; with ``files_per_batch`` it takes that many instead.
+    """
+    stream = spark.readStream.format(file_format).schema(schema)
+    if files_per_batch is None:
+        return stream.option("maxBytesPerTrigger", bytes_per_batch).load(input_dir)
+    return stream.option("maxFilesPerTrigger", files_per_batch).load(input_dir)
 
 
 class _BatchWriter:

@@ -226,3 +226,12 @@ def test_alerts_of_shards_read_together_name_the_first_shard(spark, tmp_path):
     assert [(r["transaction_id"], r["pay_address"], r["first_file"]) for r in alerts] == [
         ("t", "a", "1.csv"), ("u", None, "2.csv"), ("v", "a", "3.csv")]
     assert table.read("transaction_id string").count() == 3  # each alert is written once
+    assert table.commits().count() == 2
+
+
+def test_daily_volume_reads_small_shards_together(spark, tmp_path):
+    rows = [(f"0{n}/08/2018", "t", "a", "b", "5", f"{f}.csv") for f in (1, 2, 3) for n in (1, f)]
+    table = _stream_in_two_waves(spark, tmp_path, rows, jobs.start_daily_volume)
+    got = jobs.read_daily_volume(spark, table.path).orderBy("date").collect()
+    assert [(r["date"].day, r["count"]) for r in got] == [(1, 4), (2, 1), (3, 1)]
+    assert table.commits().count() == 2  # one step for each arrival, not for each shard
