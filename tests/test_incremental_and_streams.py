@@ -235,3 +235,13 @@ def test_daily_volume_reads_small_shards_together(spark, tmp_path):
     got = jobs.read_daily_volume(spark, table.path).orderBy("date").collect()
     assert [(r["date"].day, r["count"]) for r in got] == [(1, 4), (2, 1), (3, 1)]
     assert table.commits().count() == 2  # one step for each arrival, not for each shard
+
+
+def test_labels_of_shards_read_together_are_revised(spark, tmp_path):
+    # An address pays and is paid little in two shards, then pays too often to be a person's.
+    rows = [("01/08/2018", "t", "a", "b", "5", "1.csv"), ("01/08/2018", "t", "b", "a", "5", "2.csv")] + [
+        ("02/08/2018", "t", "a", "b", "5", "3.csv")] * 6
+    table = _stream_in_two_waves(spark, tmp_path, rows, jobs.start_address_labels)
+    stored = table.read("address string, class string").where("address = 'a'").orderBy("number").collect()
+    assert [r["class"] for r in stored] == ["personal", "services_and_exchange"]
+    assert _as_dict(jobs.read_address_labels(spark, table.path), "address")["a"] == ("services_and_exchange",)
