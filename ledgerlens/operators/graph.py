@@ -278,6 +278,17 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return neighbours.unionByName(itself).distinct()
 
 
+def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` between numbers instead of ids, and the table ``(id, number)``."""
+    names = (pairs.select(F.explode(F.array("hi", "lo")).alias("id")).distinct()
+             .withColumn("number", F.monotonically_increasing_id()).checkpoint(eager=True))
+    for end in ("lo", "hi"):
+        pairs = (hot_key_join(pairs, names.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number")), end)
+                 .drop(end))
+    return pairs.select(F.greatest("hi_number", "lo_number").alias("hi"),
+                        F.least("hi_number", "lo_number").alias("lo")).checkpoint(eager=True), names
+
+
 def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
     """Connected components of the undirected graph: ``(id, component, size)``.
 
@@ -285,13 +296,14 @@ def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
     Uses the alternating large-star / small-star algorithm (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014), which needs
     O(log^2 n) rounds of joins and aggregates; it stops when the edge set is
-    a forest of stars centred on each component's minimum.
+    a forest of stars centred on each component's minimum.  The rounds work on
+    numbers, a quarter of the size of address texts.
     """
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
     if v is None:
         v = graph_vertices(e)
-    pairs = _undirected_pairs(e).checkpoint(eager=True)
+    pairs, names = _numbered(_undirected_pairs(e).checkpoint(eager=True))
     while True:
         pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
         ends = pairs.select(F.inline(F.array(
@@ -302,7 +314,10 @@ def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
         not_star = roles.where((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") >= 1)))
         if not not_star.limit(1).collect():
             break
-    parent = pairs.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    member = names.join(pairs.withColumnRenamed("hi", "number"), "number", "left").select(
+        "id", F.coalesce("lo", "number").alias("number")).checkpoint(eager=True)
+    named = member.groupBy("number").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members"))
+    parent = hot_key_join(member, named, "number", hot=hot_by_count(named, "number", "members")).select("id", "component")
     labelled = (v.select("id").join(parent, "id", "left")
                 .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -128,3 +128,13 @@ def test_hop_distance_matches_bfs(edges):
     expected = _hops(pairs, sources)
     got = {r["id"]: r["hops"] for r in graph.casino_hop_distance(edges).collect()}
     assert got == expected
+
+
+def test_components_are_found_on_numbers(spark):
+    links = spark.createDataFrame([("c", "a"), ("c", "b"), ("e", "d")], "hi string, lo string")
+    pairs, names = graph._numbered(links)
+    assert dict(pairs.dtypes) == {"hi": "bigint", "lo": "bigint"}
+    ids = {r["number"]: r["id"] for r in names.collect()}
+    assert sorted(ids.values()) == ["a", "b", "c", "d", "e"]
+    assert {frozenset((ids[r["hi"]], ids[r["lo"]])) for r in pairs.collect()} == {
+        frozenset("ca"), frozenset("cb"), frozenset("ed")}
