@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import EXCLUDED_REPORT_DATES
+from ledgerlens.config import EXCLUDED_REPORT_DATES, ensure_checkpoint_dir
 from ledgerlens.functions.parsing import to_btc
 from ledgerlens.operators.filters import exclude_dates
 from ledgerlens.operators.graph import connected_components
@@ -50,12 +50,18 @@ def wallet_flows(t: DataFrame, wallets: DataFrame) -> DataFrame:
     A receiver that never pays is a wallet of its own.  Change, which returns
     to the payer's wallet, is left out.
     """
-    paid = (t.where(names_owner("pay_address") & names_owner("receipt_address"))
-            .select("transaction_id", "pay_address", "receipt_address").distinct())
-    both = with_wallet(with_wallet(paid, wallets, "pay_address", "from_wallet"), wallets, "receipt_address", "own")
+    ensure_checkpoint_dir(t.sparkSession)
+    # All payers of a transaction share a wallet, so any of them tells it.  A number
+    # stands for the transaction from here on; it is kept, since it would change if computed again.
+    paid = (t.where(names_owner("pay_address") & names_owner("receipt_address")).groupBy("transaction_id")
+            .agg(F.min("pay_address").alias("payer"), F.collect_set("receipt_address").alias("receivers"))
+            .select(F.monotonically_increasing_id().alias("transaction"), "payer", "receivers").checkpoint(eager=True))
+    received = with_wallet(paid, wallets, "payer", "from_wallet").select(
+        "transaction", "from_wallet", F.explode("receivers").alias("receipt_address"))
+    both = with_wallet(received, wallets, "receipt_address", "own")
     return (both.withColumn("to_wallet", F.coalesce("own", "receipt_address"))
             .where(F.col("from_wallet") != F.col("to_wallet"))
-            .select("from_wallet", "to_wallet", "transaction_id").distinct()
+            .select("from_wallet", "to_wallet", "transaction").distinct()
             .groupBy("from_wallet", "to_wallet").agg(F.count(F.lit(1)).alias("transactions")))
 
 

@@ -232,3 +232,17 @@ def test_empty_tables(spark):
     for found in (timeline.coin_arrival(t, blocks), timeline.coin_holding_times(t, blocks), wallets.wallet_clusters(t),
                   timeline.payer_sessions(t, blocks), timeline.address_first_seen(t, blocks)):
         assert found.count() == 0
+
+
+def _paid_together(spark):
+    """Made-up transfers and wallets for the test: a and b pay c twice and return change."""
+    rows = [(DAY, *row) for row in (("a", "c", 5, "t1"), ("b", "c", 5, "t1"), ("a", "b", 2, "t1"), ("b", "b", 2, "t1"),
+                                    ("b", "c", 7, "t2"))]
+    wallets_ = spark.createDataFrame([("a", "a", 2), ("b", "a", 2)], "address string, wallet string, size long")
+    return spark.createDataFrame(rows, TRANSFERS), wallets_
+
+
+def test_wallet_flows_do_not_join_on_transaction_texts(spark):
+    flows = wallets.wallet_flows(*_paid_together(spark))
+    assert [tuple(r) for r in flows.collect()] == [("a", "c", 2)]
+    assert "transaction_id" not in flows._jdf.queryExecution().optimizedPlan().toString()
