@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import EXCLUDED_REPORT_DATES, ensure_checkpoint_dir
 from ledgerlens.functions.parsing import to_btc
-from ledgerlens.operators.filters import exclude_dates
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import hot_by_count, hot_key_join
 from ledgerlens.operators.timeline import names_owner
@@ -73,11 +72,13 @@ def economic_volume(t: DataFrame, wallets: DataFrame) -> DataFrame:
     wallet, and moved otherwise.
     """
     # All payers of a transaction share a wallet, so any of them tells it.
-    payer = _payers(t).groupBy("transaction_id").agg(F.min("address").alias("payer"))
-    payer = with_wallet(payer, wallets, "payer", "from_wallet").select("transaction_id", "from_wallet")
-    outputs = (exclude_dates(t, EXCLUDED_REPORT_DATES).where("satoshis is not null")
-               .select("date", "transaction_id", "receipt_address", "satoshis").distinct())
-    known = with_wallet(outputs, wallets, "receipt_address", "to_wallet").join(payer, "transaction_id", "left")
+    counted = F.col("date").isNotNull() & ~F.col("date").cast("string").isin(*EXCLUDED_REPORT_DATES) & F.col("satoshis").isNotNull()
+    payer = F.when(names_owner("pay_address"), F.col("pay_address"))
+    paid = t.groupBy("transaction_id").agg(
+        F.min(payer).alias("payer"),
+        F.collect_set(F.when(counted, F.struct("date", "receipt_address", "satoshis"))).alias("outputs"))
+    outputs = with_wallet(paid, wallets, "payer", "from_wallet").select("from_wallet", F.inline("outputs"))
+    known = with_wallet(outputs, wallets, "receipt_address", "to_wallet")
     minted = F.col("from_wallet").isNull()
     change = F.coalesce(F.col("from_wallet") == F.col("to_wallet"), F.lit(False))
 

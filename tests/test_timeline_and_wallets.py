@@ -246,3 +246,10 @@ def test_wallet_flows_do_not_join_on_transaction_texts(spark):
     flows = wallets.wallet_flows(*_paid_together(spark))
     assert [tuple(r) for r in flows.collect()] == [("a", "c", 2)]
     assert "transaction_id" not in flows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_economic_volume_does_not_join_on_transaction_texts(spark):
+    report = wallets.economic_volume(*_paid_together(spark))
+    assert [tuple(r) for r in report.collect()] == [(DAY, 0.0, 2e-8, 12e-8)]
+    joins = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("transaction_id" in line for line in joins)
