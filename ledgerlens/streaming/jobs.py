@@ -41,8 +41,9 @@ from ledgerlens.streaming.tables import StepTable, latest_rows
 RAW_SHARD_SCHEMA = StructType([StructField(c, StringType()) for c in (
     "DTime", "transaction_id", "inputs_input_pubkey_base58", "outputs_output_pubkey_base58",
     "outputs_output_satoshis", "source_file")])
-# Shard files that one micro-batch reads together.
-BYTES_PER_BATCH = 256 << 20
+# Shard files that one micro-batch reads together.  Tasks read them in parts, so this
+# bounds no memory, while every micro-batch passes over the running state once.
+BYTES_PER_BATCH = 1 << 30
 
 
 def read_shards(spark: SparkSession, input_dir: str, files_per_batch: int | None = None,
@@ -140,6 +141,8 @@ def address_counter_stream(shards: DataFrame) -> DataFrame:
 
 
 _LABELS = "address string, class string"
+# More than there are classes.
+_CLASS_SLOTS = 1024
 
 
 class _LabelWriter(_BatchWriter):
@@ -173,8 +176,16 @@ def start_address_labels(spark: SparkSession, input_dir: str, checkpoint: str, t
 
 
 def read_address_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current labels: the latest class of each address."""
-    return StepTable(spark, table_dir).latest(_LABELS, "address")
+    """Current labels: the latest class of each address.
+
+    A step has one label per address.  Step and class fit in one number, whose
+    maximum is found without sorting the log.
+    """
+    classes = F.array(*(F.lit(c) for c in dict.fromkeys(rule.cls for rule in PUBLISHED_RULES.rules)))
+    log = StepTable(spark, table_dir).since_whole(_LABELS)
+    latest = log.groupBy("address").agg(
+        F.max(F.col("number") * _CLASS_SLOTS + F.array_position(classes, F.col("class"))).alias("latest"))
+    return latest.select("address", F.element_at(classes, (F.col("latest") % _CLASS_SLOTS).cast("int")).alias("class"))
 
 
 # Large transfer alerts.

@@ -58,8 +58,12 @@ class StepTable:
 
     def latest(self, schema: str, key: str) -> DataFrame:
         """The last row of each key: by step, then by ``place`` within it."""
+        return latest_rows(self.since_whole(f"{schema}, place long"), key)
+
+    def since_whole(self, schema: str) -> DataFrame:
+        """The rows from the last ``whole`` step on, which hold the latest row of every key."""
         whole = self.commits().where("whole").agg(F.max("number")).first()[0]
-        return latest_rows(self.read(f"{schema}, place long", since=whole or 0), key)
+        return self.read(schema, since=whole or 0)
 
 
 def latest_rows(rows: DataFrame, key: str) -> DataFrame:

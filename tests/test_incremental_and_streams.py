@@ -245,3 +245,13 @@ def test_labels_of_shards_read_together_are_revised(spark, tmp_path):
     stored = table.read("address string, class string").where("address = 'a'").orderBy("number").collect()
     assert [r["class"] for r in stored] == ["personal", "services_and_exchange"]
     assert _as_dict(jobs.read_address_labels(spark, table.path), "address")["a"] == ("services_and_exchange",)
+
+
+def test_current_labels_are_read_without_sorting_the_log(spark, tmp_path):
+    table = StepTable(spark, str(tmp_path / "labels"))
+    for number, (name, whole) in enumerate([("casino", False), ("personal", True), ("services_and_exchange", False)]):
+        rows = spark.createDataFrame([("a", name, 0)] + [("b", "personal", 0)] * whole, "address string, class string, place long")
+        table.add(number, spark.createDataFrame([(str(number),)], "batch string"), whole, rows=rows)
+    current = jobs.read_address_labels(spark, table.path)
+    assert _as_dict(current, "address") == {"a": ("services_and_exchange",), "b": ("personal",)}
+    assert "Sort" not in current._jdf.queryExecution().executedPlan().toString()
