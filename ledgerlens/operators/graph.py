@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.filters import known_endpoints
-from ledgerlens.operators.joins import hot_by_count, hot_key_join, hot_keys, salted_copies
+from ledgerlens.operators.joins import Outgoing, fingerprint, hot_by_count, hot_key_join, hot_keys, salted_copies
 from ledgerlens.operators.stats import ranked
 
 # Iterative algorithms size their per-round tables at about this many rows per partition.
@@ -359,29 +359,29 @@ def hop_distance(e: DataFrame, sources: DataFrame) -> DataFrame:
 
     Breadth-first search as a loop of joins: the frontier joins the
     deduplicated edge list, vertices already reached are removed with an
-    anti join, and the search stops when the frontier is empty.
+    anti join, and the search stops when the frontier is empty.  The links are
+    dealt out by source once and hold fingerprints; the ids return at the end.
     """
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
-    links = (e.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-             .checkpoint(eager=True))
-    # Sources with many links are joined with the frontier through a broadcast.
-    hot = hot_keys(links, "src").checkpoint(eager=True)
-    frontier = sources.select(F.col(sources.columns[0]).alias("id")).distinct()
-    reached = frontier.select("id", F.lit(0).alias("hops")).checkpoint(eager=True)
-    frontier = reached.select("id")
+    links = Outgoing(e.where(F.col("src") != F.col("dst"))
+                     .select(fingerprint("src").alias("src"), fingerprint("dst").alias("dst")).distinct())
+    starts = sources.select(F.col(sources.columns[0]).alias("id")).distinct()
+    frontier = starts.select(fingerprint("id").alias("key")).checkpoint(eager=True)
+    reached = frontier.select("key", F.lit(0).alias("hops"))
     for hop in count(1):
-        step = (hot_key_join(links, frontier.select(F.col("id").alias("src")), "src",
-                             "left_semi", hot=hot)
-                .select(F.col("dst").alias("id")).distinct()
-                .join(reached.select("id"), "id", "left_anti")
+        step = (links.follow(frontier.select(F.col("key").alias("src")))
+                .select(F.col("dst").alias("key")).distinct()
+                .join(reached.select("key"), "key", "left_anti")
                 .checkpoint(eager=True))
         if not step.limit(1).collect():
             break
         # Every hop is written once; ``reached`` reads them all.
-        reached = reached.unionByName(step.select("id", F.lit(hop).alias("hops")))
+        reached = reached.unionByName(step.select("key", F.lit(hop).alias("hops")))
         frontier = step
-    return reached
+    links.close()
+    ids = e.select(F.col("dst").alias("id")).unionByName(starts).distinct()
+    return ids.withColumn("key", fingerprint("id")).join(reached, "key").select("id", "hops")
 
 
 def casino_hop_distance(e: DataFrame, prefixes: tuple[str, ...] = CASINO_PREFIXES) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 
 from ledgerlens.config import CASINO_PREFIXES
 from ledgerlens.operators import graph
+from ledgerlens.operators.joins import Outgoing
 from ledgerlens.sources.ledger import read_transfers
 
 
@@ -138,3 +139,22 @@ def test_components_are_found_on_numbers(spark):
     assert sorted(ids.values()) == ["a", "b", "c", "d", "e"]
     assert {frozenset((ids[r["hi"]], ids[r["lo"]])) for r in pairs.collect()} == {
         frozenset("ca"), frozenset("cb"), frozenset("ed")}
+
+
+def test_following_links_does_not_deal_them_out_again(spark):
+    rows = [(f"s{i}", f"d{i % 7}") for i in range(2000)] + [("hot", f"d{i}") for i in range(50)]
+    links = Outgoing(spark.createDataFrame(rows, "src string, dst string"))
+    reached = spark.createDataFrame([("hot", 1), ("s3", 2), ("none", 3)], "src string, hops int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = links.follow(reached)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        links.close()
+    assert got == sorted([("hot", f"d{i}", 1) for i in range(50)] + [("s3", "d3", 2)])
+    # Only ``reached`` is shuffled; what stands below a cached table was done before.
+    own = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(own) <= 1
