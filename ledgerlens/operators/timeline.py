@@ -11,6 +11,7 @@ however busy it is, and only one row per span is looked at across spans.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from ledgerlens.config import CASINO_PREFIXES, ensure_checkpoint_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.addresses import legs
 from ledgerlens.operators.filters import known_endpoints
-from ledgerlens.operators.joins import hot_key_join, hot_keys
+from ledgerlens.operators.joins import Outgoing, fingerprint, hot_key_join, hot_keys
 
 # Quiet time in seconds that ends a payer's session.
 SESSION_GAP = 6 * 3600
@@ -50,27 +51,47 @@ def coin_arrival(t: DataFrame, blocks: DataFrame, prefixes: tuple[str, ...] = CA
 
     Each round follows the payments of the addresses whose arrival has just
     been found or moved forward, so the rounds are as many as the payments on
-    the longest first path.  Every round's news are written once.
+    the longest first path.  Every round's news are written once.  Fingerprints
+    stand for addresses, and numbers for places; the texts return at the end.
     """
     ensure_checkpoint_dir(t.sparkSession)
-    payments = _placed(known_endpoints(t).select(
-        F.col("pay_address").alias("src"), F.col("receipt_address").alias("id"), "transaction_id").distinct(), blocks)
-    payments = payments.where((F.col("src") != F.col("id")) & ~has_prefix("id", prefixes)).select("src", "id", "at")
-    casino = has_prefix("src", prefixes)
-    news = payments.where(casino).groupBy("id").agg(F.min("at").alias("at")).checkpoint(eager=True)
-    onward = payments.where(~casino).checkpoint(eager=True)
-    hot = hot_keys(onward, "src").checkpoint(eager=True)
+    known = known_endpoints(t).select(F.col("pay_address").alias("src"), F.col("receipt_address").alias("id"), "transaction_id")
+    known = known.where((F.col("src") != F.col("id")) & ~has_prefix("id", prefixes))
+    places = _numbered_places(blocks)
+    payments = known.select(
+        F.when(~has_prefix("src", prefixes), fingerprint("src")).alias("src"), fingerprint("id").alias("id"),
+        fingerprint("transaction_id").alias("transaction")).join(
+        places.select(fingerprint("transaction_id").alias("transaction"), "at"), "transaction").select("src", "id", "at")
+    payments = payments.persist(StorageLevel.MEMORY_AND_DISK)
+    # Payments of casinos have no ``src``.
+    news = payments.where("src is null").groupBy("id").agg(F.min("at").alias("at")).checkpoint(eager=True)
+    onward = Outgoing(payments.where("src is not null"))
+    payments.unpersist()
     arrivals = news
     while not news.isEmpty():
         reached = news.select(F.col("id").alias("src"), F.col("at").alias("since"))
-        found = (hot_key_join(onward, reached, "src", hot=hot).where(F.col("since") < F.col("at"))
-                 .groupBy("id").agg(F.min("at").alias("at")))
-        known = arrivals.groupBy("id").agg(F.min("at").alias("before"))
-        news = (found.join(known, "id", "left").where(F.col("before").isNull() | (F.col("at") < F.col("before")))
+        found = onward.follow(reached).where(F.col("since") < F.col("at")).groupBy("id").agg(F.min("at").alias("at"))
+        before = arrivals.groupBy("id").agg(F.min("at").alias("before"))
+        news = (found.join(before, "id", "left").where(F.col("before").isNull() | (F.col("at") < F.col("before")))
                 .select("id", "at").checkpoint(eager=True))
         arrivals = arrivals.unionByName(news)
-    return arrivals.groupBy("id").agg(F.min("at").alias("at")).select(
-        "id", F.col("at.block_height").alias("arrival_height"), F.col("at.transaction_id").alias("arrival_transaction"))
+    onward.close()
+    first = arrivals.groupBy("id").agg(F.min("at").alias("at"))
+    names = known.select(F.col("id").alias("name")).distinct().withColumn("id", fingerprint("name"))
+    # Many addresses can be reached in one transaction, though no more than fit in a block.
+    return names.join(first, "id").join(places, "at").select(
+        F.col("name").alias("id"), F.col("at.block_height").alias("arrival_height"), F.col("transaction_id").alias("arrival_transaction"))
+
+
+def _numbered_places(blocks: DataFrame) -> DataFrame:
+    """``(transaction_id, at)`` with ``at`` made of numbers only, in the order of the chain.
+
+    Transactions that share a position are numbered by their ids; repeated rows are dropped.
+    """
+    same = Window.partitionBy("block_height", "block_position").orderBy("transaction_id")
+    at = F.struct("block_height", "block_position", F.dense_rank().over(same).alias("turn"))
+    repeated = F.col("transaction_id").eqNullSafe(F.lag("transaction_id").over(same))
+    return blocks.select("transaction_id", at.alias("at"), repeated.alias("repeated")).where(~F.col("repeated")).drop("repeated")
 
 
 def coin_holding_times(t: DataFrame, blocks: DataFrame) -> DataFrame:

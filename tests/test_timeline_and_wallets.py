@@ -253,3 +253,11 @@ def test_economic_volume_does_not_join_on_transaction_texts(spark):
     assert [tuple(r) for r in report.collect()] == [(DAY, 0.0, 2e-8, 12e-8)]
     joins = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and not any("transaction_id" in line for line in joins)
+
+
+def test_places_are_numbers_in_the_order_of_the_chain(spark):
+    # Made-up blocks: b and c share a position, and b is there twice.
+    rows = [("c", 7, 0, None), ("b", 7, 0, None), ("b", 7, 0, None), ("a", 7, 1, None)]
+    places = timeline._numbered_places(spark.createDataFrame(rows, BLOCKS))
+    assert dict(places.dtypes)["at"] == "struct<block_height:bigint,block_position:bigint,turn:int>"
+    assert [r["transaction_id"] for r in places.orderBy("at").collect()] == ["b", "c", "a"]
