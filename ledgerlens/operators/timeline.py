@@ -99,20 +99,31 @@ def coin_holding_times(t: DataFrame, blocks: DataFrame) -> DataFrame:
 
     One row per address and transaction that pays it.  A payment counts only
     in a later transaction; both last columns are NULL if there is none.
+
+    Each transaction is gathered first, as the export repeats its inputs for
+    every output.  Only the events of hot addresses are cut into spans.
     """
-    events = (legs(t, transaction_id=F.col("transaction_id")).where(names_owner("address"))
-              .groupBy("address", "transaction_id")
-              .agg(F.max(F.col("side") == "pay").alias("pays"), F.max(F.col("side") == "receipt").alias("receives")))
-    span = F.floor(F.col("at.block_height") / SPAN_BLOCKS).alias("span")
-    events = _placed(events, blocks).select("address", span, "at", "receives", F.when(F.col("pays"), F.col("at")).alias("paid"))
+    def owners(column: str) -> Column:
+        return F.collect_set(F.when(names_owner(column), F.col(column)))
+
+    gathered = t.groupBy("transaction_id").agg(owners("pay_address").alias("payers"), owners("receipt_address").alias("receivers"))
+    only_pays = F.transform(F.array_except("payers", "receivers"), lambda a: F.struct(
+        a.alias("address"), F.lit(True).alias("pays"), F.lit(False).alias("receives")))
+    receives = F.transform("receivers", lambda a: F.struct(
+        a.alias("address"), F.array_contains("payers", a).alias("pays"), F.lit(True).alias("receives")))
+    events = _placed(gathered, blocks).select("at", F.inline(F.concat(only_pays, receives)))
+    hot = F.broadcast(hot_keys(legs(t).where(names_owner("address")), "address").withColumn("hot", F.lit(True)))
+    span = F.when(F.col("hot"), F.floor(F.col("at.block_height") / SPAN_BLOCKS)).otherwise(0).alias("span")
+    events = events.join(hot, "address", "left").select("address", span, "hot", "at", "pays", "receives")
     # Rows run backwards in time, so the last payment seen is the next one.
     within = Window.partitionBy("address", "span").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     across = Window.partitionBy("address").orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
-    spans = events.groupBy("address", "span").agg(F.min("paid").alias("paid")).select(
+    paid = F.when(F.col("pays"), F.col("at"))
+    spans = events.where("hot").groupBy("address", "span").agg(F.min(paid).alias("paid")).select(
         "address", "span", F.last("paid", ignorenulls=True).over(across).alias("later"))
-    own = events.withColumn("next", F.last("paid", ignorenulls=True).over(within)).where("receives")
+    own = events.withColumn("next", F.last(paid, ignorenulls=True).over(within)).where("receives")
     following = F.coalesce("next", "later")
-    return own.join(spans, ["address", "span"]).select(
+    return own.join(spans, ["address", "span"], "left").select(
         "address", F.col("at.transaction_id").alias("transaction_id"),
         following["transaction_id"].alias("next_payment"),
         (following["block_height"] - F.col("at.block_height")).alias("blocks_held"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -261,3 +262,9 @@ def test_places_are_numbers_in_the_order_of_the_chain(spark):
     places = timeline._numbered_places(spark.createDataFrame(rows, BLOCKS))
     assert dict(places.dtypes)["at"] == "struct<block_height:bigint,block_position:bigint,turn:int>"
     assert [r["transaction_id"] for r in places.orderBy("at").collect()] == ["b", "c", "a"]
+
+
+def test_holding_times_gather_each_transaction(frames):
+    plan = timeline.coin_holding_times(*frames)._jdf.queryExecution().optimizedPlan().toString()
+    groups = {re.sub(r"#\d+", "", keys) for keys in re.findall(r"Aggregate \[(.*?)\]", plan)}
+    assert "transaction_id" in groups and "address, transaction_id" not in groups
