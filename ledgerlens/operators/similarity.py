@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ensure_checkpoint_dir
-from ledgerlens.operators.joins import hot_by_count, hot_key_join
+from ledgerlens.operators.joins import fingerprint, hot_by_count, hot_key_join
 
 # Payers with up to this many receivers meet on two of them at once.
 FEW_RECEIVERS = 16
@@ -45,7 +45,7 @@ def _meeting_points(rare: DataFrame) -> DataFrame:
     """
     half = F.floor(F.col("n") / 2)
     one = (rare.where((F.col("n") > FEW_RECEIVERS) & (F.col("before") <= half))
-           .select("src", "n", F.col("dst").alias("first"), F.lit(None).cast("string").alias("second")))
+           .select("src", "n", F.col("dst").alias("first"), F.lit(None).cast("binary").alias("second")))
     few = rare.where((F.col("n") <= 2 * FEW_RECEIVERS) & (F.col("before") <= half + 1))
     sets = few.groupBy("src", "n").agg(F.sort_array(F.collect_list("dst")).alias("own"))
     two = (sets.select("src", "n", "own", F.posexplode("own").alias("i", "first"))
@@ -61,14 +61,15 @@ def similar_payers(e: DataFrame) -> DataFrame:
     fewer than 3 receivers are left out.  Parallel edges change nothing.
     """
     ensure_checkpoint_dir(e.sparkSession)
-    links = e.select("src", "dst").distinct().checkpoint(eager=True)
+    # Fingerprints stand for addresses until the pairs are found.
+    links = e.select(fingerprint("src").alias("src"), fingerprint("dst").alias("dst")).distinct().checkpoint(eager=True)
     sizes = links.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     paid = hot_key_join(links, sizes.where("n >= 3"), "src", hot=hot_by_count(sizes, "src", "n"))
     rare = _rare_receivers(paid).select("src", "n", "dst", "before").checkpoint(eager=True)
     points = _meeting_points(rare).checkpoint(eager=True)
 
     def side(name: str) -> DataFrame:
-        return points.select(F.col("src").alias(name), F.col("n").alias(f"n_{name}"), "first", F.coalesce("second", F.lit("")).alias("second"))
+        return points.select(F.col("src").alias(name), F.col("n").alias(f"n_{name}"), "first", F.coalesce("second", F.lit(b"")).alias("second"))
 
     # Each pair once, the payer of fewer receivers first.
     smaller_first = F.struct("n_x", "x") < F.struct("n_y", "y")
@@ -79,5 +80,8 @@ def similar_payers(e: DataFrame) -> DataFrame:
               .join(rare.select(F.col("src").alias("y"), "dst"), ["y", "dst"])
               .groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("shared")))
     either = F.col("n_x") + F.col("n_y") - F.col("shared")
-    return common.where(2 * F.col("shared") >= either).select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "shared", (F.col("shared") / either).alias("similarity"))
+    similar = common.where(2 * F.col("shared") >= either).select("x", "y", "shared", (F.col("shared") / either).alias("similarity"))
+    names = e.select(F.col("src").alias("name")).distinct().withColumn("key", fingerprint("name"))
+    for end in ("x", "y"):
+        similar = similar.join(names.select(F.col("key").alias(end), F.col("name").alias(f"{end}_name")), end).drop(end)
+    return similar.select(F.least("x_name", "y_name").alias("a"), F.greatest("x_name", "y_name").alias("b"), "shared", "similarity")

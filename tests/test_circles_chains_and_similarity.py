@@ -122,3 +122,11 @@ def test_empty_tables(spark):
     for found in (circles.circular_groups(edges), similarity.similar_payers(edges), timeline.peel_chains(t, blocks),
                   tags.screen_counterparties(t, blocks, known)):
         assert found.count() == 0
+
+
+def test_similar_payers_meet_on_fingerprints(spark, monkeypatch):
+    seen, rare = [], similarity._rare_receivers
+    monkeypatch.setattr(similarity, "_rare_receivers", lambda paid: seen.append(dict(paid.dtypes)) or rare(paid))
+    e = spark.createDataFrame([(s, d) for s in ("p", "q") for d in "xyz"], "src string, dst string")
+    assert [tuple(r) for r in similarity.similar_payers(e).collect()] == [("p", "q", 3, 1.0)]
+    assert seen[0]["src"] == seen[0]["dst"] == "binary"
