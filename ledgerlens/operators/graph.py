@@ -256,14 +256,14 @@ def _undirected_pairs(e: DataFrame) -> DataFrame:
 
 
 def _min_lower(pairs: DataFrame) -> DataFrame:
-    """For each node, the smallest of itself and its lower neighbours: ``(hi, m)``."""
-    return pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    """For each node, the smallest and the number of its lower neighbours: ``(hi, m, lower)``."""
+    return pairs.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("lower"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     # Each node u links its larger neighbours to m(u) = min(u, lower neighbours).
     # A hub is the low end of many pairs; it is joined through a broadcast.
-    m = _min_lower(pairs).withColumnRenamed("hi", "lo")
+    m = _min_lower(pairs).select(F.col("hi").alias("lo"), "m")
     return (hot_key_join(pairs, m, "lo", "left")
             .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo")).distinct())
 
@@ -271,7 +271,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     # Each node u links itself and its smaller neighbours to the smallest of them.
     m = _min_lower(pairs)
-    linked = hot_key_join(pairs, m, "hi")
+    linked = hot_key_join(pairs, m, "hi", hot=hot_by_count(m, "hi", "lower"))
     neighbours = linked.where(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo"))
     itself = m.select("hi", F.col("m").alias("lo"))
@@ -293,6 +293,7 @@ def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
     """Connected components of the undirected graph: ``(id, component, size)``.
 
     ``component`` is the smallest id of the component in binary text order.
+    ``v`` has every vertex once, those without edges too.
     Uses the alternating large-star / small-star algorithm (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014), which needs
     O(log^2 n) rounds of joins and aggregates; it stops when the edge set is
@@ -316,14 +317,11 @@ def connected_components(e: DataFrame, v: DataFrame | None = None) -> DataFrame:
             break
     member = names.join(pairs.withColumnRenamed("hi", "number"), "number", "left").select(
         "id", F.coalesce("lo", "number").alias("number")).checkpoint(eager=True)
-    named = member.groupBy("number").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("members"))
-    parent = hot_key_join(member, named, "number", hot=hot_by_count(named, "number", "members")).select("id", "component")
-    labelled = (v.select("id").join(parent, "id", "left")
-                .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    # A giant component is a hot key of this join; its size row is broadcast.
-    giant = hot_by_count(sizes, "component", "size")
-    return hot_key_join(labelled, sizes, "component", hot=giant).select("id", "component", "size")
+    named = member.groupBy("number").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size"))
+    # A giant component is a hot key of this join; its row is broadcast.
+    found = hot_key_join(member, named, "number", hot=hot_by_count(named, "number", "size")).select("id", "component", "size")
+    return v.select("id").join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
 
 
 def label_communities(e: DataFrame, rounds: int = 10) -> DataFrame:
@@ -374,7 +372,7 @@ def hop_distance(e: DataFrame, sources: DataFrame) -> DataFrame:
                 .select(F.col("dst").alias("key")).distinct()
                 .join(reached.select("key"), "key", "left_anti")
                 .checkpoint(eager=True))
-        if not step.limit(1).collect():
+        if step.isEmpty():
             break
         # Every hop is written once; ``reached`` reads them all.
         reached = reached.unionByName(step.select("key", F.lit(hop).alias("hops")))

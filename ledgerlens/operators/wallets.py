@@ -17,10 +17,6 @@ from ledgerlens.operators.joins import hot_by_count, hot_key_join
 from ledgerlens.operators.timeline import names_owner
 
 
-def _payers(t: DataFrame) -> DataFrame:
-    return t.where(names_owner("pay_address")).select("transaction_id", F.col("pay_address").alias("address")).distinct()
-
-
 def wallet_clusters(t: DataFrame) -> DataFrame:
     """The wallet of every paying address: ``(address, wallet, size)``.
 
@@ -29,11 +25,12 @@ def wallet_clusters(t: DataFrame) -> DataFrame:
     out.  Each payer of a transaction is linked to the smallest one only, so a
     transaction with many payers gives as many links, not all their pairs.
     """
-    payers = _payers(t)
-    first = payers.groupBy("transaction_id").agg(F.min("address").alias("dst"))
-    links = (payers.join(first, "transaction_id").where(F.col("address") != F.col("dst"))
-             .select(F.col("address").alias("src"), "dst").distinct())
-    found = connected_components(links, payers.select(F.col("address").alias("id")).distinct())
+    paid = t.where(names_owner("pay_address")).select("transaction_id", F.col("pay_address").alias("id"))
+    # A transaction fits in one block, which bounds its payers.
+    together = paid.groupBy("transaction_id").agg(F.collect_set("id").alias("payers")).where(F.size("payers") > 1)
+    links = (together.select(F.array_min("payers").alias("dst"), F.explode("payers").alias("src"))
+             .where(F.col("src") != F.col("dst")).select("src", "dst"))
+    found = connected_components(links, paid.select("id").distinct())
     return found.select(F.col("id").alias("address"), F.col("component").alias("wallet"), "size")
 
 

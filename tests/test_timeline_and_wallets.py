@@ -268,3 +268,11 @@ def test_holding_times_gather_each_transaction(frames):
     plan = timeline.coin_holding_times(*frames)._jdf.queryExecution().optimizedPlan().toString()
     groups = {re.sub(r"#\d+", "", keys) for keys in re.findall(r"Aggregate \[(.*?)\]", plan)}
     assert "transaction_id" in groups and "address, transaction_id" not in groups
+
+
+def test_wallet_links_need_no_join(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(wallets, "connected_components", lambda e, v: seen.append(e) or graph.connected_components(e, v))
+    found = wallets.wallet_clusters(_paid_together(spark)[0])
+    assert {tuple(r) for r in found.collect()} == {("a", "a", 2), ("b", "a", 2)}
+    assert "Join" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
