@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import configuration_packing, lexical_search, prefix_trie
-from ledgerlens.llm.pieces import default_tokenizer
+from ledgerlens.llm.pieces import PieceCache, default_tokenizer, library_encoder
 
 TEXTS = [None, "", "  ", "one two", "a " * 700, "Two, two; THREE", "x" * 5000, "one two", "Über über 3d", "a\x00b"]
 
@@ -168,3 +168,23 @@ def test_empty_tables(spark):
     assert lexical_search.rank_documents(queries.withColumnRenamed("item_id", "doc_id"), queries.limit(0)).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert prefix_trie.conversation_trie(turns).count() == 0
+
+
+def test_plain_pieces_are_encoded_once_and_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    asked = []
+
+    def encode_piece(piece):
+        asked.append(piece)
+        return piece.encode("utf-32-le")
+
+    cache = PieceCache(lambda texts: [list(map(ord, t)) for t in texts], encode_piece)
+    assert cache(["a b a", "c b b", None]) == ["a b a".encode("utf-32-le"), "c b b".encode("utf-32-le"), b""]
+    assert sorted(asked) == [" a", " b", "a", "c"]
+
+    # Made-up words that mix letters, signs, digits, line ends and contractions.
+    texts = ["".join(random.Random(i).choices("aZé b.'s\n09½_中。́– \t", k=40)) for i in range(3000)]
+    library = Tokenizer.from_file(default_tokenizer())
+    expected = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert library_encoder(default_tokenizer())(texts) == expected
