@@ -15,7 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgerlens.llm import configuration_packing, lexical_search, prefix_trie
+from ledgerlens.llm import configuration_packing, grammar, lexical_search, prefix_trie
 from ledgerlens.llm.pieces import PieceCache, default_tokenizer, library_encoder
 
 TEXTS = [None, "", "  ", "one two", "a " * 700, "Two, two; THREE", "x" * 5000, "one two", "Über über 3d", "a\x00b"]
@@ -188,3 +188,14 @@ def test_plain_pieces_are_encoded_once_and_like_whole_texts():
     library = Tokenizer.from_file(default_tokenizer())
     expected = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert library_encoder(default_tokenizer())(texts) == expected
+
+
+@pytest.mark.parametrize("vocabulary", [40, 70_000])  # pairs that fit 32 bits, and pairs that don't
+def test_grammar_reads_any_range_without_expanding_again(monkeypatch, vocabulary):
+    ids = np.tile(np.random.default_rng(1).integers(0, vocabulary, 300), 60).astype(np.uint32)
+    symbols, rules = grammar.compress(ids, vocabulary, vocabulary + 5000)
+    assert len(symbols) < len(ids) / 4
+    written = grammar.Grammar(symbols, rules, vocabulary, grammar.rule_sizes(rules, vocabulary))
+    monkeypatch.setattr(grammar.Grammar, "_expand", None)
+    for start, stop in [(0, len(ids)), (5, 5), (7, 8), (299, 1501), (len(ids) - 1, len(ids))]:
+        assert np.array_equal(written.read(start, stop), ids[start:stop])
