@@ -16,19 +16,15 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir
+from ledgerlens.config import CASINO_PREFIXES, LARGE_EDGE_SATOSHIS, ensure_checkpoint_dir, shared_dir
 from ledgerlens.functions.predicates import has_prefix
 from ledgerlens.operators.filters import known_endpoints
-from ledgerlens.operators.joins import Outgoing, fingerprint, hot_by_count, hot_key_join, hot_keys, salted_copies
+from ledgerlens.operators.joins import Outgoing, fingerprint, hot_by_count, hot_key_join, hot_keys
 from ledgerlens.operators.stats import ranked
 
-# Iterative algorithms size their per-round tables at about this many rows per partition.
-ROWS_PER_PARTITION = 1_000_000
-
 
 def graph_edges(t: DataFrame) -> DataFrame:
     """One edge per transfer between known addresses: ``(src, dst, relationship)``."""
@@ -157,95 +153,74 @@ def pool_payout_destinations(t: DataFrame, pools: DataFrame) -> DataFrame:
 
 # Iterative algorithms.
 
-def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85,
-             tol: float = 5e-5, checkpoint_every: int = 5) -> DataFrame:
+def _keyed(v: DataFrame) -> tuple[DataFrame, int]:
+    """Vertices with ``key``, a 64-bit hash of ``id`` that no two share, and the seed of that hash."""
+    for seed in count():
+        keyed = v.select("id", F.xxhash64("id", F.lit(seed)).alias("key"))
+        if keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty():
+            return keyed, seed
+
+
+def pagerank(e: DataFrame, v: DataFrame | None = None, damping: float = 0.85, tol: float = 5e-5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all vertices.
 
     Ranks sum to 1 and satisfy ``r(v) = (1-d)/N + d * (sum over edges u->v of
     r(u)/out(u) + sum over dangling u of r(u)/N)``; parallel edges and loops
-    each count.  Power iteration stops when the largest relative change of
-    any rank falls below ``tol``; the remaining error of a rank is then
-    about ``tol * d / (1 - d)`` relative (3e-4 for the defaults).
-
-    Each round is one join and one aggregate that reference the previous
-    ranks once: the link table holds every weighted edge plus a zero-weight
-    link from each vertex to itself, which carries the vertex's previous
-    rank and dangling flag into the aggregate.  A source holding a large
-    share of the links is salted: its links are spread over several salt
-    values and its rank row is replicated per salt, so no task joins all of
-    its links.  Rounds are cached and every ``checkpoint_every`` rounds
-    checkpointed, which bounds the lineage.
-    Returns ``(id, rank)``.
+    each count.
+
+    Teleport and dangling mass reach every vertex alike, so ranks are
+    proportional to the solution of ``y(v) = 1 + d * (sum over edges u->v of
+    y(u)/out(u))``.  All sources start from one value, chosen so that their
+    first changes cancel out, and loops are solved for beforehand.  After that
+    a round only sends on changes above ``tol``.  As no ``y`` is below 1, a
+    rank's relative error is at most what its payers held back, a few ``tol``.
+
+    Rounds know vertices by a 64-bit key, and shuffle one number per link that
+    carries a change.  The links stay where their source is; those of a source
+    with a large share of them stay spread.  Each round's changes are written
+    to the shared folder and added up at the end.  Returns ``(id, rank)``.
     """
     spark = e.sparkSession
     ensure_checkpoint_dir(spark)
-    if v is None:
-        v = graph_vertices(e)
-    # Parallel edges collapse into one weighted edge; weights sum to 1 per source.
-    pair = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n"))
-    out = (pair.groupBy("src").agg(F.sum("_n").alias("_out"), F.count(F.lit(1)).alias("_links"))
-           .join(salted_copies(pair.groupBy("src").agg(F.count(F.lit(1)).alias("_links")),
-                               "src", "_links"), "src"))
-    vertices = (v.join(out.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.col("_out").isNull().alias("dangling"),
-                        F.coalesce(F.col("copies"), F.lit(1)).alias("copies"))
-                .checkpoint(eager=True))
-    n, dangling_count = vertices.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    path = shared_dir(spark, "pagerank")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    vertices, seed = _keyed(kept(graph_vertices(e) if v is None else v.select("id").distinct(), "vertices"))
+    n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
-    # A source with many links (a hot key of every round's join) has its links
-    # spread over ``copies`` salts and its rank row replicated once per salt.
-    hot = out.where(F.col("copies") > 1).select("src")
-    edges = hot_key_join(pair, out.select("src", "_out", "copies"), "src", hot=hot).select(
-        "src", "dst", (F.col("_n") / F.col("_out")).alias("w"), F.lit(False).alias("own"),
-        F.pmod(F.xxhash64("dst"), F.col("copies")).cast("int").alias("_salt"))
-    selves = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
-                             F.lit(0.0).alias("w"), F.lit(True).alias("own"),
-                             F.pmod(F.xxhash64("id"), F.col("copies")).cast("int").alias("_salt"))
-    # Partitioned once by the join keys and kept so: unlike a checkpoint, a cached
-    # table tells the join how it is partitioned, and each round shuffles only the
-    # ranks.  Every round's tables have one partition per ROWS_PER_PARTITION links,
-    # and at least one per core.
-    unsorted = edges.unionByName(selves).checkpoint(eager=True)
-    parts = max(spark.sparkContext.defaultParallelism, -(-unsorted.count() // ROWS_PER_PARTITION))
-    links = unsorted.repartition(parts, "src", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
-    state = vertices.coalesce(parts).withColumn("rank", F.lit(1.0 / n))
-    dangling_sum = dangling_count / n
-    base = (1.0 - damping) / n
-    cached: list[DataFrame] = []
+    # Parallel edges collapse into one weighted link.
+    pairs = kept(e.select(*(F.xxhash64(end, F.lit(seed)).alias(end) for end in ("src", "dst")))
+                 .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "pairs")
+    loop = F.col("src") == F.col("dst")
+    sources = kept(pairs.groupBy("src").agg(F.sum("n").alias("out"), F.count(F.lit(1)).alias("links"),
+                                            F.sum(F.when(loop, F.col("n")).otherwise(0)).alias("own")), "sources")
+    # What a source passes on already holds what its loop returns to it.
+    links = Outgoing(hot_key_join(pairs.where(~loop), sources, "src", hot=hot_by_count(sources, "src", "links")).select(
+        "src", "dst", (damping * F.col("n") / (F.col("out") - damping * F.col("own"))).alias("weight")))
+    inflow = kept(links.all().groupBy(F.col("dst").alias("src")).agg(F.sum("weight").alias("inflow")), "inflow")
+    first = sources.select("src").join(inflow, "src", "left").select("src", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
+    payers, received = first.agg(F.count(F.lit(1)), F.sum("inflow")).first()
+    start = payers / (payers - received) if payers else 1.0
+    changes = first.select("src", (1 - start + start * F.col("inflow")).alias("change"))
+    sums = inflow.select("src", (start * F.col("inflow")).alias("change"))
     for round_no in count(1):
-        teleport = base + damping * dangling_sum / n
-        salted = state.select(
-            F.col("id").alias("src"), "rank", "dangling", "copies",
-            F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_salt"))
-        new = (links.join(salted, ["src", "_salt"])
-               .groupBy(F.col("dst").alias("id"))
-               .agg(F.sum(F.col("rank") * F.col("w")).alias("_in"),
-                    F.max(F.when(F.col("own"), F.col("rank"))).alias("_old"),
-                    F.max(F.when(F.col("own"), F.col("dangling"))).alias("dangling"),
-                    F.max(F.when(F.col("own"), F.col("copies"))).alias("copies"))
-               .select("id", "dangling", "copies", "_old",
-                       (F.lit(teleport) + F.lit(damping) * F.col("_in")).alias("rank"))
-               .coalesce(parts))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(new)
-        change, dangling_sum = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
-        if round_no % checkpoint_every == 0:
-            for old in cached:
-                old.unpersist()
-            cached = []
-        state = new.drop("_old")
-        if change is None or change < tol:
+        large = changes.where(F.abs("change") > tol)
+        if large.isEmpty():
             break
-    result = state.select("id", "rank").checkpoint(eager=True)
-    for old in [*cached, links]:
-        old.unpersist()
-    return result
+        changes = kept(links.follow(large).groupBy(F.col("dst").alias("src"))
+                       .agg(F.sum(F.col("weight") * F.col("change")).alias("change")), f"round-{round_no}")
+        sums = sums.unionByName(changes)
+    links.close()
+    loops = sources.where("own > 0").select("src", (F.col("out") / (F.col("out") - damping * F.col("own"))).alias("loop"))
+    values = kept(sums.groupBy("src").agg(F.sum("change").alias("sum")).join(loops, "src", "full").select(
+        F.col("src").alias("key"),
+        ((1 + F.coalesce("sum", F.lit(0.0))) * F.coalesce("loop", F.lit(1.0))).alias("value")), "values")
+    total = n + values.agg(F.coalesce(F.sum(F.col("value") - 1), F.lit(0.0))).first()[0]
+    return vertices.join(values, "key", "left").select("id", (F.coalesce("value", F.lit(1.0)) / total).alias("rank"))
 
 
 def _undirected_pairs(e: DataFrame) -> DataFrame:

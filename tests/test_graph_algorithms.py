@@ -99,6 +99,19 @@ def test_pagerank_small_graph_with_loops_and_dangling(spark):
         assert got[node] == pytest.approx(rank, rel=1e-4)
 
 
+def test_pagerank_sends_only_ranks_that_still_change(spark, tmp_path, monkeypatch):
+    # Two addresses pay each other for many rounds; the 200 that pay one of them are settled at once.
+    monkeypatch.setattr(graph, "shared_dir", lambda spark, purpose: str(tmp_path / purpose))
+    rows = [("a", "b", 1), ("b", "a", 1), ("b", "c", 1)] + [(f"p{i}", "a", 1) for i in range(200)]
+    expected = _pagerank([(s, d) for s, d, _ in rows])
+    got = {r["id"]: r["rank"] for r in
+           graph.pagerank(spark.createDataFrame(rows, "src string, dst string, relationship long")).collect()}
+    assert got == pytest.approx(expected, rel=5e-4)
+    rounds = [spark.read.parquet(str(p)).count() for p in (tmp_path / "pagerank").glob("round-*")]
+    assert len(rounds) > 5
+    assert max(rounds) <= 3
+
+
 def test_components_match_union_find(edges):
     large = graph.filter_edges(edges)
     pairs = [(r["src"], r["dst"]) for r in large.collect()]
