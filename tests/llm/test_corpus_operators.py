@@ -10,6 +10,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -461,3 +462,16 @@ def test_empty_tables(spark):
     assert language_spans.language_spans(empty, model).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert nearest.nearest_neighbours(vectors, vectors.vec_id % 20 == 0).count() == 0
+
+
+def test_a_cell_of_long_texts_takes_little_memory():
+    # Half a million short words; as lists of strings they would take over 30 MB.
+    texts = [" ".join(str(i * 5_000 + j % 4_900) for j in range(5_000)) for i in range(100)]
+    members = [(i, i, i == 0, True, texts[max(1, i)]) for i in range(100)]
+    tracemalloc.start()
+    try:
+        assert list(weighted_minhash.cell_links(members, 0.8)) == [(0, 1)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 66_000_000
